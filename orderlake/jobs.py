@@ -157,3 +157,181 @@ def describe_order_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(describe_schema(curated, "curated"))
         .unionByName(describe_schema(serving, "serving"))
     )
+
+
+# --- Customers ----------------------------------------------------------------
+
+
+def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer totals: orders, units, revenue, first and last order, stores."""
+    from orderlake.operators.customers import customer_order_summary as summary
+
+    return summary(curated_orders(spark, data_dir))
+
+
+def new_vs_returning_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date: customers seen, new and returning."""
+    from orderlake.operators.customers import new_vs_returning_daily as run
+
+    return run(curated_orders(spark, data_dir))
+
+
+def customer_weekly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retention by first-order week."""
+    from orderlake.operators.customers import customer_weekly_cohorts as run
+
+    return run(curated_orders(spark, data_dir))
+
+
+def sessionize_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer visits split by more than 30 idle minutes."""
+    from orderlake.operators.customers import sessionize_customer_orders as run
+
+    return run(curated_orders(spark, data_dir), 30)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four k-means customer segments by frequency, spend and recency."""
+    from orderlake.operators.learning import customer_segments as run
+
+    return run(curated_orders(spark, data_dir), 4)
+
+
+def drink_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five recommended drinks per customer."""
+    from orderlake.operators.learning import drink_recommendations as run
+
+    return run(curated_orders(spark, data_dir), 5)
+
+
+# --- Quality ------------------------------------------------------------------
+
+
+def data_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defect counts per raw arrival date."""
+    from orderlake.operators.quality import data_quality_scorecard as run
+
+    return run(read_raw_orders(spark, data_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids landed more than once."""
+    from orderlake.operators.quality import duplicate_deliveries as run
+
+    return run(read_raw_orders(spark, data_dir))
+
+
+def dedupe_curated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One curated row per order id, the latest-arriving version."""
+    from orderlake.operators.quality import dedupe_curated_orders as run
+
+    return run(read_raw_orders(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late, very late and early orders per order date."""
+    from orderlake.operators.quality import late_arrival_report as run
+
+    return run(read_raw_orders(spark, data_dir))
+
+
+# --- Sketches, samples, outliers, forecasts -------------------------------------
+
+
+def approx_distinct_customers_by_store_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per store and date."""
+    from orderlake.operators.sketches import approx_distinct_customers_by_store_day as run
+
+    return run(curated_orders(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate revenue quantiles per store."""
+    from orderlake.operators.sketches import approx_order_value_quantiles as run
+
+    return run(curated_orders(spark, data_dir))
+
+
+def approx_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 customers with the most orders."""
+    from orderlake.operators.sketches import top_customers
+
+    return top_customers(curated_orders(spark, data_dir), 20)
+
+
+def sample_orders_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A one percent sample of curated orders."""
+    from orderlake.operators.sketches import sample_orders
+
+    return sample_orders(curated_orders(spark, data_dir), 0.01, seed=42)
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders priced far above their drink's median."""
+    from orderlake.operators.anomalies import price_outliers as run
+
+    return run(curated_orders(spark, data_dir), 5.0)
+
+
+def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store hours far above their usual order count."""
+    from orderlake.operators.anomalies import hourly_volume_anomalies as run
+
+    return run(rep.hourly_store_revenue(curated_orders(spark, data_dir)))
+
+
+def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly score of every curated order."""
+    from orderlake.operators.anomalies import order_anomaly_scores as run
+
+    return run(curated_orders(spark, data_dir))
+
+
+def demand_forecast_store_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly order forecast per store for the final week of the data."""
+    from orderlake.operators.forecast import demand_forecast
+
+    return demand_forecast(curated_orders(spark, data_dir), start="2025-11-24", horizon_days=7)
+
+
+# --- Lake listing -------------------------------------------------------------
+
+
+def raw_zone_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count non-empty raw data files; fail when there are none."""
+    from orderlake.operators.zone import require_raw_data
+    from orderlake.sources.tables import read_zone_objects
+
+    return require_raw_data(read_zone_objects(spark, data_dir))
+
+
+def raw_zone_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, bytes and write times per raw arrival-hour folder."""
+    from orderlake.operators.zone import raw_zone_inventory as run
+    from orderlake.sources.tables import read_zone_objects
+
+    return run(read_zone_objects(spark, data_dir))
+
+
+def stage_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parquet files a serving load reads from the stage."""
+    from orderlake.operators.zone import stage_file_listing as run
+    from orderlake.sources.tables import read_zone_objects
+
+    return run(read_zone_objects(spark, data_dir))
+
+
+def stray_objects_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket objects that are neither raw data nor stage files."""
+    from orderlake.operators.zone import stray_objects
+    from orderlake.sources.tables import read_zone_objects
+
+    return stray_objects(read_zone_objects(spark, data_dir))
+
+
+def stale_stage_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage partitions holding files of several writes."""
+    from orderlake.operators.zone import stale_stage_partitions as run
+    from orderlake.sources.tables import read_zone_objects
+
+    return run(read_zone_objects(spark, data_dir))
