@@ -335,3 +335,78 @@ def stale_stage_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     from orderlake.sources.tables import read_zone_objects
 
     return run(read_zone_objects(spark, data_dir))
+
+
+# --- Order topic ----------------------------------------------------------------
+
+
+def _topic(spark: SparkSession, data_dir: str):
+    from orderlake.functions.avro import registered_value_schemas
+    from orderlake.sources.tables import read_contract_schemas, read_messages
+
+    return read_messages(spark, data_dir), registered_value_schemas(read_contract_schemas(spark, data_dir))
+
+
+def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed order rows of the topic's decodable messages."""
+    from orderlake.operators.messages import decode_order_messages as run
+
+    return run(*_topic(spark, data_dir))
+
+
+def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty messages that do not decode, with the reason."""
+    from orderlake.operators.messages import quarantine_bad_messages as run
+
+    return run(*_topic(spark, data_dir))
+
+
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded messages whose key is missing or differs from the order id."""
+    from orderlake.operators.messages import decode_order_messages as decode
+    from orderlake.operators.messages import message_key_audit as run
+
+    return run(decode(*_topic(spark, data_dir)))
+
+
+def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition delivery report of the order topic."""
+    from orderlake.operators.messages import classify_messages, topic_partition_stats as run
+
+    return run(classify_messages(*_topic(spark, data_dir)))
+
+
+def replay_topic_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode every message from 2025-11-28T00:00:00 UTC on, per partition."""
+    from orderlake.operators.messages import decode_order_messages as decode
+    from orderlake.operators.messages import replay_from_time
+
+    messages, registry = _topic(spark, data_dir)
+    return decode(replay_from_time(messages, "2025-11-28 00:00:00"), registry)
+
+
+def publish_orders_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw orders meeting the contract as keyed, schema-1 framed Avro messages."""
+    from orderlake.functions.avro import registered_value_schemas
+    from orderlake.operators.messages import publish_messages
+    from orderlake.sources.tables import read_contract_schemas
+
+    registry = registered_value_schemas(read_contract_schemas(spark, data_dir))
+    return publish_messages(read_raw_orders(spark, data_dir), registry[1], 1)
+
+
+def avro_json_size_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much smaller Avro bodies are than the same records as JSON."""
+    from orderlake.operators.messages import avro_json_size_ratio as run
+    from orderlake.operators.messages import classify_messages
+
+    messages, registry = _topic(spark, data_dir)
+    return run(classify_messages(messages, registry), registry)
+
+
+def schema_compatibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered schema version against the previous one of its subject."""
+    from orderlake.operators.messages import schema_compatibility
+    from orderlake.sources.tables import read_contract_schemas
+
+    return schema_compatibility(read_contract_schemas(spark, data_dir))
