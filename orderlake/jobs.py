@@ -410,3 +410,30 @@ def schema_compatibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
     from orderlake.sources.tables import read_contract_schemas
 
     return schema_compatibility(read_contract_schemas(spark, data_dir))
+
+
+# --- Raw zone text --------------------------------------------------------------
+
+
+def read_raw_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed order records of raw JSON lines and one-line arrays."""
+    from orderlake.sources.json_lines import read_json_records
+    from orderlake.sources.tables import read_raw_lines
+
+    return read_json_records(read_raw_lines(spark, data_dir))
+
+
+def validate_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw JSON record checked against the message contract."""
+    from orderlake.sources.json_lines import validate_records
+    from orderlake.sources.tables import read_raw_lines
+
+    return validate_records(read_raw_lines(spark, data_dir))
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON types seen per top-level field of raw records, and missing contract fields."""
+    from orderlake.sources.json_lines import schema_drift
+    from orderlake.sources.tables import read_raw_lines
+
+    return schema_drift(read_raw_lines(spark, data_dir))
