@@ -141,8 +141,71 @@ def distinct_customers_by_store_day(spark: SparkSession, data_dir: str) -> DataF
 
 
 def split_curation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows curation drops, with every rule each breaks."""
-    return cur.split_rejects(read_raw_orders(spark, data_dir))
+    """Raw rows curation drops, with every rule each breaks, written to a quarantine table."""
+    from orderlake.plans.curation import quarantine_rejects
+    from orderlake.session import run_folder
+
+    return quarantine_rejects(spark, read_raw_orders(spark, data_dir), run_folder(spark, "curated-zone"))
+
+
+def curate_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate the raw zone into a partitioned Parquet curated zone, replacing it; read it back."""
+    import os
+
+    from orderlake.plans.curation import curate_zone
+    from orderlake.session import run_folder
+
+    root = run_folder(spark, "curated-zone")
+    return curate_zone(
+        spark, read_raw_orders(spark, data_dir), os.path.join(root, "orders"), os.path.join(root, "rejects")
+    )
+
+
+def order_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw orders serialised as one JSON object per line, nulls written out."""
+    from orderlake.sources.lake import order_json
+
+    raw = read_raw_orders(spark, data_dir)
+    return raw.select("source_file", order_json(raw).alias("json"))
+
+
+def _refresh(spark: SparkSession, data_dir: str):
+    import os
+
+    from orderlake.plans.refresh import refresh
+    from orderlake.session import run_folder
+    from orderlake.sources.tables import read_zone_objects
+
+    root = run_folder(spark, "serving")
+    count = refresh(
+        spark,
+        read_raw_orders(spark, data_dir),
+        read_zone_objects(spark, data_dir),
+        stage_path=os.path.join(root, "stage", "orders"),
+        table_location=os.path.join(root, "warehouse", "orders"),
+    )
+    return count
+
+
+def refresh_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guard, curate, publish to the stage, replace the serving table; its row count."""
+    return _refresh(spark, data_dir)
+
+
+def serving_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table's rows after a refresh: nine typed columns."""
+    from orderlake.plans.refresh import read_serving
+
+    _refresh(spark, data_dir)
+    return read_serving(spark)
+
+
+def serving_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in the serving table after a refresh."""
+    from orderlake.plans.refresh import read_serving
+
+    _refresh(spark, data_dir)
+    return rep.row_count(read_serving(spark))
 
 
 def describe_order_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

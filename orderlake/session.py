@@ -35,6 +35,7 @@ def build_session(master: str | None = None, app_name: str = "orderlake", **conf
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     defaults.update(conf)
     for k, v in defaults.items():

@@ -45,6 +45,16 @@ def order_json(df: DataFrame, fields: tuple[str, ...] = (*CONTRACT_FIELDS, "note
     return F.to_json(F.struct(*present), {"ignoreNullFields": "false"})
 
 
+def _write_tasks(df: DataFrame) -> int:
+    """Writer task count: the session's shuffle width.
+
+    Given explicitly so adaptive execution does not merge a small input into
+    one task that would then open every partition's file in turn; on a
+    cluster the shuffle width is sized for the data anyway.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def write_raw(df: DataFrame, path: str, *, mode: str = "append") -> None:
     """Write order records as JSON lines partitioned by arrival-hour folders.
 
@@ -53,7 +63,7 @@ def write_raw(df: DataFrame, path: str, *, mode: str = "append") -> None:
     few files.
     """
     (
-        df.repartition(*RAW_FOLDERS)
+        df.repartition(_write_tasks(df), *RAW_FOLDERS)
         .write.mode(mode)
         .option("ignoreNullFields", "false")
         .partitionBy(*RAW_FOLDERS)
@@ -84,10 +94,10 @@ def write_curated(df: DataFrame, path: str, by: tuple[str, ...] = CURATED_PARTIT
     Static overwrite removes every earlier partition, so raw input that has
     been withdrawn leaves nothing behind.  Clustering rows on the partition
     columns first gives one file per partition instead of one per task and
-    partition; AQE splits an oversized hour across several tasks.
+    partition.
     """
     (
-        df.repartition(*by)
+        df.repartition(_write_tasks(df), *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*by)
