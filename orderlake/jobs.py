@@ -500,3 +500,151 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from orderlake.sources.tables import read_raw_lines
 
     return schema_drift(read_raw_lines(spark, data_dir))
+
+
+# --- Streams --------------------------------------------------------------------
+
+
+def _decoded_stream(spark: SparkSession, data_dir: str):
+    from orderlake.functions.avro import registered_value_schemas
+    from orderlake.operators.messages import decode_order_messages as decode
+    from orderlake.sources.tables import read_contract_schemas
+    from orderlake.streaming.topic import message_stream
+
+    registry = registered_value_schemas(read_contract_schemas(spark, data_dir))
+    stream = message_stream(spark, folder=data_dir, file_glob="order_messages.parquet")
+    return decode(stream, registry)
+
+
+def _land(spark: SparkSession, data_dir: str):
+    import os
+
+    from orderlake.functions.avro import registered_value_schemas
+    from orderlake.session import run_folder
+    from orderlake.sources.tables import read_contract_schemas
+    from orderlake.streaming.topic import message_stream, start_landing
+
+    root = run_folder(spark, "ingest")
+    registry = registered_value_schemas(read_contract_schemas(spark, data_dir))
+    stream = message_stream(spark, folder=data_dir, file_glob="order_messages.parquet")
+    raw_q, bad_q = start_landing(
+        stream,
+        registry,
+        os.path.join(root, "raw", "orders"),
+        os.path.join(root, "quarantine", "messages"),
+        os.path.join(root, "_checkpoints"),
+    )
+    raw_q.awaitTermination()
+    bad_q.awaitTermination()
+    return root, raw_q
+
+
+def ingest_order_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic's decodable orders in the raw zone by arrival hour; read it back."""
+    import os
+
+    from orderlake.streaming.topic import read_landed
+
+    root, _ = _land(spark, data_dir)
+    return read_landed(spark, os.path.join(root, "raw", "orders"))
+
+
+def ingest_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing micro-batch: messages read, empty, decoded, set aside and rows written."""
+    from orderlake.streaming.topic import landing_metrics
+
+    _, raw_q = _land(spark, data_dir)
+    return landing_metrics(spark, raw_q)
+
+
+def streaming_revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running orders and revenue per store over the message stream."""
+    import os
+
+    from orderlake.session import run_folder
+    from orderlake.streaming.orders import start_revenue_by_store
+
+    root = run_folder(spark, "store-totals")
+    out = os.path.join(root, "totals")
+    start_revenue_by_store(_decoded_stream(spark, data_dir), out, os.path.join(root, "_checkpoint")).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def windowed_store_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly event-time windows per store over the message stream, late messages kept."""
+    import os
+
+    from orderlake.plans.merge import read_merged
+    from orderlake.session import run_folder
+    from orderlake.streaming.orders import start_windowed_revenue
+
+    root = run_folder(spark, "store-windows")
+    table = os.path.join(root, "windows")
+    start_windowed_revenue(_decoded_stream(spark, data_dir), table, os.path.join(root, "_checkpoint")).awaitTermination()
+    return read_merged(spark, table).select("window_start", "store_id", "orders", "revenue")
+
+
+def late_dropping_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly store windows closed by a two-hour watermark; later messages dropped."""
+    import os
+
+    from orderlake.session import run_folder
+    from orderlake.streaming.orders import start_closing_windows
+
+    root = run_folder(spark, "closed-windows")
+    out = os.path.join(root, "windows")
+    start_closing_windows(
+        _decoded_stream(spark, data_dir), out, os.path.join(root, "_checkpoint"), delay="2 hours"
+    ).awaitTermination()
+    return spark.read.schema(
+        "window_start timestamp, window_end timestamp, store_id string, orders bigint, revenue double"
+    ).parquet(out)
+
+
+def _delivery_table(spark: SparkSession, data_dir: str, keep: str) -> DataFrame:
+    import os
+
+    from orderlake.plans.merge import read_merged
+    from orderlake.schema import DECODED_MESSAGE_COLUMNS
+    from orderlake.session import run_folder
+    from orderlake.streaming.orders import start_delivery_table
+
+    root = run_folder(spark, f"deliveries-{keep}")
+    table = os.path.join(root, "orders")
+    start_delivery_table(
+        _decoded_stream(spark, data_dir), table, os.path.join(root, "_checkpoint"), keep=keep
+    ).awaitTermination()
+    cols = ["order_id"] + [c for c in DECODED_MESSAGE_COLUMNS if c != "order_id"]
+    return read_merged(spark, table).select(*cols)
+
+
+def dedupe_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First delivery of every order id in the message stream."""
+    return _delivery_table(spark, data_dir, "min")
+
+
+def stream_upsert_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest delivery of every order id, merged into a table each micro-batch."""
+    return _delivery_table(spark, data_dir, "max")
+
+
+def stream_curate_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate landed raw files continuously into the partitioned curated zone."""
+    import os
+
+    from orderlake.schema import RAW_ORDER_SCHEMA
+    from orderlake.session import run_folder, use_order_settings
+    from orderlake.sources.lake import read_curated
+    from orderlake.streaming.orders import start_stream_curation
+
+    use_order_settings(spark)
+    root = run_folder(spark, "stream-curated")
+    out = os.path.join(root, "orders")
+    raw = (
+        spark.readStream.schema(RAW_ORDER_SCHEMA)
+        .option("pathGlobFilter", "raw_orders.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(data_dir)
+    )
+    start_stream_curation(raw, out, os.path.join(root, "_checkpoint")).awaitTermination()
+    return read_curated(spark, out)
