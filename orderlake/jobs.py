@@ -648,3 +648,41 @@ def stream_curate_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     start_stream_curation(raw, out, os.path.join(root, "_checkpoint")).awaitTermination()
     return read_curated(spark, out)
+
+
+# --- Incremental and maintenance jobs ------------------------------------------------
+
+
+def incremental_curate_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate new raw arrival hours in increments, rewriting only touched partitions."""
+    import os
+
+    from orderlake.plans.incremental import curate_incrementally
+    from orderlake.session import run_folder
+
+    zone = os.path.join(run_folder(spark, "incremental-curated"), "orders")
+    return curate_incrementally(spark, read_raw_orders(spark, data_dir), zone, max_hours=1000)
+
+
+def upsert_serving_by_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each arrival hour's curated orders into the serving table by order id."""
+    import os
+
+    from orderlake.plans.incremental import upsert_incrementally
+    from orderlake.session import run_folder
+
+    table = os.path.join(run_folder(spark, "serving-merge"), "orders")
+    return upsert_incrementally(spark, read_raw_orders(spark, data_dir), table, max_hours=1000)
+
+
+def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw records as the JSON raw zone, compact each arrival hour, read it back."""
+    import os
+
+    from orderlake.plans.compaction import compact, land_raw_records
+    from orderlake.session import run_folder
+
+    root = run_folder(spark, "raw-compaction")
+    zone = os.path.join(root, "raw", "orders")
+    land_raw_records(read_raw_orders(spark, data_dir), zone)
+    return compact(spark, zone, os.path.join(root, "raw-compacted", "orders"))
