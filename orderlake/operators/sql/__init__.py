@@ -1,9 +1,10 @@
 """Reference SQL (DuckDB dialect) stating what the order reports return.
 
-Each ``<name>.sql`` file reads a relation called ``curated``; ``reference_sql``
-prefixes it with the curation statement in ``curated_orders.sql`` so the
-result runs over a ``raw_orders`` table.  Files that read other tables
-directly are returned unchanged.
+A ``<name>.sql`` file may read ``parsed`` (raw orders with their parsed
+order time, ``parsed_orders.sql``) and ``curated`` (curated rows with their
+arrival columns, ``curated_orders.sql``); ``reference_sql`` prefixes those
+statements so the result runs over a ``raw_orders`` table.  Files that read
+other tables directly are returned unchanged.
 """
 
 from __future__ import annotations
@@ -21,12 +22,15 @@ def _read(name: str) -> str:
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "curated_orders")
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in ("curated_orders", "parsed_orders"))
 
 
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for report ``name``."""
     body = _read(name)
-    if not re.search(r"\bcurated\b", body):
+    if not re.search(r"\b(curated|parsed)\b", body):
         return body
-    return f"WITH curated AS (\n{_read('curated_orders')}\n)\n{body}"
+    prefix = f"WITH parsed AS (\n{_read('parsed_orders')}\n),\ncurated AS (\n{_read('curated_orders')}\n)"
+    if re.match(r"(?i)with\s", body):
+        return f"{prefix},\n{body[4:].lstrip()}"
+    return f"{prefix}\n{body}"

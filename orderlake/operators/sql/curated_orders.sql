@@ -1,8 +1,6 @@
--- Curated order rows computed in DuckDB over the raw_orders table: the
--- independent statement of the curation rules that the Spark jobs are
--- tested against.  Order time must match the ISO pattern and name a real
--- time; a zone suffix is converted to UTC.  Revenue rounds the decimal text
--- of quantity x price half-up to cents.
+-- Curated order rows: the kept rows of parsed (raw_orders with parsed time),
+-- with revenue rounded half-up to cents on the decimal text of
+-- quantity x price, and date and hour labels.
 SELECT
   order_id, store_id, system, drink, quantity, price,
   CAST(round(coalesce(try_cast(CAST(quantity * price AS VARCHAR) AS DECIMAL(38, 10)),
@@ -10,18 +8,7 @@ SELECT
   customer_id,
   ts AS "timestamp",
   strftime(ts, '%Y-%m-%d') AS order_date,
-  strftime(ts, '%H') AS order_hour
-FROM (
-  SELECT *,
-    CASE WHEN regexp_full_match("timestamp",
-                '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
-    THEN try_cast(replace(regexp_replace("timestamp", '(Z|[+-]\d{2}:\d{2})$', ''), 'T', ' ') AS TIMESTAMP)
-         - CASE WHEN regexp_matches("timestamp", '[+-]\d{2}:\d{2}$')
-                THEN (CASE WHEN substr("timestamp", -6, 1) = '-' THEN -1 ELSE 1 END)
-                     * (CAST(substr("timestamp", -5, 2) AS INTEGER) * 60
-                        + CAST(substr("timestamp", -2, 2) AS INTEGER)) * INTERVAL 1 MINUTE
-                ELSE INTERVAL 0 MINUTE END
-    END AS ts
-  FROM raw_orders
-) AS parsed
+  strftime(ts, '%H') AS order_hour,
+  arrival_year, arrival_month, arrival_day, arrival_hour, source_file
+FROM parsed
 WHERE order_id IS NOT NULL AND store_id IS NOT NULL AND price >= 0 AND ts IS NOT NULL
