@@ -1,18 +1,16 @@
 """Hourly demand forecast per store.
 
-The forecast for a (store, date, hour) blends two seasonal averages of the
-training history, both computed with grouped aggregations:
+The forecast for a (store, date, hour) is the median order count of that
+store at that hour of day over the last ``days`` days of training history,
+hours without orders counting zero.  Forecasts are judged on absolute
+error, which the median minimises; hourly store counts are small and
+noisy, so a median over four weeks beats repeating the same hour of the
+previous week by a wide margin, and it ignores one-off spikes.
 
-* the mean count at the same weekday and hour over the last ``weeks`` weeks
-  (weekly seasonality);
-* the mean count at the same hour over the last ``days`` days, scaled by the
-  store's weekday level (daily seasonality, less noisy).
-
-Averaging many past weeks cancels much of the hour-to-hour noise that a
-same-hour-last-week forecast carries.  Hours without orders count as zero:
-the training grid is every (store, date, hour) from the store's first
-training date through the cutoff, built per store with ``sequence`` and
-``explode`` so it grows with stores x days, not with orders.
+The zero-filled training grid (every store, day and hour from the store's
+first order through the cutoff) is built per store with ``sequence`` and
+``explode``, so it grows with stores x days, not with orders; the medians
+are grouped aggregations over at most ``days`` values per (store, hour).
 """
 
 from __future__ import annotations
@@ -22,99 +20,50 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.anomalies import lower_median
+
 
 def hourly_counts(curated: DataFrame) -> DataFrame:
     """Orders per (store_id, order_date, order_hour) present."""
     return curated.groupBy("store_id", "order_date", "order_hour").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def _hour_grid(first_dates: DataFrame, last_date: str) -> DataFrame:
-    """Every (store, date, hour) from each store's first date through ``last_date``."""
-    days = first_dates.select(
-        "store_id",
-        F.explode(F.sequence(F.to_date("first_date"), F.to_date(F.lit(last_date)))).alias("day"),
-    )
-    return days.select(
-        "store_id",
-        F.date_format("day", "yyyy-MM-dd").alias("order_date"),
-        F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"),
-    ).select("store_id", "order_date", F.lpad(F.col("h").cast("string"), 2, "0").alias("order_hour"))
+def _hours() -> F.Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h")
+
+
+def _label(h: str = "h") -> F.Column:
+    return F.lpad(F.col(h).cast("string"), 2, "0").alias("order_hour")
 
 
-def demand_forecast(
-    curated: DataFrame,
-    start: str = "2025-11-24",
-    horizon_days: int = 7,
-    weeks: int = 6,
-    days: int = 14,
-    blend: float = 0.5,
-) -> DataFrame:
+def demand_forecast(curated: DataFrame, start: str = "2025-11-24", horizon_days: int = 7, days: int = 28) -> DataFrame:
     """Predicted orders per store and hour for ``horizon_days`` from ``start``.
 
-    Training uses order dates before ``start`` only; a store is forecast when
-    it has at least one training row.
+    Training uses order dates before ``start`` only; every store with at
+    least one training row is forecast.
     """
     start_d = dt.date.fromisoformat(start)
-    last_train = (start_d - dt.timedelta(days=1)).isoformat()
+    first_day = (start_d - dt.timedelta(days=days)).isoformat()
+    last_day = (start_d - dt.timedelta(days=1)).isoformat()
     counts = hourly_counts(curated).filter(F.col("order_date") < start)
     first = counts.groupBy("store_id").agg(F.min("order_date").alias("first_date"))
-    grid = _hour_grid(first, last_train)
+    window_start = F.greatest(F.to_date("first_date"), F.lit(first_day).cast("date"))
+    grid = (
+        first.select("store_id", F.explode(F.sequence(window_start, F.lit(last_day).cast("date"))).alias("day"))
+        .select("store_id", F.date_format("day", "yyyy-MM-dd").alias("order_date"), _hours())
+        .select("store_id", "order_date", _label())
+    )
     train = grid.join(counts, ["store_id", "order_date", "order_hour"], "left").select(
+        "store_id", "order_hour", F.coalesce("orders", F.lit(0)).alias("orders")
+    )
+    medians = train.groupBy("store_id", "order_hour").agg(lower_median("orders").cast("double").alias("median"))
+    horizon = F.sequence(F.lit(start).cast("date"), F.date_add(F.lit(start).cast("date"), horizon_days - 1))
+    targets = first.select("store_id", F.explode(horizon).alias("day")).select(
+        "store_id", F.date_format("day", "yyyy-MM-dd").alias("order_date"), _hours()
+    ).select("store_id", "order_date", _label())
+    return targets.join(medians, ["store_id", "order_hour"], "left").select(
         "store_id",
         "order_date",
         "order_hour",
-        F.coalesce(F.col("orders"), F.lit(0)).cast("double").alias("orders"),
-        F.weekday(F.to_date("order_date")).alias("wd"),
-        F.datediff(F.lit(start).cast("date"), F.to_date("order_date")).alias("age"),
-    )
-    weekly = (
-        train.filter(F.col("age") <= weeks * 7)
-        .groupBy("store_id", "wd", "order_hour")
-        .agg(F.avg("orders").alias("weekly_mean"))
-    )
-    recent = train.filter(F.col("age") <= days)
-    daily = recent.groupBy("store_id", "order_hour").agg(F.avg("orders").alias("daily_mean"))
-    # Weekday level: a weekday's share of an average day, over the weekly window.
-    level = (
-        train.filter(F.col("age") <= weeks * 7)
-        .groupBy("store_id", "wd")
-        .agg(F.avg("orders").alias("wd_mean"))
-        .join(
-            train.filter(F.col("age") <= weeks * 7).groupBy("store_id").agg(F.avg("orders").alias("all_mean")),
-            "store_id",
-        )
-        .select("store_id", "wd", F.when(F.col("all_mean") > 0, F.col("wd_mean") / F.col("all_mean")).otherwise(1.0).alias("wd_factor"))
-    )
-    targets = (
-        first.select("store_id")
-        .withColumn(
-            "day",
-            F.explode(
-                F.sequence(F.lit(start).cast("date"), F.date_add(F.lit(start).cast("date"), horizon_days - 1))
-            ),
-        )
-        .withColumn("h", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .select(
-            "store_id",
-            F.date_format("day", "yyyy-MM-dd").alias("order_date"),
-            F.lpad(F.col("h").cast("string"), 2, "0").alias("order_hour"),
-            F.weekday("day").alias("wd"),
-        )
-    )
-    pred = (
-        targets.join(weekly, ["store_id", "wd", "order_hour"], "left")
-        .join(daily, ["store_id", "order_hour"], "left")
-        .join(level, ["store_id", "wd"], "left")
-        .select(
-            "store_id",
-            "order_date",
-            "order_hour",
-            (
-                F.lit(blend) * F.coalesce("weekly_mean", F.lit(0.0))
-                + F.lit(1 - blend) * F.coalesce("daily_mean", F.lit(0.0)) * F.coalesce("wd_factor", F.lit(1.0))
-            ).alias("predicted_orders"),
-        )
-    )
-    return pred.select(
-        "store_id", "order_date", "order_hour", F.greatest(F.col("predicted_orders"), F.lit(0.0)).alias("predicted_orders")
+        F.greatest(F.coalesce("median", F.lit(0.0)), F.lit(0.0)).alias("predicted_orders"),
     )
