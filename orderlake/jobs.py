@@ -10,6 +10,7 @@ returns what it wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.operators import curate as cur
 from orderlake.operators import reports as rep
@@ -418,10 +419,15 @@ def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-empty messages that do not decode, with the reason."""
+    """Non-empty messages that do not decode, with the reason, written to a quarantine table."""
+    import os
+
     from orderlake.operators.messages import quarantine_bad_messages as run
+    from orderlake.session import run_folder
 
-    return run(*_topic(spark, data_dir))
+    path = os.path.join(run_folder(spark, "quarantine"), "messages")
+    run(*_topic(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,13 +455,29 @@ def replay_topic_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_orders_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw orders meeting the contract as keyed, schema-1 framed Avro messages."""
+    """Publish raw orders meeting the contract as keyed, schema-1 framed Avro messages.
+
+    The messages are written to the topic (here its offline envelope folder)
+    and read back; published and skipped counts are logged.
+    """
+    import logging
+    import os
+
     from orderlake.functions.avro import registered_value_schemas
-    from orderlake.operators.messages import publish_messages
+    from orderlake.operators.messages import publish_messages, publishable
+    from orderlake.session import run_folder
     from orderlake.sources.tables import read_contract_schemas
+    from orderlake.streaming.topic import write_topic
 
     registry = registered_value_schemas(read_contract_schemas(spark, data_dir))
-    return publish_messages(read_raw_orders(spark, data_dir), registry[1], 1)
+    raw = read_raw_orders(spark, data_dir)
+    folder = os.path.join(run_folder(spark, "topic"), "store_orders")
+    write_topic(publish_messages(raw, registry[1], 1), folder=folder)
+    counts = raw.agg(
+        F.count(F.when(publishable(raw), 1)).alias("published"), F.count(F.when(~publishable(raw), 1)).alias("skipped")
+    ).first()
+    logging.getLogger(__name__).info("published %d orders, skipped %d", counts["published"], counts["skipped"])
+    return spark.read.parquet(folder)
 
 
 def avro_json_size_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -479,19 +501,37 @@ def schema_compatibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_raw_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed order records of raw JSON lines and one-line arrays."""
-    from orderlake.sources.json_lines import read_json_records
+    """Typed order records of raw JSON lines and one-line arrays.
+
+    Lines that are not JSON are written to a quarantine table with their file
+    and line number.
+    """
+    import os
+
+    from orderlake.session import run_folder
+    from orderlake.sources.json_lines import read_json_records, unparseable_lines
     from orderlake.sources.tables import read_raw_lines
 
-    return read_json_records(read_raw_lines(spark, data_dir))
+    lines = read_raw_lines(spark, data_dir)
+    unparseable_lines(lines).write.parquet(os.path.join(run_folder(spark, "quarantine"), "raw_lines"))
+    return read_json_records(lines)
 
 
 def validate_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw JSON record checked against the message contract."""
+    """Each raw JSON record checked against the message contract.
+
+    Rejected records are written to a quarantine table with their failing
+    fields; the result lists every record, valid or not.
+    """
+    import os
+
+    from orderlake.session import run_folder
     from orderlake.sources.json_lines import validate_records
     from orderlake.sources.tables import read_raw_lines
 
-    return validate_records(read_raw_lines(spark, data_dir))
+    checked = validate_records(read_raw_lines(spark, data_dir))
+    checked.filter(~F.col("valid")).write.parquet(os.path.join(run_folder(spark, "quarantine"), "records"))
+    return checked
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
