@@ -119,3 +119,20 @@ def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataF
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(path).select("path", "length", "modificationTime")
+
+
+def require_files(spark: SparkSession, path: str, glob: str = "*.json") -> int:
+    """Count non-empty files matching ``glob`` under ``path``; raise when there are none.
+
+    A missing folder raises as well, so a run stops before any write when its
+    input has not landed.  Only file metadata is read.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        n = list_files(spark, path, glob).filter(F.col("length") > 0).count()
+    except AnalysisException as e:
+        raise ValueError(f"input folder {path} is missing") from e
+    if n == 0:
+        raise ValueError(f"no non-empty {glob} file under {path}")
+    return n

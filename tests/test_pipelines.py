@@ -238,3 +238,17 @@ def test_compaction_keeps_records(spark, raw_df, scratch):
     files = compacted.groupBy(*cols[-4:]).agg(F.countDistinct("source_file").alias("n")).collect()
     assert all(r.n == 1 for r in files)
     assert Counter(tuple(r) for r in compact(spark, out, again).select(*cols).collect()) == want
+
+
+def test_require_files_on_a_folder(spark, raw_df, scratch):
+    from orderlake.sources.lake import require_files
+
+    zone = os.path.join(scratch, "raw")
+    with pytest.raises(ValueError):
+        require_files(spark, zone)
+    os.makedirs(zone)
+    open(os.path.join(zone, "empty.json"), "w").close()
+    with pytest.raises(ValueError):
+        require_files(spark, zone)
+    land_raw_records(raw_df, os.path.join(zone, "orders"))
+    assert require_files(spark, zone) >= 1
