@@ -84,22 +84,63 @@ def sessionize_customer_orders(df: DataFrame, gap_minutes: int = 30) -> DataFram
 
     A visit starts at a customer's first order and at every order more than
     the gap after the previous one; equal times stay together.
+
+    No step sorts all of one customer's orders in a single task.  Rows are
+    ordered within (customer, hour) buckets, and visits are stitched across
+    bucket boundaries from a table of one row per (customer, hour): the
+    bucket's first and last order time and its last visit start.  That table
+    is ordered per customer, so it grows with the hours a customer was
+    active, not with the number of orders.
     """
-    rows = known_customers(df).select("customer_id", "timestamp", "revenue", "store_id")
-    by_time = Window.partitionBy("customer_id").orderBy("timestamp")
-    gap = F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(by_time))
-    starts = rows.withColumn(
-        "new_visit", F.when(gap.isNull() | (gap > gap_minutes * 60 * 1_000_000), 1).otherwise(0)
+    gap = gap_minutes * 60 * 1_000_000
+    rows = known_customers(df).select(
+        "customer_id", "timestamp", "revenue", "store_id", F.date_trunc("hour", "timestamp").alias("bucket")
+    )
+    in_bucket = Window.partitionBy("customer_id", "bucket").orderBy("timestamp")
+    prev = F.lag("timestamp").over(in_bucket)
+    marked = rows.withColumn(
+        "starts_here",
+        prev.isNotNull() & ((F.unix_micros("timestamp") - F.unix_micros(prev)) > gap),
+    )
+    buckets = marked.groupBy("customer_id", "bucket").agg(
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+        F.max(F.when(F.col("starts_here"), F.col("timestamp"))).alias("last_inner_start"),
+    )
+    by_bucket = Window.partitionBy("customer_id").orderBy("bucket")
+    prev_last = F.lag("last_ts").over(by_bucket)
+    opens_new = prev_last.isNull() | ((F.unix_micros("first_ts") - F.unix_micros(prev_last)) > gap)
+    stitched = (
+        buckets.withColumn("opens_new", opens_new)
+        .withColumn(
+            "end_start",
+            F.coalesce(F.col("last_inner_start"), F.when(F.col("opens_new"), F.col("first_ts"))),
+        )
+        .withColumn(
+            "carried",
+            F.last("end_start", ignorenulls=True).over(
+                by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            ),
+        )
+        .withColumn("carry_in", F.lag("carried").over(by_bucket))
+        .select(
+            "customer_id",
+            "bucket",
+            F.when(F.col("opens_new"), F.col("first_ts")).otherwise(F.col("carry_in")).alias("opening"),
+        )
+    )
+    # A range frame includes rows with the same time, so equal times share a visit.
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    with_start = marked.join(stitched, ["customer_id", "bucket"]).withColumn(
+        "session_start",
+        F.coalesce(F.max(F.when(F.col("starts_here"), F.col("timestamp"))).over(running), F.col("opening")),
     )
-    running = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = starts.withColumn("visit", F.sum("new_visit").over(running))
-    return numbered.groupBy("customer_id", "visit").agg(
-        F.min("timestamp").alias("session_start"),
+    return with_start.groupBy("customer_id", "session_start").agg(
         F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("orders"),
         exact_sum("revenue").alias("revenue"),
         F.countDistinct("store_id").alias("stores"),
-    ).drop("visit")
+    ).select("customer_id", "session_start", "session_end", "orders", "revenue", "stores")
 
 
 def customer_features(summary: DataFrame, as_of: str = "2025-12-01 00:00:00") -> DataFrame:

@@ -144,3 +144,41 @@ def test_dedupe_keeps_latest_arrival(spark, odd):
     assert len(got) == len({r.order_id for r in got}) == len(best)
     for r in got:
         assert tuple(r) in best[r.order_id][1]
+
+
+def test_sessions_match_brute_force(spark):
+    import datetime as dt
+
+    from orderlake.operators.customers import sessionize_customer_orders
+    from orderlake.schema import CURATED_SCHEMA
+
+    base = dt.datetime(2025, 10, 1, 23, 0)
+    # Made-up order times: gaps of exactly 30 minutes, repeats, chains across midnight.
+    minutes = {
+        "customer_1": [0, 30, 60, 61, 61, 200, 230, 231, 300],
+        "customer_2": [50, 79, 109, 139, 169, 199, 260, 1500],
+        "customer_0": [0, 1],
+        "customer_3": [5],
+    }
+    rows = []
+    for c, ms in minutes.items():
+        for i, m in enumerate(ms):
+            t = base + dt.timedelta(minutes=m, seconds=i % 2)
+            rows.append((f"{c}-{i}", "S", "POS", "Latte", 1, 2.5, 2.5, c, t, "d", "h"))
+    df = spark.createDataFrame(rows, CURATED_SCHEMA)
+    want = Counter()
+    for c, ms in minutes.items():
+        if c == "customer_0":
+            continue
+        ts = sorted(base + dt.timedelta(minutes=m, seconds=i % 2) for i, m in enumerate(ms))
+        start = prev = ts[0]
+        n = 0
+        for t in ts:
+            if t - prev > dt.timedelta(minutes=30):
+                want[(c, start, prev, n)] += 1
+                start, n = t, 0
+            n += 1
+            prev = t
+        want[(c, start, prev, n)] += 1
+    got = Counter((r.customer_id, r.session_start, r.session_end, r.orders) for r in sessionize_customer_orders(df).collect())
+    assert got == want
