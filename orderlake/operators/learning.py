@@ -53,18 +53,13 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds:
         means = current.groupBy("segment").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()
         by_seg = {r["segment"]: tuple(r[f] for f in FEATURES) for r in means}
         if len(by_seg) < k:
-            # An empty segment takes the row farthest from its own centroid.
-            far = (
-                current.withColumn(
-                    "d",
-                    sum(
-                        (F.col(f) - F.element_at(F.array(*[F.lit(by_seg.get(s, centroids[s])[i]) for s in range(k)]), F.col("segment") + 1)) ** 2
-                        for i, f in enumerate(FEATURES)
-                    ),
-                )
-                .orderBy(F.desc("d"))
-                .first()
+            # An empty segment restarts at the row farthest from its own centroid.
+            own = F.element_at(
+                F.array(*[F.array(*[F.lit(float(v)) for v in by_seg.get(s, centroids[s])]) for s in range(k)]),
+                F.col("segment") + 1,
             )
+            dist = sum((F.col(f) - F.element_at(own, i + 1)) ** 2 for i, f in enumerate(FEATURES))
+            far = current.agg(F.max_by(F.struct(*FEATURES), dist).alias("p")).first()["p"]
             for s in range(k):
                 if s not in by_seg:
                     by_seg[s] = tuple(far[f] for f in FEATURES)

@@ -21,6 +21,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlake.operators.curate import curate_with
 from orderlake.plans.merge import merge_into, read_merged
@@ -30,6 +31,9 @@ from orderlake.session import shared_root
 from orderlake.sources.lake import read_curated
 
 
+# The incremental zone's files: the curated columns plus each row's arrival hour.
+ZONE_SCHEMA = StructType(CURATED_SCHEMA.fields + [StructField("_arrival", LongType())])
+
 SERVING_SOURCE = ("order_id", "store_id", "system", "drink", "quantity", "price", "revenue", "customer_id")
 
 
@@ -79,17 +83,32 @@ def _next_hours(raw: DataFrame, state: ArrivalState, max_hours: int | None) -> t
 
 
 def curate_increment(spark: SparkSession, raw: DataFrame, zone_path: str, max_hours: int | None = None) -> int | None:
-    """Curate the next new arrival hours into the zone; return the last hour done, or None."""
+    """Curate the next new arrival hours into the zone; return the last hour done, or None.
+
+    Each stored row keeps its arrival hour in a hidden ``_arrival`` column
+    (readers using the curated schema do not see it).  A touched partition
+    is rewritten as its stored rows from other arrival hours plus the new
+    rows, so replaying hours after a crash between the write and the state
+    update replaces those rows instead of adding them twice.
+    """
     shared_root(spark)
     state = ArrivalState(spark, zone_path)
+    last = state.last()
     batch, cut = _next_hours(raw, state, max_hours)
     if cut is None:
         return None
-    new_rows = curate_with(batch).select(*CURATED_COLUMNS)
+    new_rows = curate_with(batch, "_arrival").select(*CURATED_COLUMNS, "_arrival")
     touched = new_rows.select(*CURATED_PARTITIONS).distinct()
+    replayed = F.col("_arrival") <= F.lit(cut)
+    if last is not None:
+        replayed = replayed & (F.col("_arrival") > F.lit(last))
     try:
-        stored = read_curated(spark, zone_path).join(touched, list(CURATED_PARTITIONS), "left_semi")
-        rows = stored.select(*CURATED_COLUMNS).unionByName(new_rows)
+        stored = (
+            read_curated(spark, zone_path, ZONE_SCHEMA)
+            .join(touched, list(CURATED_PARTITIONS), "left_semi")
+            .filter(~replayed)
+        )
+        rows = stored.select(*CURATED_COLUMNS, "_arrival").unionByName(new_rows)
     except AnalysisException:
         rows = new_rows
     rows = rows.checkpoint()

@@ -252,3 +252,15 @@ def test_require_files_on_a_folder(spark, raw_df, scratch):
         require_files(spark, zone)
     land_raw_records(raw_df, os.path.join(zone, "orders"))
     assert require_files(spark, zone) >= 1
+
+
+def test_incremental_replay_after_lost_state(spark, raw_df, scratch):
+    from orderlake.plans.incremental import ArrivalState
+
+    zone = os.path.join(scratch, "zone")
+    curate_increment(spark, raw_df, zone, max_hours=2)
+    state = ArrivalState(spark, zone)
+    # Simulate a crash after the write: drop the recorded state, then run again.
+    spark.createDataFrame([], "last_hour bigint").write.mode("overwrite").parquet(state.path)
+    result = curate_incrementally(spark, raw_df, zone)
+    assert Counter(tuple(r) for r in result.collect()) == Counter(tuple(r) for r in curate(raw_df).collect())
