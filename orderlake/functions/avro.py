@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import json
 import struct
+import sys
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -37,6 +39,10 @@ from orderlake.schema import VALUE_SUBJECT
 FRAME_HEADER_BYTES = 5
 MAGIC_BYTE = 0
 
+# The codec runs inside Python workers; shipping this module's functions by
+# value means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Avro primitive type names and the Spark type each decodes to.
 AVRO_TO_SPARK: dict[str, DataType] = {
     "string": StringType(),
