@@ -716,13 +716,11 @@ def upsert_serving_by_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the raw records as the JSON raw zone, compact each arrival hour, read it back."""
+    """Rewrite the raw zone's records into few files per arrival hour; read them back."""
     import os
 
-    from orderlake.plans.compaction import compact, land_raw_records
+    from orderlake.plans.compaction import compact_records
     from orderlake.session import run_folder
 
-    root = run_folder(spark, "raw-compaction")
-    zone = os.path.join(root, "raw", "orders")
-    land_raw_records(read_raw_orders(spark, data_dir), zone)
-    return compact(spark, zone, os.path.join(root, "raw-compacted", "orders"))
+    out = os.path.join(run_folder(spark, "raw-compaction"), "orders")
+    return compact_records(read_raw_orders(spark, data_dir), out)

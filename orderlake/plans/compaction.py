@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.schema import ARRIVAL_COLUMNS, CONTRACT_FIELDS
-from orderlake.sources.lake import RAW_FOLDERS, list_files, read_raw
+from orderlake.sources.lake import RAW_FOLDERS, read_raw
 
 TARGET_BYTES = 128 * 1024 * 1024
 
@@ -49,26 +49,22 @@ def land_raw_records(raw: DataFrame, path: str) -> None:
     )
 
 
-def compact(spark: SparkSession, zone_path: str, out_path: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
-    """Rewrite every arrival-hour folder of ``zone_path`` into ``out_path``; read it back.
+def compact_records(records: DataFrame, out_path: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Write a raw zone's records compacted into ``out_path``; verify and read it back.
 
-    A folder of B bytes gets ceil(B / target_bytes) output slots; each record
-    goes to a slot by a hash of its content, and rows are clustered by
-    (folder, slot) so each slot is one file.  The folder sizes come from the
-    file listing (metadata only).
+    ``records`` are the zone's records with their arrival columns (as
+    ``read_raw`` gives them).  A folder whose records make B bytes of JSON
+    lines gets ceil(B / target_bytes) output slots; each record goes to a
+    slot by a hash of its content, and rows are clustered by (folder, slot)
+    so each slot is one file.
     """
-    records = read_raw(spark, zone_path)
-    files = list_files(spark, zone_path, "*.json").select(
-        F.regexp_extract("path", r"YEAR=(\d+)", 1).cast("int").alias("arrival_year"),
-        F.regexp_extract("path", r"MONTH=(\d+)", 1).cast("int").alias("arrival_month"),
-        F.regexp_extract("path", r"DAY=(\d+)", 1).cast("int").alias("arrival_day"),
-        F.regexp_extract("path", r"HOUR=(\d+)", 1).cast("int").alias("arrival_hour"),
-        "length",
-    )
-    slots = files.groupBy(*ARRIVAL_COLUMNS).agg(
-        F.greatest(F.lit(1), F.ceil(F.sum("length") / F.lit(target_bytes))).cast("int").alias("slots")
+    spark = records.sparkSession
+    fields = (*CONTRACT_FIELDS, "note")
+    line_bytes = F.octet_length(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})) + 1
+    slots = records.groupBy(*ARRIVAL_COLUMNS).agg(
+        F.greatest(F.lit(1), F.ceil(F.sum(line_bytes) / F.lit(target_bytes))).cast("int").alias("slots")
     )
-    content = F.xxhash64(*[F.col(c) for c in (*CONTRACT_FIELDS, "note")])
+    content = F.xxhash64(*[F.col(c) for c in fields])
     placed = records.join(slots, list(ARRIVAL_COLUMNS)).withColumn("slot", F.pmod(content, F.col("slots")))
     folders = {
         "YEAR": F.format_string("%04d", "arrival_year"),
@@ -80,7 +76,7 @@ def compact(spark: SparkSession, zone_path: str, out_path: str, target_bytes: in
     (
         placed.withColumns(folders)
         .repartition(tasks, *RAW_FOLDERS, "slot")
-        .select(*CONTRACT_FIELDS, "note", *RAW_FOLDERS)
+        .select(*fields, *RAW_FOLDERS)
         .write.mode("overwrite")
         .option("ignoreNullFields", "false")
         .partitionBy(*RAW_FOLDERS)
@@ -93,5 +89,10 @@ def compact(spark: SparkSession, zone_path: str, out_path: str, target_bytes: in
         ~F.col("n_before").eqNullSafe(F.col("n_after"))
     )
     if mismatched.limit(1).count():
-        raise RuntimeError(f"compaction of {zone_path} changed row counts; {out_path} must not be used")
+        raise RuntimeError(f"compaction into {out_path} changed row counts; it must not be used")
     return compacted
+
+
+def compact(spark: SparkSession, zone_path: str, out_path: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Compact the raw zone at ``zone_path`` into ``out_path``; read it back."""
+    return compact_records(read_raw(spark, zone_path), out_path, target_bytes)

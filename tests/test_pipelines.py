@@ -264,3 +264,13 @@ def test_incremental_replay_after_lost_state(spark, raw_df, scratch):
     spark.createDataFrame([], "last_hour bigint").write.mode("overwrite").parquet(state.path)
     result = curate_incrementally(spark, raw_df, zone)
     assert Counter(tuple(r) for r in result.collect()) == Counter(tuple(r) for r in curate(raw_df).collect())
+
+
+def test_compact_raw_zone_job_keeps_every_record(spark, sf0001):
+    from orderlake import jobs
+    from orderlake.sources.tables import read_raw_orders
+
+    cols = [c for c in RAW_ORDER_SCHEMA.fieldNames() if c != "source_file"]
+    got = Counter(tuple(r) for r in jobs.compact_raw_zone(spark, sf0001).select(*cols).collect())
+    want = Counter(tuple(r) for r in read_raw_orders(spark, sf0001).select(*cols).collect())
+    assert got == want
