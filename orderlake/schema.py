@@ -9,7 +9,6 @@ and is finally loaded into a nine-column serving table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -91,10 +90,6 @@ SERVING_SCHEMA = StructType(
         StructField("order_ts", TimestampType()),
     ]
 )
-SERVING_COLUMNS = tuple(f.name for f in SERVING_SCHEMA.fields)
-
-# Envelope of a message on the order topic, as Spark's Kafka source exposes it.
-MESSAGE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp")
 
 # A decoded topic message: where it sits on the topic, then the record.
 DECODED_MESSAGE_COLUMNS = (
@@ -110,11 +105,6 @@ DECODED_MESSAGE_COLUMNS = (
 VALUE_SUBJECT = "store_orders-value"
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the schema's columns in order, cast to its types, by name."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def describe_schema(df: DataFrame, stage: str) -> DataFrame:
     """One row per column of ``df``: stage, 1-based position, name, type, nullability.
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.schema import RAW_ORDER_SCHEMA
@@ -51,7 +50,3 @@ def read_zone_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_order_lines")
 
-
-def with_columns_as(df: DataFrame, schema: StructType) -> DataFrame:
-    """Cast ``df``'s columns to ``schema`` by name, keeping schema order."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

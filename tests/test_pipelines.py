@@ -274,3 +274,32 @@ def test_compact_raw_zone_job_keeps_every_record(spark, sf0001):
     got = Counter(tuple(r) for r in jobs.compact_raw_zone(spark, sf0001).select(*cols).collect())
     want = Counter(tuple(r) for r in read_raw_orders(spark, sf0001).select(*cols).collect())
     assert got == want
+
+
+def test_raw_zone_reads_lines_and_arrays_alike(spark, scratch):
+    import json as _json
+
+    from orderlake.sources.lake import arrival_folders, read_raw, write_raw
+
+    # Made-up orders, stored once as JSON lines and once as a one-line array.
+    orders = [
+        {"order_id": "o1", "store_id": "S", "system": "POS", "drink": "Latte", "quantity": 2, "price": 250.5,
+         "timestamp": "2026-03-26T09:15:00", "customer_id": "customer_1", "note": None},
+        {"order_id": "o2", "store_id": "S", "system": "IOS", "drink": "Café", "quantity": 1, "price": 3.0,
+         "timestamp": "2026-03-26T09:20:00", "customer_id": "customer_2", "note": "ünï ☕"},
+    ]
+    for folder, text in (("lines", "\n".join(_json.dumps(o) for o in orders)), ("array", _json.dumps(orders))):
+        path = os.path.join(scratch, folder, "YEAR=2026", "MONTH=03", "DAY=26", "HOUR=11")
+        os.makedirs(path)
+        with open(os.path.join(path, "orders.json"), "w") as fh:
+            fh.write(text)
+    cols = ["order_id", "store_id", "system", "drink", "quantity", "price", "timestamp", "customer_id", "note",
+            "arrival_year", "arrival_month", "arrival_day", "arrival_hour"]
+    lines = sorted(tuple(r) for r in read_raw(spark, os.path.join(scratch, "lines")).select(*cols).collect())
+    array = sorted(tuple(r) for r in read_raw(spark, os.path.join(scratch, "array")).select(*cols).collect())
+    assert lines == array and len(lines) == 2 and lines[0][9:] == (2026, 3, 26, 11)
+    # Writing them back through the sink keeps every value.
+    again = os.path.join(scratch, "again")
+    write_raw(read_raw(spark, os.path.join(scratch, "lines")).drop("source_file").withColumns(arrival_folders()), again)
+    back = sorted(tuple(r)[:9] for r in read_raw(spark, again).select(*cols).collect())
+    assert back == [row[:9] for row in lines]
