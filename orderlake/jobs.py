@@ -724,3 +724,16 @@ def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = os.path.join(run_folder(spark, "raw-compaction"), "orders")
     return compact_records(read_raw_orders(spark, data_dir), out)
+
+
+# --- Merchandising ----------------------------------------------------------------
+
+
+def store_drink_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drink's share of a store's orders against its share chain-wide."""
+    return rep.store_drink_affinity(curated_orders(spark, data_dir))
+
+
+def daily_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units, revenue, order value, stores and customers per order date."""
+    return rep.daily_order_kpis(curated_orders(spark, data_dir))

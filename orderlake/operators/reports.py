@@ -269,3 +269,48 @@ def basket_size_distribution(df: DataFrame) -> DataFrame:
 def distinct_customers_by_store_day(df: DataFrame) -> DataFrame:
     """Exact distinct non-null customers per store and order date."""
     return df.groupBy("store_id", "order_date").agg(F.countDistinct("customer_id").alias("customers"))
+
+
+def store_drink_affinity(df: DataFrame) -> DataFrame:
+    """How much more (or less) each drink sells at a store than across all stores.
+
+    ``store_share`` is the drink's share of the store's orders, ``overall_share``
+    its share of all orders, and ``lift`` their ratio: above 1 the store sells
+    the drink more than the chain does.  Rows with a null drink are left out.
+    The chain-wide counts per drink and the grand total are small aggregates
+    joined back by drink; the store totals come from a window over the
+    (store, drink) aggregate, one row per pair.
+    """
+    rows = df.filter(F.col("drink").isNotNull())
+    pairs = rows.groupBy("store_id", "drink").agg(F.count(F.lit(1)).alias("orders"))
+    per_drink = rows.groupBy("drink").agg(F.count(F.lit(1)).alias("drink_orders"))
+    total = rows.count()
+    w = Window.partitionBy("store_id")
+    store_share = F.col("orders") / F.sum("orders").over(w)
+    overall_share = F.col("drink_orders") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    return pairs.join(per_drink, "drink").select(
+        "store_id",
+        "drink",
+        "orders",
+        store_share.alias("store_share"),
+        overall_share.alias("overall_share"),
+        (store_share / overall_share).alias("lift"),
+    )
+
+
+def daily_order_kpis(df: DataFrame) -> DataFrame:
+    """Per order date: orders, units, revenue, average order value, active stores and customers.
+
+    ``avg_order_value`` is revenue over orders with a revenue; distinct counts
+    ignore nulls.  One grouped aggregation, combined partially per task.
+    """
+    return df.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.col("quantity").cast("bigint")).alias("units"),
+        exact_sum("revenue").alias("revenue"),
+        (
+            F.sum(F.col("revenue").try_cast(MONEY_DECIMAL)).cast("double") / F.count("revenue")
+        ).alias("avg_order_value"),
+        F.countDistinct("store_id").alias("stores"),
+        F.countDistinct("customer_id").alias("customers"),
+    )
