@@ -520,8 +520,9 @@ def read_raw_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw JSON record checked against the message contract.
 
-    Rejected records are written to a quarantine table with their failing
-    fields; the result lists every record, valid or not.
+    One pass writes every checked record to a table partitioned by
+    ``valid``; its ``valid=false`` partition is the quarantine of rejected
+    records with their failing fields.  The result is that table read back.
     """
     import os
 
@@ -529,9 +530,10 @@ def validate_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     from orderlake.sources.json_lines import validate_records
     from orderlake.sources.tables import read_raw_lines
 
+    path = os.path.join(run_folder(spark, "quarantine"), "records")
     checked = validate_records(read_raw_lines(spark, data_dir))
-    checked.filter(~F.col("valid")).write.parquet(os.path.join(run_folder(spark, "quarantine"), "records"))
-    return checked
+    checked.write.partitionBy("valid").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select(*checked.columns)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

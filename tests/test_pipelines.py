@@ -303,3 +303,28 @@ def test_raw_zone_reads_lines_and_arrays_alike(spark, scratch):
     write_raw(read_raw(spark, os.path.join(scratch, "lines")).drop("source_file").withColumns(arrival_folders()), again)
     back = sorted(tuple(r)[:9] for r in read_raw(spark, again).select(*cols).collect())
     assert back == [row[:9] for row in lines]
+
+
+def test_stream_jobs_agree_with_batch_decoding(spark, sf001):
+    from orderlake import jobs
+
+    decoded = jobs.decode_order_messages(spark, sf001).collect()
+    fields = ["order_id", "store_id", "system", "drink", "quantity", "price", "timestamp", "customer_id", "note"]
+    landed = Counter(tuple(r) for r in jobs.ingest_order_topic(spark, sf001).select(*fields).collect())
+    assert landed == Counter(tuple(getattr(r, f) for f in fields) for r in decoded)
+    first, last = {}, {}
+    for r in decoded:
+        k = (r.broker_ts, r.partition, r.offset)
+        if r.order_id not in first or k < first[r.order_id]:
+            first[r.order_id] = k
+        if r.order_id not in last or k > last[r.order_id]:
+            last[r.order_id] = k
+    got_first = {r.order_id: (r.broker_ts, r.partition, r.offset) for r in jobs.dedupe_order_stream(spark, sf001).collect()}
+    got_last = {r.order_id: (r.broker_ts, r.partition, r.offset) for r in jobs.stream_upsert_latest_orders(spark, sf001).collect()}
+    assert got_first == first and got_last == last
+    totals = {r.store_id: (r.orders, r.total_revenue) for r in jobs.streaming_revenue_by_store(spark, sf001).collect()}
+    windows = jobs.windowed_store_revenue_stream(spark, sf001).collect()
+    per_store = Counter()
+    for w in windows:
+        per_store[w.store_id] += w.orders
+    assert {s: n for s, (n, _) in totals.items()} == dict(per_store)
