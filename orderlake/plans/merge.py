@@ -29,6 +29,7 @@ SEQ = "_merge_seq"
 
 
 def bucket_of(key: Sequence[str], buckets: int) -> Column:
+    """Hash bucket 0..buckets-1 of the key columns."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
@@ -48,9 +49,15 @@ def merge_into(
     *,
     keep: str = "max",
     buckets: int = 16,
+    partition: Column | None = None,
 ) -> None:
     """Merge ``updates`` into the table at ``path`` by ``key``.
 
+    The table is partitioned by ``partition`` when given (an expression of
+    the key, such as a date for time-series tables, so late rows touch few
+    partitions), else by ``buckets`` hash buckets of the key.  The choice must
+    stay the same for the life of a table.
+
     ``keep='max'`` (or ``'min'``) keeps, per key, the row with the greatest
     (least) ``order`` among stored and new rows, so an older delivery never
     replaces a newer one.  ``keep='new'`` lets any new row replace the stored
@@ -59,14 +66,16 @@ def merge_into(
     spark = updates.sparkSession
     shared_root(spark)
     cols = list(updates.columns)
-    new = updates.withColumn(BUCKET, bucket_of(key, buckets)).withColumn(SEQ, F.lit(1))
+    part = partition if partition is not None else bucket_of(key, buckets)
+    new = updates.withColumn(BUCKET, part.cast("string")).withColumn(SEQ, F.lit(1))
     touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
     if not touched:
         return
     existing = read_table(spark, path)
     if existing is not None:
         old = (
-            existing.filter(F.col(BUCKET).isin(touched))
+            existing.withColumn(BUCKET, F.col(BUCKET).cast("string"))
+            .filter(F.col(BUCKET).isin(touched))
             .select(*cols, BUCKET)
             .withColumn(SEQ, F.lit(0))
         )

@@ -80,7 +80,6 @@ def start_windowed_revenue(
     table_path: str,
     checkpoint: str,
     *,
-    buckets: int = 16,
     available_now: bool = True,
     every: str = "60 seconds",
 ) -> StreamingQuery:
@@ -89,7 +88,8 @@ def start_windowed_revenue(
     Without a watermark every window stays open, so the state holds one row
     per (hour, store) seen: it grows with time and stores, not with orders.
     Each micro-batch emits only the windows it changed, which are merged into
-    the table by (window_start, store_id).
+    the table by (window_start, store_id); the table is partitioned by window
+    date, so a batch rewrites only the dates it touched.
     """
     windows = (
         kept_orders(decoded)
@@ -105,7 +105,13 @@ def start_windowed_revenue(
         if log.done(batch_id):
             return
         rows = batch.select("window_start", "store_id", "orders", F.col("revenue_dec").cast("double").alias("revenue"))
-        merge_into(rows, table_path, key=("window_start", "store_id"), keep="new", buckets=buckets)
+        merge_into(
+            rows,
+            table_path,
+            key=("window_start", "store_id"),
+            keep="new",
+            partition=F.date_format("window_start", "yyyy-MM-dd"),
+        )
         log.record(batch_id)
 
     return (
