@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) stating what the order reports return.
+"""DuckDB statements stating what the order jobs return, used to test them.
 
 A ``<name>.sql`` file may read ``parsed`` (raw orders with their parsed
 order time, ``parsed_orders.sql``) and ``curated`` (curated rows with their
-arrival columns, ``curated_orders.sql``); ``reference_sql`` prefixes those
+arrival columns, ``curated_orders.sql``); ``duckdb_statement`` prefixes those
 statements so the result runs over a ``raw_orders`` table.  Files that read
 other tables directly are returned unchanged.
 """
@@ -25,7 +25,7 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in ("curated_orders", "parsed_orders"))
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """The full DuckDB statement for report ``name``."""
     body = _read(name)
     if not re.search(r"\b(curated|parsed)\b", body):

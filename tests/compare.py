@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with reference rows as multisets."""
+"""Helpers to compare Spark results with expected rows as multisets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL in DuckDB, report order and cross-report laws."""
+"""Jobs against their DuckDB statements, report order and cross-report laws."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 from compare import duckdb_rows, rows_of, same_multiset
 
 from orderlake import jobs
-from orderlake.operators.sql import available, reference_sql
+from orderlake.operators.sql import available, duckdb_statement
 
 TABLES = ["raw_orders", "zone_objects", "order_messages", "contract_schemas", "raw_order_lines", "events"]
 
@@ -25,23 +25,23 @@ READING = sorted(set(available()) - WRITING)
 
 def _check(spark, name, folder):
     got = rows_of(getattr(jobs, name)(spark, folder))
-    cols, want = duckdb_rows(reference_sql(name), folder, TABLES)
+    cols, want = duckdb_rows(duckdb_statement(name), folder, TABLES)
     ok, msg = same_multiset(got, want)
     assert ok, f"{name} at {folder}:\n{msg}"
 
 
 @pytest.mark.parametrize("name", READING)
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_duckdb_statement(spark, sf001, name):
     _check(spark, name, sf001)
 
 
 @pytest.mark.parametrize("name", READING)
-def test_matches_reference_sql_on_odd_tables(spark, odd, name):
+def test_matches_duckdb_statement_on_odd_tables(spark, odd, name):
     _check(spark, name, odd)
 
 
 @pytest.mark.parametrize("name", sorted(WRITING))
-def test_writing_jobs_match_reference_sql(spark, sf0001, name):
+def test_writing_jobs_match_duckdb_statement(spark, sf0001, name):
     _check(spark, name, sf0001)
 
 
