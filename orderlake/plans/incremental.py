@@ -112,9 +112,8 @@ def curate_increment(spark: SparkSession, raw: DataFrame, zone_path: str, max_ho
     except AnalysisException:
         rows = new_rows
     rows = rows.checkpoint()
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     (
-        rows.repartition(tasks, *CURATED_PARTITIONS)
+        rows.hint("rebalance", *CURATED_PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*CURATED_PARTITIONS)

@@ -45,25 +45,15 @@ def order_json(df: DataFrame, fields: tuple[str, ...] = (*CONTRACT_FIELDS, "note
     return F.to_json(F.struct(*present), {"ignoreNullFields": "false"})
 
 
-def _write_tasks(df: DataFrame) -> int:
-    """Writer task count: the session's shuffle width.
-
-    Given explicitly so adaptive execution does not merge a small input into
-    one task that would then open every partition's file in turn; on a
-    cluster the shuffle width is sized for the data anyway.
-    """
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def write_raw(df: DataFrame, path: str, *, mode: str = "append") -> None:
     """Write order records as JSON lines partitioned by arrival-hour folders.
 
     ``df`` must carry YEAR, MONTH, DAY and HOUR columns (see
-    ``arrival_folders``).  Rows are clustered by folder so each task writes
-    few files.
+    ``arrival_folders``).  Rows are rebalanced by folder, as for the curated
+    zone, so files are few and a busy hour is split across tasks.
     """
     (
-        df.repartition(_write_tasks(df), *RAW_FOLDERS)
+        df.hint("rebalance", *RAW_FOLDERS)
         .write.mode(mode)
         .option("ignoreNullFields", "false")
         .partitionBy(*RAW_FOLDERS)
@@ -92,12 +82,14 @@ def write_curated(df: DataFrame, path: str, by: tuple[str, ...] = CURATED_PARTIT
     """Replace the whole curated zone with Parquet partitioned by ``by``.
 
     Static overwrite removes every earlier partition, so raw input that has
-    been withdrawn leaves nothing behind.  Clustering rows on the partition
-    columns first gives one file per partition instead of one per task and
-    partition.
+    been withdrawn leaves nothing behind.  Rows are rebalanced on the
+    partition columns: adaptive execution sizes each writer task to the
+    advisory partition size and splits an hour holding far more rows than
+    others across several tasks (several files), so neither a busy hour nor
+    the many quiet ones produce a straggler or a flood of tiny files.
     """
     (
-        df.repartition(_write_tasks(df), *by)
+        df.hint("rebalance", *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*by)
