@@ -27,8 +27,9 @@ TARGET_BYTES = 128 * 1024 * 1024
 def land_raw_records(raw: DataFrame, path: str) -> None:
     """Write raw records as the raw zone: JSON lines under their arrival-hour folders.
 
-    Rows are clustered by source object, so one object's records stay in
-    one file of their folder, as a landing sink leaves them.
+    Rows are rebalanced by source object, so an object's records stay
+    together in their folder (an object far larger than the rest is split
+    across tasks rather than written by one).
     """
     folders = {
         "YEAR": F.format_string("%04d", "arrival_year"),
@@ -36,11 +37,10 @@ def land_raw_records(raw: DataFrame, path: str) -> None:
         "DAY": F.format_string("%02d", "arrival_day"),
         "HOUR": F.format_string("%02d", "arrival_hour"),
     }
-    tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (
         raw.withColumns(folders)
         .select(*CONTRACT_FIELDS, "note", "source_file", *RAW_FOLDERS)
-        .repartition(tasks, "source_file")
+        .hint("rebalance", "source_file")
         .drop("source_file")
         .write.mode("overwrite")
         .option("ignoreNullFields", "false")
