@@ -328,3 +328,20 @@ def test_stream_jobs_agree_with_batch_decoding(spark, sf001):
     for w in windows:
         per_store[w.store_id] += w.orders
     assert {s: n for s, (n, _) in totals.items()} == dict(per_store)
+
+
+def test_closed_windows_drop_late_messages(spark, scratch):
+    src, out, cp = (os.path.join(scratch, p) for p in ("topic", "closed", "cp"))
+
+    def run():
+        decoded = decode_order_messages(message_stream(spark, folder=src), REGISTRY)
+        start_closing_windows(decoded, out, cp, delay="2 hours").awaitTermination()
+
+    _envelopes(spark, [_msg("a", 1, 0, ts="2025-10-01T10:10:00"), _msg("b", 2, 1, ts="2025-10-01T14:30:00")], src)
+    run()
+    # Arrives after the watermark (14:30 - 2h = 12:30) has closed the 10:00 window.
+    _envelopes(spark, [_msg("c", 3, 2, ts="2025-10-01T10:20:00"), _msg("d", 4, 3, ts="2025-10-01T18:00:00")], src)
+    run()
+    rows = {(r.window_start, r.store_id): r.orders for r in spark.read.parquet(out).collect()}
+    assert rows.get((dt.datetime(2025, 10, 1, 10), "S1")) == 1
+    assert (dt.datetime(2025, 10, 1, 18), "S1") not in rows
