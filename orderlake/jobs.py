@@ -158,7 +158,11 @@ def curate_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = run_folder(spark, "curated-zone")
     return curate_zone(
-        spark, read_raw_orders(spark, data_dir), os.path.join(root, "orders"), os.path.join(root, "rejects")
+        spark,
+        read_raw_orders(spark, data_dir),
+        os.path.join(root, "orders"),
+        rejects_path=os.path.join(root, "rejects"),
+        schema_report_path=os.path.join(root, "schemas"),
     )
 
 
@@ -564,7 +568,7 @@ def _land(spark: SparkSession, data_dir: str):
     from orderlake.functions.avro import registered_value_schemas
     from orderlake.session import run_folder
     from orderlake.sources.tables import read_contract_schemas
-    from orderlake.streaming.topic import message_stream, start_landing
+    from orderlake.streaming.topic import landing_metrics, message_stream, start_landing
 
     root = run_folder(spark, "ingest")
     registry = registered_value_schemas(read_contract_schemas(spark, data_dir))
@@ -578,6 +582,8 @@ def _land(spark: SparkSession, data_dir: str):
     )
     raw_q.awaitTermination()
     bad_q.awaitTermination()
+    # Per-batch landing counts, kept beside the raw zone for monitoring.
+    landing_metrics(spark, raw_q).write.mode("append").parquet(os.path.join(root, "_landing_metrics"))
     return root, raw_q
 
 

@@ -15,16 +15,31 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.curate import curate, split_rejects
+from orderlake.schema import describe_schema
 from orderlake.sources.lake import read_curated, write_curated
 
 log = logging.getLogger(__name__)
 
 
-def curate_zone(spark: SparkSession, raw: DataFrame, curated_path: str, rejects_path: str | None = None) -> DataFrame:
-    """Curate ``raw`` into ``curated_path`` (and its rejects), return the zone read back."""
+def curate_zone(
+    spark: SparkSession,
+    raw: DataFrame,
+    curated_path: str,
+    rejects_path: str | None = None,
+    schema_report_path: str | None = None,
+) -> DataFrame:
+    """Curate ``raw`` into ``curated_path`` (and its rejects), return the zone read back.
+
+    The raw and curated schemas are logged and, with ``schema_report_path``,
+    written there as a small table (one row per column and stage).
+    """
     log.info("raw schema: %s", raw.schema.simpleString())
     curated = curate(raw)
     log.info("curated schema: %s", curated.schema.simpleString())
+    if schema_report_path:
+        describe_schema(raw, "raw").unionByName(describe_schema(curated, "curated")).write.mode("overwrite").parquet(
+            schema_report_path
+        )
     write_curated(curated, curated_path)
     if rejects_path:
         split_rejects(raw).write.mode("overwrite").parquet(rejects_path)

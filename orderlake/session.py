@@ -43,10 +43,23 @@ def build_session(master: str | None = None, app_name: str = "orderlake", **conf
     return builder.getOrCreate()
 
 
+MIN_PARTITION_CONF = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+
 def use_order_settings(spark: SparkSession) -> SparkSession:
-    """Pin the settings order results depend on in an existing session."""
+    """Pin the settings order results depend on in an existing session.
+
+    Order times are read and labelled in UTC, and timestamps are written as
+    Parquet microseconds.  Where the session keeps Spark's default 1 MB floor
+    for adaptively merged shuffle partitions, it is lowered to 64 KB: a
+    write of a few MB spread over thousands of hour partitions then still
+    runs on all cores instead of one task opening every file in turn.
+    Shuffles of real size are sized by the advisory partition size as before.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    if spark.conf.get(MIN_PARTITION_CONF, "1MB").strip().lower() in ("1mb", "1m", "1048576", "1048576b"):
+        spark.conf.set(MIN_PARTITION_CONF, "64KB")
     return spark
 
 
