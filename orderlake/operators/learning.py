@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.customers import customer_features, customer_order_summary, known_customers
+from orderlake.session import shared_root
 
 FEATURES = ("f_orders", "f_revenue", "f_recency")
 
@@ -41,10 +42,7 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds:
     is nearest.  Each round is one distributed pass plus ``k`` small rows
     brought to the driver; the assignment is checkpointed to cut lineage.
     """
-    spark = features.sparkSession
-    from orderlake.session import shared_root
-
-    shared_root(spark)
+    shared_root(features.sparkSession)
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
     model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50).fit(vec)
     centroids = [tuple(float(x) for x in c) for c in model.clusterCenters()]
