@@ -5,6 +5,8 @@ from __future__ import annotations
 import struct
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from orderlake import jobs
 from orderlake.functions.avro import (
@@ -171,3 +173,29 @@ def test_size_ratio_and_schema_compatibility(spark, sf001):
 
 def test_frame_header_layout():
     assert frame(1, b"")[:5] == b"\x00" + struct.pack(">I", 1)
+
+
+RECORDS = st.fixed_dictionaries(
+    {
+        "order_id": st.text(max_size=40),
+        "store_id": st.text(max_size=20),
+        "system": st.text(max_size=10),
+        "drink": st.text(max_size=30),
+        "quantity": st.integers(min_value=-(2**31), max_value=2**31 - 1),
+        "price": st.floats(allow_nan=False, width=64),
+        "timestamp": st.text(max_size=30),
+        "customer_id": st.text(max_size=20),
+        "note": st.one_of(st.none(), st.text(max_size=200)),
+    }
+)
+
+
+@settings(max_examples=300, deadline=None)
+@given(RECORDS)
+def test_codec_round_trip_and_truncation(record):
+    fields = parse_record_schema(SCHEMA_2)
+    body = encode_record(fields, record)
+    assert decode_record(fields, body) == record
+    for cut in range(len(body)):
+        with pytest.raises(BodyError):
+            decode_record(fields, body[:cut])
