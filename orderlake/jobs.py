@@ -745,3 +745,15 @@ def store_drink_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units, revenue, order value, stores and customers per order date."""
     return rep.daily_order_kpis(curated_orders(spark, data_dir))
+
+
+def curated_zone_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate the raw zone, then report files and bytes per curated partition."""
+    import os
+
+    from orderlake.plans.curation import curate_zone, zone_file_sizes
+    from orderlake.session import run_folder
+
+    zone = os.path.join(run_folder(spark, "curated-zone"), "orders")
+    curate_zone(spark, read_raw_orders(spark, data_dir), zone)
+    return zone_file_sizes(spark, zone)

@@ -51,3 +51,30 @@ def quarantine_rejects(spark: SparkSession, raw: DataFrame, zone_root: str) -> D
     path = os.path.join(zone_root, "rejects")
     split_rejects(raw).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def zone_file_sizes(spark: SparkSession, zone_path: str) -> DataFrame:
+    """Per curated partition: Parquet files, total, smallest and largest bytes.
+
+    Reads only file metadata (path and length), so it costs a listing, not a
+    scan; it shows whether writes produce few right-sized files per hour.
+    """
+    from pyspark.sql import functions as F
+
+    from orderlake.sources.lake import list_files
+
+    files = list_files(spark, zone_path, "*.parquet")
+    return (
+        files.select(
+            F.regexp_extract("path", r"order_date=([^/]*)", 1).alias("order_date"),
+            F.regexp_extract("path", r"order_hour=([^/]*)", 1).alias("order_hour"),
+            "length",
+        )
+        .groupBy("order_date", "order_hour")
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.sum("length").alias("total_bytes"),
+            F.min("length").alias("smallest_bytes"),
+            F.max("length").alias("largest_bytes"),
+        )
+    )

@@ -345,3 +345,12 @@ def test_closed_windows_drop_late_messages(spark, scratch):
     rows = {(r.window_start, r.store_id): r.orders for r in spark.read.parquet(out).collect()}
     assert rows.get((dt.datetime(2025, 10, 1, 10), "S1")) == 1
     assert (dt.datetime(2025, 10, 1, 18), "S1") not in rows
+
+
+def test_curated_zone_file_sizes(spark, sf0001):
+    from orderlake import jobs
+
+    sizes = jobs.curated_zone_file_sizes(spark, sf0001).collect()
+    hours = {(r.order_date, r.order_hour) for r in jobs.curated_orders(spark, sf0001).select("order_date", "order_hour").collect()}
+    assert {(r.order_date, r.order_hour) for r in sizes} == hours
+    assert all(r.files >= 1 and 0 < r.smallest_bytes <= r.largest_bytes <= r.total_bytes for r in sizes)
