@@ -65,6 +65,7 @@ def merge_into(
     """
     spark = updates.sparkSession
     shared_root(spark)
+    _check_layout(spark, path, "date" if partition is not None else f"hash{buckets}")
     cols = list(updates.columns)
     part = partition if partition is not None else bucket_of(key, buckets)
     new = updates.withColumn(BUCKET, part.cast("string")).withColumn(SEQ, F.lit(1))
@@ -104,6 +105,23 @@ def merge_into(
     )
 
 
+def _check_layout(spark: SparkSession, path: str, layout: str) -> None:
+    """Record the table's partition layout on first use; refuse a different one later.
+
+    A key's bucket depends on the bucket count, so merging with another
+    layout would leave one key in two partitions.
+    """
+    marker = os.path.join(os.path.dirname(path.rstrip("/")), "_" + os.path.basename(path.rstrip("/")) + "_layout")
+    try:
+        stored = spark.read.parquet(marker).first()
+    except AnalysisException:
+        stored = None
+    if stored is None:
+        spark.createDataFrame([(layout,)], "layout string").write.mode("overwrite").parquet(marker)
+    elif stored["layout"] != layout:
+        raise ValueError(f"table {path} is partitioned as {stored['layout']}, not {layout}")
+
+
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """The table's rows without the bucket column."""
     df = spark.read.parquet(path)

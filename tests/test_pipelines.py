@@ -354,3 +354,15 @@ def test_curated_zone_file_sizes(spark, sf0001):
     hours = {(r.order_date, r.order_hour) for r in jobs.curated_orders(spark, sf0001).select("order_date", "order_hour").collect()}
     assert {(r.order_date, r.order_hour) for r in sizes} == hours
     assert all(r.files >= 1 and 0 < r.smallest_bytes <= r.largest_bytes <= r.total_bytes for r in sizes)
+
+
+def test_merge_refuses_a_different_layout(spark, scratch):
+    from orderlake.plans.merge import merge_into
+
+    table = os.path.join(scratch, "t")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    merge_into(rows, table, key=("k",), order=("v",), buckets=4)
+    merge_into(rows, table, key=("k",), order=("v",), buckets=4)
+    with pytest.raises(ValueError):
+        merge_into(rows, table, key=("k",), order=("v",), buckets=8)
+    assert spark.read.parquet(table).count() == 2
