@@ -113,7 +113,7 @@ class UnitEncoder:
         run = [u for u in new if JOINABLE.fullmatch(u)]
         for i in range(0, len(run), 20_000):
             part = run[i : i + 20_000]
-            ids = np.array(self.tokenizer.encode("".join(part), add_special_tokens=False).ids, dtype="<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
             ends = np.cumsum([len(u.encode()) for u in part])
             cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1
             data, start = ids.tobytes(), 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import language_id, quality_classifier, quality_rules, token_counts, warc
+from orderlake.llm import language_id, lexicon, quality_classifier, quality_rules, token_counts, token_files, warc
 from orderlake.llm.bpe import default_path
 from orderlake.llm.workers import send_package
 from orderlake.session import run_folder, shared_root
@@ -64,3 +64,31 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_classifier.train(docs, table(spark, data_dir, "labels").where(~held_out()))
     found = quality_classifier.with_quality_score(docs, model)
     return found.select("doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"), F.col("is_good").cast("int").alias("predicted"))
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's BPE ids and of the text decoded from them."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return lexicon.with_bpe(docs, default_path()).select(
+        "doc_id", F.col("bpe.n_tokens").alias("n_tokens"), F.sha2("bpe.ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("bpe.decoded", "utf-8"), 256).alias("decoded_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' tokens to range-coded files and list the documents read back from them."""
+    docs = documents(spark, data_dir)
+    listing = token_files.write_token_files(docs, run_folder(spark, "token-files"), default_path(), end_id=2)
+    found = token_files.read_token_files(listing)
+    return found.select(F.col("key").cast(dict(docs.dtypes)["doc_id"]).alias("doc_id"), "start", "n_tokens", "ids_crc32")
