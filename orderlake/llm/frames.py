@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import run_folder
+
 
 def free_name(df: DataFrame, name: str) -> str:
     """A column name that the data frame doesn't have yet, in any letter case."""
@@ -18,3 +20,10 @@ def bounded_sample(df: DataFrame, key: Column, most: int) -> DataFrame:
     """About ``most`` rows at most, the same ones for the same rows: those whose hash of ``key`` is low."""
     share = min(1.0, most / max(1, df.count()))
     return df if share == 1 else df.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to a new shared folder and read back: computed once, kept when executors are lost, of known size."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

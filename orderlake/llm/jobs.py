@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import language_id, lexicon, quality_classifier, quality_rules, token_counts, token_files, warc
+from orderlake.llm import decontamination, language_id, lexicon, quality_classifier, quality_rules, token_counts, token_files, warc
 from orderlake.llm.bpe import default_path
 from orderlake.llm.workers import send_package
 from orderlake.session import run_folder, shared_root
@@ -67,7 +67,12 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Words of every document that occur in benchmark passages, and whether it is contaminated."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    found = decontamination.with_contamination(docs, table(spark, data_dir, "benchmark")).select("doc_id", "contamination.*")
+    return found.select(
+        "doc_id", "n_words", F.col("n_hit").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
