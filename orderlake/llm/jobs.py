@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import decontamination, language_id, lexicon, quality_classifier, quality_rules, token_counts, token_files, warc
+from orderlake.llm import decontamination, jaccard_join, language_id, lexicon, quality_classifier, quality_rules, token_counts, token_files, warc
 from orderlake.llm.bpe import default_path
 from orderlake.llm.workers import send_package
 from orderlake.session import run_folder, shared_root
@@ -76,7 +76,9 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Shingles of every document and the smallest id among its near copies."""
+    found = jaccard_join.near_duplicate_groups(documents(spark, data_dir))
+    return found.select("doc_id", "n_shingles", F.col("first").alias("component_id"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
