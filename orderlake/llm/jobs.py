@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import decontamination, jaccard_join, language_id, lexicon, quality_classifier, quality_rules, token_counts, token_files, warc
+from orderlake.llm import decontamination, jaccard_join, language_id, lexicon, quality_classifier, quality_rules, repeated_text, token_counts, token_files, warc
 from orderlake.llm.bpe import default_path
 from orderlake.llm.workers import send_package
 from orderlake.session import run_folder, shared_root
@@ -90,7 +90,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Bytes of every document that repeat anywhere in the corpus, and a digest of the others."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    found = repeated_text.with_repeats_cut(docs).select("doc_id", "repeats.*")
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:

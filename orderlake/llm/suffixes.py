@@ -14,12 +14,11 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_array(codes: np.ndarray, length: int = 1, depth: int | None = None) -> np.ndarray:
+def suffix_array(codes: np.ndarray, length: int = 1) -> np.ndarray:
     """Start positions in the order of their suffixes.
 
-    ``codes`` stand for the first ``length`` symbols at each position.  With
-    ``depth``, suffixes that agree in at least that many symbols may come in any
-    order.  An empty array has an empty suffix array.
+    ``codes`` stand for the first ``length`` symbols at each position.  An empty
+    array has an empty suffix array.
     """
     n = len(codes)
     if n == 0:
@@ -32,7 +31,7 @@ def suffix_array(codes: np.ndarray, length: int = 1, depth: int | None = None) -
     rank = np.empty(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(first, slots, 0))
     tied = np.flatnonzero(~first | np.append(~first[1:], False))
-    while len(tied) and (depth is None or length < depth):
+    while len(tied):
         at = order[tied]
         after = at + length
         key = rank[at] * (n + 1) + np.where(after < n, rank[np.minimum(after, n - 1)] + 1, 0)
@@ -47,11 +46,8 @@ def suffix_array(codes: np.ndarray, length: int = 1, depth: int | None = None) -
     return order
 
 
-def common_prefixes(symbols: np.ndarray, order: np.ndarray, most: int | None = None) -> np.ndarray:
-    """For each slot of a suffix array, the symbols shared with the slot before; 0 for the first.
-
-    With ``most``, longer common prefixes count as ``most``.
-    """
+def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each slot of a suffix array, the symbols shared with the slot before; 0 for the first."""
     n = len(order)
     if n == 0:
         return np.empty(0, np.int64)
@@ -66,7 +62,7 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray, most: int | None = N
     a = here[left & (before >= 0)]
     b = before[a]
     shared = 0
-    while len(a) and (most is None or shared < most):
+    while len(a):
         inside = np.maximum(a, b) + shared < n
         a, b = a[inside], b[inside]
         same = symbols[a + shared] == symbols[b + shared]
@@ -77,9 +73,9 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray, most: int | None = N
     return np.maximum(reach, 0)[order]
 
 
-def longest_repeats(symbols: np.ndarray, order: np.ndarray, most: int | None = None) -> np.ndarray:
+def longest_repeats(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each position, the length of the longest string there that also starts elsewhere."""
-    shared = common_prefixes(symbols, order, most)
+    shared = common_prefixes(symbols, order)
     repeats = np.empty(len(order), np.int64)
     repeats[order] = np.maximum(shared, np.append(shared[1:], 0)) if len(order) else 0
     return repeats
