@@ -30,6 +30,8 @@ from orderlake.llm.frames import free_name, stored
 
 #: Shingles of the documents that one search holds in memory, about.
 PART_SHINGLES = 1_000_000
+#: The same where a part has a single query, so that splitting it costs nothing.
+QUERY_SHINGLES = 100_000
 #: Shingles are counted in so many bins, to tell rare from frequent ones.
 BINS = 1 << 16
 HUB_ROUNDS = 2
@@ -213,7 +215,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         fits = (100 * F.col("n") >= percent * F.col("hub.n")) & (100 * F.col("hub.n") >= percent * F.col("n"))
         pairs = stored(rest.where(fits & (F.col("root") != F.col("hub.root"))).select(
             F.col("hub.node").alias("block"), F.col("hub.root").alias("hub_root"), "node", "root", "n").distinct(), "pairs")
-        n_parts = pairs.groupBy("block", "hub_root").agg(F.ceil(F.sum("n") / PART_SHINGLES).alias("parts"))
+        n_parts = pairs.groupBy("block", "hub_root").agg(F.ceil(F.sum("n") / QUERY_SHINGLES).alias("parts"))
         members = pairs.join(n_parts.select("block", "parts"), "block").select(
             "block", F.pmod(F.xxhash64("node"), "parts").alias("part"), "node", "root", F.lit(False).alias("query"))
         queries = n_parts.select("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("block").alias("node"), F.col("hub_root").alias("root"), F.lit(True).alias("query"))

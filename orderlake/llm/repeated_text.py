@@ -30,6 +30,8 @@ GRAM = 50
 PIECE = 1 << 20
 #: Bytes for one suffix array, about.
 SHARD = 2_000_000
+#: Bytes after which runs with the same representative are dealt over several shards.
+SPLIT = 250_000
 #: An odd base of a rolling hash modulo 2**64, and its inverse.
 BASE = 0x9E3779B97F4A7C15
 UNDO = pow(BASE, -1, 1 << 64)
@@ -217,7 +219,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     contents = stored(contents.select("print", "content", "copies", "r.*"), "run-contents")
     copied = mixed.join(contents.where("copies > 1").select("print", "content"), ["print", "content"], "left_semi")
 
-    shards = contents.groupBy("print").agg(F.ceil(F.sum(F.col("n") + length) / SHARD).alias("shards"))
+    shards = contents.groupBy("print").agg(F.ceil(F.sum(F.col("n") + length) / SPLIT).alias("shards"))
     wanted = contents.join(shards, "print").groupBy("doc").agg(F.collect_list(F.struct("print", "content", "copies", "start", "n", "shards")).alias("r"))
 
     data = F.encode("text", "utf-8")
