@@ -181,7 +181,8 @@ def search(rows: pd.DataFrame, length: int) -> pd.DataFrame:
             {"print": key, "range": r, "hashes": hashes[a:b].tobytes(), "docs": docs[at[a:b]].tobytes(), "starts": np.where(done[a:b], -1, starts[at[a:b]]).tobytes()}
             for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]))
     names = [c.split()[0] for c in f"{SPANS}, {WINDOWS}".split(", ")]
-    return pd.concat(out).reindex(columns=names).astype({c: "Int64" for c in ("doc", "low", "high", "print", "range")}).replace({float("nan"): None})
+    whole = {c: "Int64" for c in ("doc", "low", "high", "print", "range")}
+    return pd.concat([o.reindex(columns=names).astype(whole) for o in out]).astype({c: object for c in names[5:]}).replace({float("nan"): None})
 
 
 def merge(rows: pd.DataFrame, length: int) -> pd.DataFrame:
