@@ -18,30 +18,36 @@ from orderlake.llm.jobs import documents, table
 from orderlake.llm.lexicon import with_bpe
 from orderlake.llm.quality_rules import with_quality
 from orderlake.llm.repeated_text import drop_repeats
+from orderlake.llm.workers import prepare
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
+    prepare(spark)
     return with_quality(docs).where("quality.kept").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
+    prepare(spark)
     return drop_near_duplicates(docs).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every string of 200 bytes that occurs more than once; n_chars follows the text."""
+    prepare(spark)
     return drop_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
+    prepare(spark)
     return with_contamination(docs, table(spark, sf_dir, "benchmark")).where("not contamination.contaminated").select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's number of tokens and its token ids, as little-endian unsigned 32-bit integers."""
+    prepare(spark)
     return with_bpe(docs, default_path()).select(*docs.columns, F.col("bpe.n_tokens").alias("n_tokens"), F.col("bpe.ids").alias("token_ids"))
 
 

@@ -6,9 +6,11 @@ block one document after another queries inverted lists of the rest: the short
 lists are heap-merged, the long ones probed by binary search for what the merge
 left over (DivideSkip), and documents that reach the needed overlap link.
 
-Equal sets count as one.  The first rounds take one query for each block, which
-joins most copies; blocks whose documents then all belong together are done.  What
-is left is searched completely, large blocks in bounded parts.
+Equal sets count as one, and so do blocks of the same documents.  The first rounds
+take one query for each block, which joins most copies; blocks whose documents then
+all belong together are done.  What is left is searched completely, large blocks in
+bounded parts.  Only sets whose parity bits leave a link possible are fetched for a
+query: each element that two sets don't share changes one bit at most.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ import heapq
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -28,13 +31,15 @@ from pyspark.sql import functions as F
 from orderlake.llm.components import components
 from orderlake.llm.frames import free_name, stored
 
-#: Shingles of the documents that one search holds in memory, about.
-PART_SHINGLES = 1_000_000
-#: The same where a part has a single query, so that splitting it costs nothing.
+#: Shingles that one query is compared with in a task, about.
 QUERY_SHINGLES = 100_000
+#: Documents of a block that are all compared with each other in one task, about.
+PART_DOCUMENTS = 1_000
 #: Shingles are counted in so many bins, to tell rare from frequent ones.
 BINS = 1 << 16
-HUB_ROUNDS = 2
+HUB_ROUNDS = 3
+#: Parity bits of a set, in longs of 64.
+MARK_LONGS = 16
 
 
 class Shingler:
@@ -62,6 +67,12 @@ class Shingler:
         return np.unique(mixed.view(np.int64))
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Which of the mark's bits an odd number of shingles falls on."""
+    odd = np.bincount(shingles >> 20 & (64 * MARK_LONGS - 1), minlength=64 * MARK_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 class InvertedLists:
     """Which sets hold each shingle."""
 
@@ -92,50 +103,51 @@ class InvertedLists:
         return found[100 * shared >= percent * (len(query) + self.sizes[found] - shared)].tolist()
 
 
-def search(rows: pd.DataFrame, percent: int) -> Iterator[tuple[int, int]]:
-    """Links that join documents of different components among the rows of one part.
+def search(rows: list[tuple], percent: int) -> Iterator[tuple[int, int]]:
+    """Links that join documents of different components among the rows (node, root, query, shingles) of one part.
 
     Rows that are marked as queries are looked up among all others.
     """
-    sets = [np.frombuffer(s, np.int64) for s in rows["shingles"]]
-    nodes, parent = rows["node"].tolist(), {}
+    sets = [np.frombuffer(r[3], np.int64) for r in rows]
+    parent: dict[int, int] = {}
 
     def root(c: int) -> int:
         while c in parent:
             c = parent[c]
         return c
 
-    roots = rows["root"].tolist()
     index = InvertedLists(sets)
-    for i in np.flatnonzero(rows["query"].to_numpy()).tolist():
-        for k in index.linked(sets[i], percent):
-            a, b = root(roots[i]), root(roots[k])
+    for (node, own, query, _), one in zip(rows, sets):
+        for k in index.linked(one, percent) if query else ():
+            a, b = root(own), root(rows[k][1])
             if a != b:
                 parent[max(a, b)] = min(a, b)
-                yield nodes[i], nodes[k]
+                yield node, rows[k][0]
 
 
-def links(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Search parts (block, part, node, root, query); returns links (a, b)."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+def links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Search for links among pairs (block, block_root, node, root, n); returns (a, b).
 
-        def done() -> pd.DataFrame:
-            return pd.DataFrame(search(pd.concat(held, ignore_index=True), percent), columns=["a", "b"], dtype="int64")
+    Each block document queries the others that it is paired with, in parts of
+    bounded size.
+    """
+    own = F.col("block_root")
+    n_parts = pairs.groupBy("block", own).agg(F.ceil(F.sum("n") / QUERY_SHINGLES).alias("parts"))
+    members = pairs.join(n_parts.select("block", "parts"), "block").select(
+        "block", F.pmod(F.xxhash64("node"), "parts").alias("part"), "node", "root", F.lit(False).alias("query"))
+    each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    queries = n_parts.select("block", each.alias("part"), F.col("block").alias("node"), own.alias("root"), F.lit(True).alias("query"))
 
-        last = None
-        for batch in batches:
-            for key, rows in batch.groupby(["block", "part"], sort=False):
-                if held and key != last:
-                    yield done()
-                    held = []
-                held.append(rows)
-                last = key
-        if held:
-            yield done()
-
-    rows = parts.join(sets, "node").repartition("block", "part").sortWithinPartitions("block", "part")
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (r for b in batches for r in zip(*(b[c] for c in ("block", "part", "node", "root", "query", "shingles"))))
+        found = (link for _, part in groupby(rows, itemgetter(0, 1)) for link in search([r[2:] for r in part], percent))
+        while some := list(islice(found, 10_000)):
+            yield pd.DataFrame(some, columns=["a", "b"])
+
+    parts = stored(members.union(queries), "search-parts")
+    wanted = stored(parts.select("node").distinct(), "searched-nodes")
+    once = sets.join(wanted, "node").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    rows = parts.join(once, "node").repartition("block", "part").sortWithinPartitions("block", "part")
     return rows.select("block", "part", "node", "root", "query", "shingles").mapInPandas(run, "a long, b long")
 
 
@@ -164,7 +176,7 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
         return column.map(pick)
 
-    return sets.select("node", "n", F.explode(rarest("shingles")).alias("key"))
+    return sets.select("node", F.col("n").cast("int").alias("n"), F.explode(rarest("shingles")).alias("key"))
 
 
 def text_digest(text: Column) -> Column:
@@ -181,12 +193,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     and shingles are told apart by 64-bit hashes.
     """
 
-    @F.pandas_udf("node long, n long, shingles binary")
+    @F.pandas_udf("node long, n long, mark array<long>, shingles binary")
     def shingle(texts: pd.Series) -> pd.DataFrame:
         shingler = Shingler(width)
         found = [shingler(t) for t in texts]
         nodes = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in found]
-        return pd.DataFrame({"node": pd.array(nodes, "Int64"), "n": [len(s) for s in found], "shingles": [s.tobytes() for s in found]})
+        return pd.DataFrame({"node": pd.array(nodes, "Int64"), "n": [len(s) for s in found], "mark": [parity(s) for s in found], "shingles": [s.tobytes() for s in found]})
 
     column = F.col(f"`{text}`")
     rows = docs.select(F.col(f"`{key}`").alias("key"), text_digest(column).alias("digest"), shingle.asNondeterministic()(column).alias("s"))
@@ -195,8 +207,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     keys = rare_shingles(filled, percent)
     shared = stored(keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("key"), "shared-shingles")
-    blocks = stored(keys.join(shared, "key").select("key", "node", "n").distinct(), "blocks")
-    sets = stored(filled.join(blocks.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")), "searched-sets")
+    blocks = stored(keys.join(shared, "key").distinct(), "shared-keys")
+    sign = F.sum(F.xxhash64("node").bitwiseAND((1 << 30) - 1))
+    same = blocks.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("c"), sign.alias("sign"))
+    blocks = blocks.join(same.groupBy("a", "b", "c", "sign").agg(F.min("key").alias("key")).select("key"), "key")
+    busy = blocks.groupBy("node").agg(F.count("*").alias("busy"))
+    blocks = stored(blocks.join(busy, "node"), "blocks")
+    marks = stored(rows.join(busy, "node").groupBy("node").agg(F.first("mark").alias("mark")), "marks")
     roots = docs.sparkSession.createDataFrame([], "node long, root long")
 
     def open_blocks() -> DataFrame:
@@ -208,21 +225,19 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     def joined(found: DataFrame) -> DataFrame:
         return components(found.union(roots.select("node", "root")))
 
-    for turn in range(HUB_ROUNDS):
+    for _ in range(HUB_ROUNDS):
         now = stored(open_blocks(), "open-blocks")
-        hubs = now.groupBy("key").agg(F.min_by(F.struct("node", "root", "n"), F.xxhash64("node", F.lit(turn))).alias("hub"))
+        hubs = now.groupBy("key").agg(F.max(F.struct("busy", "node", "root", "n")).alias("hub"))
         rest = now.join(hubs, "key").where("node != hub.node")
         fits = (100 * F.col("n") >= percent * F.col("hub.n")) & (100 * F.col("hub.n") >= percent * F.col("n"))
-        pairs = stored(rest.where(fits & (F.col("root") != F.col("hub.root"))).select(
-            F.col("hub.node").alias("block"), F.col("hub.root").alias("hub_root"), "node", "root", "n").distinct(), "pairs")
-        n_parts = pairs.groupBy("block", "hub_root").agg(F.ceil(F.sum("n") / QUERY_SHINGLES).alias("parts"))
-        members = pairs.join(n_parts.select("block", "parts"), "block").select(
-            "block", F.pmod(F.xxhash64("node"), "parts").alias("part"), "node", "root", F.lit(False).alias("query"))
-        queries = n_parts.select("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("block").alias("node"), F.col("hub_root").alias("root"), F.lit(True).alias("query"))
-        roots = joined(links(members.union(queries), sets, percent))
-        blocks = stored(rest.select("key", "node", "n"), "blocks")
+        pairs = rest.where(fits & (F.col("root") != F.col("hub.root"))).select(
+            F.col("hub.node").alias("block"), F.col("hub.root").alias("block_root"), F.col("hub.n").alias("block_n"), "node", "root", "n").distinct()
+        pairs = stored(possible(pairs, marks, percent), "pairs")
+        roots = joined(links(pairs, filled, percent))
+        blocks = stored(rest.select("key", "node", "n", "busy"), "blocks")
 
-    roots = joined(links(complete_parts(stored(open_blocks(), "open-blocks")), sets, percent))
+    left = complete_parts(stored(open_blocks(), "open-blocks")).join(marks, "node")
+    roots = joined(links(stored(possible_in_parts(left, percent).distinct(), "pairs"), filled, percent))
 
     named = rows.select("key", "digest", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = named.where("root is not null").groupBy("root").agg(F.min(F.struct(F.col("key").isNull(), "key", "digest")).alias("first"))
@@ -232,21 +247,52 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         F.when(F.col("root").isNull(), F.col("digest")).otherwise(F.col("first.digest")).alias("first_digest"))
 
 
+def possible(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """Pairs (block, node) whose parity bits differ in no more places than linked sets may."""
+    both = pairs.join(marks, "node").join(marks.select(F.col("node").alias("block"), F.col("mark").alias("other")), "block")
+    differ = sum((F.bit_count(F.get("mark", F.lit(i)).bitwiseXOR(F.get("other", F.lit(i)))) for i in range(MARK_LONGS)), F.lit(0))
+    return both.where((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("block_n"))).drop("mark", "other")
+
+
 def complete_parts(rows: DataFrame) -> DataFrame:
     """Parts that bring every two documents of a block together.
 
     Blocks with the same documents are searched once.  Documents of a block's most
     frequent component need no query: any link to them is found from the other side.
     """
-    each = rows.groupBy("key", "root").agg(F.count("*").alias("c"), F.sum("n").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sign"))
-    blocks = each.groupBy("key").agg(F.max(F.struct("c", "root"))["root"].alias("main"), F.ceil(F.sum("n") / PART_SHINGLES).alias("parts"), F.sum("c").alias("c"), F.sum("sign").alias("sign"))
+    each = rows.groupBy("key", "root").agg(F.count("*").alias("c"), F.sum(F.xxhash64("node").bitwiseAND((1 << 30) - 1)).alias("sign"))
+    blocks = each.groupBy("key").agg(
+        F.max(F.struct("c", "root"))["root"].alias("main"), F.ceil(F.sum("c") / PART_DOCUMENTS).alias("parts"), F.sum("c").alias("c"), F.sum("sign").alias("sign"))
     once = blocks.groupBy("sign", "c").agg(F.min(F.struct("key", "main", "parts")).alias("b")).select("b.*")
     own = F.pmod(F.xxhash64("node"), "parts")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
-    dealt = rows.join(once, "key").select("key", "node", "root", "main", "parts", own.alias("own"), other)
+    dealt = rows.join(once, "key").select("key", "node", "root", "n", "main", "parts", own.alias("own"), other)
     return dealt.select(
         F.col("key").alias("block"), (F.least("own", "other") * F.col("parts") + F.greatest("own", "other")).alias("part"),
-        "node", "root", (F.col("root") != F.col("main")).alias("query"))
+        "node", "root", "n", (F.col("root") != F.col("main")).alias("query"))
+
+
+def possible_in_parts(parts: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents of one part and different components that parity bits and sizes leave possible."""
+
+    def pairs(part: list[tuple]) -> Iterator[tuple]:
+        nodes, roots, sizes = (np.array([r[i] for r in part], np.int64) for i in range(3))
+        marks = np.array([r[4] for r in part], np.int64).view(np.uint64)
+        for i in [i for i, r in enumerate(part) if r[3]]:
+            differ = np.bitwise_count(marks ^ marks[i]).sum(1, dtype=np.int64)
+            near = ((100 + percent) * differ <= (100 - percent) * (sizes + sizes[i])) & (roots != roots[i])
+            near &= (100 * sizes >= percent * sizes[i]) & (100 * sizes[i] >= percent * sizes)
+            for k in np.flatnonzero(near).tolist():
+                yield nodes[i], roots[i], nodes[k], roots[k], sizes[k]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (r for b in batches for r in zip(*(b[c] for c in ("block", "part", "node", "root", "n", "query", "mark"))))
+        found = (p for _, part in groupby(rows, itemgetter(0, 1)) for p in pairs([r[2:] for r in part]))
+        while some := list(islice(found, 10_000)):
+            yield pd.DataFrame(some, columns=["block", "block_root", "node", "root", "n"])
+
+    ordered = parts.repartition("block", "part").sortWithinPartitions("block", "part")
+    return ordered.mapInPandas(run, "block long, block_root long, node long, root long, n long")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import decontamination, jaccard_join, language_id, lexicon, quality_classifier, quality_rules, repeated_text, token_counts, token_files, warc
 from orderlake.llm.bpe import default_path
-from orderlake.llm.workers import send_package
-from orderlake.session import run_folder, shared_root
+from orderlake.llm.workers import prepare
+from orderlake.session import run_folder
 from orderlake.sources.tables import read_table
 
 
@@ -18,9 +18,8 @@ def held_out(key: str = "doc_id") -> Column:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table, with the session ready for jobs that run Python in tasks and checkpoint."""
-    send_package(spark)
-    shared_root(spark)
+    """A table, with the session ready for corpus jobs."""
+    prepare(spark)
     return read_table(spark, data_dir, name)
 
 

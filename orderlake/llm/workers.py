@@ -9,10 +9,22 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 import orderlake
+from orderlake.session import shared_root
 
 _sent: set[str] = set()
 
 
+def prepare(spark: SparkSession) -> None:
+    """Make a session ready for jobs that run Python in tasks and keep tables in the shared folder.
+
+    Texts reach Python in batches of a few MB, however long they are, so that
+    workers need little memory.
+    """
+    send_package(spark)
+    shared_root(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def send_package(spark: SparkSession) -> None:
     """Send the package to the executors, once for each application.
 
