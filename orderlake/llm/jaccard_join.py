@@ -38,39 +38,33 @@ PART_DOCUMENTS = 1_000
 #: Shingles are counted in so many bins, to tell rare from frequent ones.
 BINS = 1 << 16
 HUB_ROUNDS = 3
-#: Parity bits of a set, in longs of 64.
+#: Parity bits of a set, in longs of 64, and further ones for sets of over LONG shingles.
 MARK_LONGS = 16
+WIDE_LONGS = 128
+LONG = 1000
 
 
-class Shingler:
-    """Sets of hashed shingles; each distinct word is hashed once."""
-
-    def __init__(self, width: int):
-        self.width = width
-        self.words: dict[bytes, int] = {}
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        words = (text or "").encode().lower().split()
-        if len(self.words) > 1_000_000:
-            self.words.clear()
-        known = self.words
-        for w in set(words).difference(known):
-            known[w] = xxhash.xxh3_64_intdigest(w)
-        hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-        width = min(self.width, len(words))
-        if not width:
-            return hashes.view(np.int64)
-        mixed = np.full(len(words) - width + 1, width, np.uint64)
-        for i in range(width):
-            mixed = (mixed ^ hashes[i : i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(29)
-        return np.unique(mixed.view(np.int64))
+def shingle_set(text: str | None, width: int) -> np.ndarray:
+    """Sorted hashes of a text's distinct runs of ``width`` words, or of all its words if they are fewer."""
+    words = (text or "").encode().lower().split()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    width = min(width, len(words))
+    if not width:
+        return hashes.view(np.int64)
+    mixed = np.full(len(words) - width + 1, width, np.uint64)
+    for i in range(width):
+        mixed = (mixed ^ hashes[i : i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return np.unique(mixed.view(np.int64))
 
 
 def parity(shingles: np.ndarray) -> np.ndarray:
-    """Which of the mark's bits an odd number of shingles falls on."""
-    odd = np.bincount(shingles >> 20 & (64 * MARK_LONGS - 1), minlength=64 * MARK_LONGS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    """Which bits an odd number of shingles falls on; a long set has wide marks after the narrow ones."""
+    marks = []
+    for longs in (MARK_LONGS, WIDE_LONGS)[: 1 + (len(shingles) > LONG)]:
+        odd = np.bincount(shingles >> 20 & (64 * longs - 1), minlength=64 * longs) & 1
+        marks.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+    return np.concatenate(marks)
 
 
 class InvertedLists:
@@ -195,8 +189,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     @F.pandas_udf("node long, n long, mark array<long>, shingles binary")
     def shingle(texts: pd.Series) -> pd.DataFrame:
-        shingler = Shingler(width)
-        found = [shingler(t) for t in texts]
+        found = [shingle_set(t, width) for t in texts]
         nodes = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in found]
         return pd.DataFrame({"node": pd.array(nodes, "Int64"), "n": [len(s) for s in found], "mark": [parity(s) for s in found], "shingles": [s.tobytes() for s in found]})
 
@@ -250,7 +243,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 def possible(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """Pairs (block, node) whose parity bits differ in no more places than linked sets may."""
     both = pairs.join(marks, "node").join(marks.select(F.col("node").alias("block"), F.col("mark").alias("other")), "block")
-    differ = sum((F.bit_count(F.get("mark", F.lit(i)).bitwiseXOR(F.get("other", F.lit(i)))) for i in range(MARK_LONGS)), F.lit(0))
+    wide = (F.size("mark") > MARK_LONGS) & (F.size("other") > MARK_LONGS)
+    used = [F.when(wide, F.slice(m, MARK_LONGS + 1, WIDE_LONGS)).otherwise(F.slice(m, 1, MARK_LONGS)) for m in ("mark", "other")]
+    differ = F.aggregate(F.zip_with(*used, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, b: a + b)
     return both.where((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("block_n"))).drop("mark", "other")
 
 
@@ -277,12 +272,16 @@ def possible_in_parts(parts: DataFrame, percent: int) -> DataFrame:
 
     def pairs(part: list[tuple]) -> Iterator[tuple]:
         nodes, roots, sizes = (np.array([r[i] for r in part], np.int64) for i in range(3))
-        marks = np.array([r[4] for r in part], np.int64).view(np.uint64)
+        marks = np.array([r[4][:MARK_LONGS] for r in part], np.int64).view(np.uint64)
         for i in [i for i, r in enumerate(part) if r[3]]:
             differ = np.bitwise_count(marks ^ marks[i]).sum(1, dtype=np.int64)
             near = ((100 + percent) * differ <= (100 - percent) * (sizes + sizes[i])) & (roots != roots[i])
             near &= (100 * sizes >= percent * sizes[i]) & (100 * sizes[i] >= percent * sizes)
             for k in np.flatnonzero(near).tolist():
+                if min(len(part[i][4]), len(part[k][4])) > MARK_LONGS:
+                    wide = np.bitwise_count((part[i][4] ^ part[k][4])[MARK_LONGS:].view(np.uint64)).sum(dtype=np.int64)
+                    if (100 + percent) * wide > (100 - percent) * (sizes[i] + sizes[k]):
+                        continue
                 yield nodes[i], roots[i], nodes[k], roots[k], sizes[k]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -22,7 +22,7 @@ def prepare(spark: SparkSession) -> None:
     """
     send_package(spark)
     shared_root(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
 
 
 def send_package(spark: SparkSession) -> None:
