@@ -554,11 +554,11 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _decoded_stream(spark: SparkSession, data_dir: str):
     from orderlake.functions.avro import registered_value_schemas
     from orderlake.operators.messages import decode_order_messages as decode
-    from orderlake.sources.tables import read_contract_schemas
+    from orderlake.sources.tables import read_contract_schemas, stream_source
     from orderlake.streaming.topic import message_stream
 
     registry = registered_value_schemas(read_contract_schemas(spark, data_dir))
-    stream = message_stream(spark, folder=data_dir, file_glob="order_messages.parquet")
+    stream = message_stream(spark, **stream_source(spark, data_dir, "order_messages"))
     return decode(stream, registry)
 
 
@@ -567,12 +567,12 @@ def _land(spark: SparkSession, data_dir: str):
 
     from orderlake.functions.avro import registered_value_schemas
     from orderlake.session import run_folder
-    from orderlake.sources.tables import read_contract_schemas
+    from orderlake.sources.tables import read_contract_schemas, stream_source
     from orderlake.streaming.topic import landing_metrics, message_stream, start_landing
 
     root = run_folder(spark, "ingest")
     registry = registered_value_schemas(read_contract_schemas(spark, data_dir))
-    stream = message_stream(spark, folder=data_dir, file_glob="order_messages.parquet")
+    stream = message_stream(spark, **stream_source(spark, data_dir, "order_messages"))
     raw_q, bad_q = start_landing(
         stream,
         registry,
@@ -683,17 +683,14 @@ def stream_curate_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     from orderlake.schema import RAW_ORDER_SCHEMA
     from orderlake.session import run_folder, use_order_settings
     from orderlake.sources.lake import read_curated
+    from orderlake.sources.tables import stream_source
     from orderlake.streaming.orders import start_stream_curation
 
     use_order_settings(spark)
     root = run_folder(spark, "stream-curated")
     out = os.path.join(root, "orders")
-    raw = (
-        spark.readStream.schema(RAW_ORDER_SCHEMA)
-        .option("pathGlobFilter", "raw_orders.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
-    )
+    source = stream_source(spark, data_dir, "raw_orders")
+    raw = spark.readStream.schema(RAW_ORDER_SCHEMA).option("pathGlobFilter", source["file_glob"]).parquet(source["folder"])
     start_stream_curation(raw, out, os.path.join(root, "_checkpoint")).awaitTermination()
     return read_curated(spark, out)
 

@@ -26,8 +26,8 @@ from orderlake.schema import CONTRACT_FIELDS, DECODED_MESSAGE_COLUMNS
 
 
 def message_key(key: Column) -> Column:
-    """The key as UTF-8 text; null when the key is null or empty."""
-    text = F.decode(key, "UTF-8")
+    """The key as text, with bytes that are not UTF-8 replaced; null when the key is null or empty."""
+    text = F.make_valid_utf8(key.cast("string"))
     return F.when(key.isNotNull() & (F.length(key) > 0), text)
 
 
@@ -40,7 +40,7 @@ def classify_messages(messages: DataFrame, registry: dict[int, tuple[Field, ...]
     status = (
         F.when(empty, F.lit("empty"))
         .when(frame_problem(v, sorted(registry)).isNotNull(), frame_problem(v, sorted(registry)))
-        .when(~decoded["body_ok"], F.lit("bad_body"))
+        .when(~F.col("_decoded.body_ok"), F.lit("bad_body"))
         .otherwise(F.lit("ok"))
     )
     fields = [name for name, _ in union_fields(registry)]

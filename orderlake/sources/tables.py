@@ -29,6 +29,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return reader.parquet(table_path(data_dir, name))
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """Where a file stream finds a table: ``folder`` and ``file_glob``.
+
+    A table that is a folder of part files is streamed from that folder.  Spark
+    doesn't take a single file as a stream's path, so such a table is picked by
+    name from the folder around it.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return {"folder": table_path(data_dir, name), "file_glob": "*.parquet"}
+    return {"folder": data_dir, "file_glob": f"{name}.parquet"}
+
+
 def read_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone's records, read with the explicit raw order schema."""
     return read_table(spark, data_dir, "raw_orders", RAW_ORDER_SCHEMA)
