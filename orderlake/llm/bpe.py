@@ -24,7 +24,7 @@ UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 JOINABLE = re.compile(f"[{WHITE}].*[^{WHITE}]", re.DOTALL)
 
 #: Units kept in a worker's cache before it is emptied.
-CACHE_UNITS = 400_000
+CACHE_UNITS = 100_000
 
 
 def default_path(name: str = "byte_bpe_50k.json") -> str:
@@ -56,10 +56,14 @@ class Vocabulary:
             self.tokens[i] = b
         for s, i in self.special.items():
             self.tokens[i] = s.encode()
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
-        for rank, pair in enumerate(spec["model"]["merges"]):
-            left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges[plain[left], plain[right]] = (rank, plain[left + right])
+
+    @functools.cached_property
+    def merges(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """Rank and resulting id of each pair of ids that may be merged."""
+        model = json.loads(self.text)["model"]
+        pairs = (pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"])
+        ids = model["vocab"]
+        return {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
 
     def sections(self, text: str) -> list[str]:
         """The text cut at special strings, which stand alone in the list."""

@@ -24,7 +24,7 @@ from orderlake.llm.bpe import UnitEncoder, read_vocabulary, vocabulary
 from orderlake.llm.frames import free_name
 
 #: Distinct units a task counts before it passes them on.
-COUNTED_UNITS = 500_000
+COUNTED_UNITS = 100_000
 
 
 @dataclass(frozen=True)
