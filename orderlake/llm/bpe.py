@@ -24,7 +24,7 @@ UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 JOINABLE = re.compile(f"[{WHITE}].*[^{WHITE}]", re.DOTALL)
 
 #: Units kept in a worker's cache before it is emptied.
-CACHE_UNITS = 100_000
+CACHE_UNITS = 250_000
 
 
 def default_path(name: str = "byte_bpe_50k.json") -> str:

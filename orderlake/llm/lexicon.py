@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.bpe import UnitEncoder, read_vocabulary, vocabulary
-from orderlake.llm.frames import free_name
+from orderlake.llm.frames import free_name, stored
 
 #: Distinct units a task counts before it passes them on.
 COUNTED_UNITS = 100_000
@@ -145,7 +145,11 @@ class LexiconEncoder(UnitEncoder):
 
 
 def frequent_units(docs: DataFrame, text: str, vocab_text, most: int) -> list[str]:
-    """The ``most`` most frequent units of all texts; counts are combined in each task first."""
+    """The most frequent units of all texts, ``most`` at most.
+
+    Counts are combined in each task first.  Units are taken by levels of
+    frequency, each about 5 % below the last, so only those taken reach Spark's driver.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         units = vocabulary(vocab_text.value).units
@@ -159,8 +163,15 @@ def frequent_units(docs: DataFrame, text: str, vocab_text, most: int) -> list[st
         yield pd.DataFrame(counts.items(), columns=["unit", "n"]).astype({"unit": object, "n": "int64"})
 
     counts = docs.select(F.col(f"`{text}`").alias("text")).mapInPandas(count, "unit string, n long")
-    top = counts.groupBy("unit").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "unit").limit(most)
-    return [row["unit"] for row in top.collect()]
+    counts = stored(counts.groupBy("unit").agg(F.sum("n").alias("n")), "unit-counts")
+    level = F.floor(20 * F.log("n"))
+    lowest, total = None, 0
+    for row in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("units")).collect(), reverse=True):
+        total += row["units"]
+        if total > most:
+            break
+        lowest = row["level"]
+    return [] if lowest is None else [row["unit"] for row in counts.where(level >= lowest).select("unit").collect()]
 
 
 _encoders: dict[str, LexiconEncoder] = {}
