@@ -22,6 +22,16 @@ def bounded_sample(df: DataFrame, key: Column, most: int) -> DataFrame:
     return df if share == 1 else df.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
+def reading_tasks(listing: DataFrame, task_bytes: int = 32 << 20) -> int:
+    """Tasks that read the files in ``listing`` (with their ``size``), about ``task_bytes`` each.
+
+    Adaptive execution sees only the few bytes of the listing itself and would give
+    all files to one task, so readers deal their rows to a stated number of tasks.
+    """
+    total = listing.agg(F.sum("size")).first()[0] or 0
+    return max(listing.sparkSession.sparkContext.defaultParallelism, total // task_bytes + 1)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows written to a new shared folder and read back: computed once, kept when executors are lost, of known size."""
     path = run_folder(df.sparkSession, name)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.bpe import read_vocabulary, unit_encoder
+from orderlake.llm.frames import reading_tasks
 from orderlake.llm.range_coder import decode_group, encode_group
 
 SIZE = struct.Struct("<I")
@@ -121,4 +122,4 @@ def read_token_files(listing: DataFrame) -> DataFrame:
     totals = listing.groupBy("part").agg(F.sum("n_ids").alias("n"))
     offsets = totals.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
     segments = listing.join(offsets, "part").select("path", "at", "size", (F.col("ids_before") + F.col("offset")).alias("before"))
-    return segments.repartition("path", "at").mapInPandas(read, "key string, start long, n_tokens long, ids_crc32 long, ids binary")
+    return segments.repartition(reading_tasks(listing, task_bytes=8 << 20), "path", "at").mapInPandas(read, "key string, start long, n_tokens long, ids_crc32 long, ids binary")

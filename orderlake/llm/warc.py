@@ -23,6 +23,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.frames import reading_tasks
+
 MAGIC = b"\x1f\x8b\x08"
 VERSION = b"WARC/1.1\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -210,4 +212,4 @@ def read_archives(listing: DataFrame, range_bytes: int = 4 << 20, keep_payload:
                     yield pd.DataFrame(rows, columns=names)
 
     ranges = listing.select("path", "size", F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes))).alias("start"))
-    return ranges.repartition("path", "start").mapInPandas(read, RECORDS)
+    return ranges.repartition(reading_tasks(listing), "path", "start").mapInPandas(read, RECORDS)
