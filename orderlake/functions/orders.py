@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # one to six digits, and an optional zone (Z or a +HH:MM / -HH:MM offset).
 ORDER_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
-# Decimal type used for exact money sums; the sum widens it to 38 digits.
-MONEY_DECIMAL = "decimal(28,8)"
+# Decimal type used for exact money sums, as wide as Spark's decimals go.
+MONEY_DECIMAL = "decimal(38,8)"
 
 
 def _col(c: Column | str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import curate as cur
 from orderlake.operators import reports as rep
 from orderlake.schema import describe_schema
-from orderlake.sources.tables import read_raw_orders
+from orderlake.sources.tables import read_raw_orders, read_table
 
 
 def curated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +221,7 @@ def describe_order_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     curated = cur.curate(raw)
     serving = project_serving(curated)
     return (
-        describe_schema(raw, "raw")
+        describe_schema(read_table(spark, data_dir, "raw_orders"), "raw")
         .unionByName(describe_schema(curated, "curated"))
         .unionByName(describe_schema(serving, "serving"))
     )
@@ -331,7 +331,9 @@ def sample_orders_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one percent sample of curated orders."""
     from orderlake.operators.sketches import sample_orders
 
-    return sample_orders(curated_orders(spark, data_dir), 0.01, seed=42)
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    raw = read_raw_orders(spark, data_dir).withColumn("_place", place)
+    return sample_orders(cur.curate_with(raw, "_place"), "_place", 0.01, seed=42)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

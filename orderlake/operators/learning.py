@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.customers import customer_features, customer_order_summary, known_customers
-from orderlake.session import shared_root
+from orderlake.session import run_folder, shared_root
 
 FEATURES = ("f_orders", "f_revenue", "f_recency")
 
@@ -39,7 +39,7 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds:
     MLlib's k-means|| gives the starting centroids.  Lloyd rounds then
     alternate assignment and centroid means until no row changes segment, so
     every row ends in the segment whose centroid (the mean of its members)
-    is nearest.  Each round is one distributed pass plus ``k`` small rows
+    is nearest; an error says when ``max_rounds`` are too few.  Each round is one distributed pass plus ``k`` small rows
     brought to the driver; the assignment is checkpointed to cut lineage.
     """
     shared_root(features.sparkSession)
@@ -66,8 +66,8 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds:
         changed = nxt.filter(F.col("next_segment") != F.col("segment")).limit(1).count()
         current = nxt.drop("segment").withColumnRenamed("next_segment", "segment")
         if changed == 0:
-            break
-    return current
+            return current
+    raise RuntimeError(f"customers still change segment after {max_rounds} rounds")
 
 
 def customer_segments(curated: DataFrame, k: int = 4) -> DataFrame:
@@ -78,10 +78,16 @@ def customer_segments(curated: DataFrame, k: int = 4) -> DataFrame:
 
 
 def _dense_ids(df: DataFrame, col: str, id_col: str) -> DataFrame:
-    """Distinct values of ``col`` numbered 0..n-1 without gathering them anywhere."""
+    """Distinct values of ``col`` numbered 0..n-1 without gathering them anywhere.
+
+    The numbers follow the order of shuffled rows, which may differ when they are
+    computed again, so they are written once and read back.
+    """
     distinct = df.select(col).distinct()
     indexed = distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    return indexed.toDF(f"{col} string, {id_col} int")
+    path = run_folder(df.sparkSession, "numbering")
+    indexed.toDF(f"{col} string, {id_col} int").write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def drink_recommendations(curated: DataFrame, n: int = 5, rank: int = 8, seed: int = 11) -> DataFrame:

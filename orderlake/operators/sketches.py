@@ -61,11 +61,13 @@ def top_customers(df: DataFrame, k: int = 20) -> DataFrame:
     return top.select("customer_id", "est_orders", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def sample_orders(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def sample_orders(df: DataFrame, place: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample: each row kept independently with probability ``fraction``.
 
     Independent per-row draws keep every store's share in expectation, so
-    the sample is stratified by store without listing the stores.  The same
-    seed over the same input files gives the same rows.
+    the sample is stratified by store without listing the stores.  A draw is a
+    hash of the seed and of the column ``place``, which tells rows apart and is
+    dropped, so the same seed gives the same rows however the input is split.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(place)), F.lit(1_000_000))
+    return df.filter(draw < round(fraction * 1_000_000)).drop(place)

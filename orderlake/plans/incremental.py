@@ -1,10 +1,10 @@
 """Incremental jobs driven by raw arrival hours.
 
-Both jobs remember the last raw arrival hour they finished, in a small state
-table beside their target, and on each run take only later hours, in
-ascending order, at most ``max_hours`` at a time.  Re-running after a stop
-continues where the last run finished, and an hour already processed is
-never taken again.
+Both jobs remember the raw files they finished, in a state table beside their
+target, and on each run take only other files, by ascending arrival hour, at
+most ``max_hours`` hours at a time.  Re-running after a stop continues where
+the last run finished.  A file that lands late in an hour already processed is
+taken by the next run, and no file is taken twice.
 
 * ``curate_increment`` curates the new hours and rewrites only the curated
   (order_date, order_hour) partitions their rows fall into, each with its
@@ -21,18 +21,22 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderlake.operators.curate import curate_with
 from orderlake.plans.merge import merge_into, read_merged
 from orderlake.plans.refresh import project_serving
 from orderlake.schema import ARRIVAL_COLUMNS, CURATED_COLUMNS, CURATED_PARTITIONS, CURATED_SCHEMA
-from orderlake.session import shared_root
+from orderlake.session import run_folder, shared_root
 from orderlake.sources.lake import read_curated
 
 
-# The incremental zone's files: the curated columns plus each row's arrival hour.
-ZONE_SCHEMA = StructType(CURATED_SCHEMA.fields + [StructField("_arrival", LongType())])
+# A raw file: its arrival hour and name.
+FILE_SCHEMA = StructType([StructField("_arrival", LongType()), StructField("_file", StringType())])
+FILE = tuple(FILE_SCHEMA.fieldNames())
+
+# The incremental zone's files: the curated columns plus each row's raw file.
+ZONE_SCHEMA = StructType(CURATED_SCHEMA.fields + FILE_SCHEMA.fields)
 
 SERVING_SOURCE = ("order_id", "store_id", "system", "drink", "quantity", "price", "revenue", "customer_id")
 
@@ -44,71 +48,69 @@ def arrival_key(prefix: str = "") -> Column:
 
 
 class ArrivalState:
-    """The last arrival hour a job has finished, stored as a one-row table."""
+    """The raw files a job has finished, each with its arrival hour, in a table beside its target."""
 
     def __init__(self, spark: SparkSession, target_path: str):
         self.spark = spark
         base = target_path.rstrip("/")
         self.path = os.path.join(os.path.dirname(base), f"_{os.path.basename(base)}_arrival_state")
 
-    def last(self) -> int | None:
+    def files(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path).agg(F.max("last_hour")).first()[0]
+            return self.spark.read.schema(FILE_SCHEMA).parquet(self.path)
         except AnalysisException:
             return None
 
-    def record(self, hour: int) -> None:
-        self.spark.createDataFrame([(int(hour),)], "last_hour bigint").write.mode("append").parquet(self.path)
+    def record(self, files: DataFrame) -> None:
+        files.write.mode("append").parquet(self.path)
 
 
-def _next_hours(raw: DataFrame, state: ArrivalState, max_hours: int | None) -> tuple[DataFrame, int | None]:
-    """Raw rows of the next unprocessed arrival hours and the last hour among them.
+def _next_files(raw: DataFrame, state: ArrivalState, max_hours: int | None) -> tuple[DataFrame, DataFrame, int | None]:
+    """Raw rows of the next unfinished files, the list of these files, and their last arrival hour.
 
-    Only the list of distinct new arrival hours (one number per hour) is read
-    on the driver to choose the cut.
+    The list is written down first, so what is recorded as finished is exactly
+    what was read, even when more files land in the meantime.
     """
-    last = state.last()
-    keyed = raw.withColumn("_arrival", arrival_key())
-    if last is not None:
-        keyed = keyed.filter(F.col("_arrival") > F.lit(last))
-    hours = keyed.select("_arrival").distinct()
+    spark = raw.sparkSession
+    keyed = raw.withColumns({"_arrival": F.coalesce(arrival_key(), F.lit(0)), "_file": F.coalesce("source_file", F.lit(""))})
+    new = keyed.select(*FILE).distinct()
+    done = state.files()
+    if done is not None:
+        new = new.join(done, list(FILE), "left_anti")
+    path = run_folder(spark, "arrival-files")
+    new.write.parquet(path)
+    files = spark.read.schema(FILE_SCHEMA).parquet(path)
+    hours = files.select("_arrival").distinct()
     if max_hours:
-        cut_row = hours.orderBy("_arrival").limit(max_hours).agg(F.max("_arrival")).first()
-    else:
-        cut_row = hours.agg(F.max("_arrival")).first()
-    cut = cut_row[0] if cut_row else None
-    if cut is None:
-        return keyed.limit(0), None
-    return keyed.filter(F.col("_arrival") <= F.lit(cut)), cut
+        hours = hours.orderBy("_arrival").limit(max_hours)
+    cut = hours.agg(F.max("_arrival")).first()[0]
+    files = files.filter(F.col("_arrival") <= F.lit(cut))
+    return keyed.join(files, list(FILE), "left_semi"), files, cut
 
 
 def curate_increment(spark: SparkSession, raw: DataFrame, zone_path: str, max_hours: int | None = None) -> int | None:
-    """Curate the next new arrival hours into the zone; return the last hour done, or None.
+    """Curate the next new files into the zone; return their last arrival hour, or None.
 
-    Each stored row keeps its arrival hour in a hidden ``_arrival`` column
-    (readers using the curated schema do not see it).  A touched partition
-    is rewritten as its stored rows from other arrival hours plus the new
-    rows, so replaying hours after a crash between the write and the state
-    update replaces those rows instead of adding them twice.
+    Each stored row keeps its file and arrival hour in hidden columns
+    (readers using the curated schema do not see them).  A touched partition
+    is rewritten as its stored rows from other files plus the new rows, so
+    replaying files after a crash between the write and the state update
+    replaces those rows instead of adding them twice.
     """
     shared_root(spark)
     state = ArrivalState(spark, zone_path)
-    last = state.last()
-    batch, cut = _next_hours(raw, state, max_hours)
+    batch, files, cut = _next_files(raw, state, max_hours)
     if cut is None:
         return None
-    new_rows = curate_with(batch, "_arrival").select(*CURATED_COLUMNS, "_arrival")
+    new_rows = curate_with(batch, *FILE).select(*CURATED_COLUMNS, *FILE)
     touched = new_rows.select(*CURATED_PARTITIONS).distinct()
-    replayed = F.col("_arrival") <= F.lit(cut)
-    if last is not None:
-        replayed = replayed & (F.col("_arrival") > F.lit(last))
     try:
         stored = (
             read_curated(spark, zone_path, ZONE_SCHEMA)
             .join(touched, list(CURATED_PARTITIONS), "left_semi")
-            .filter(~replayed)
+            .join(files, list(FILE), "left_anti")
         )
-        rows = stored.select(*CURATED_COLUMNS, "_arrival").unionByName(new_rows)
+        rows = stored.select(*CURATED_COLUMNS, *FILE).unionByName(new_rows)
     except AnalysisException:
         rows = new_rows
     rows = rows.checkpoint()
@@ -119,7 +121,7 @@ def curate_increment(spark: SparkSession, raw: DataFrame, zone_path: str, max_ho
         .partitionBy(*CURATED_PARTITIONS)
         .parquet(zone_path)
     )
-    state.record(cut)
+    state.record(files)
     return cut
 
 
@@ -136,7 +138,7 @@ def upsert_increment(
     """Merge the next new arrival hours' curated orders into the serving table."""
     shared_root(spark)
     state = ArrivalState(spark, table_path)
-    batch, cut = _next_hours(raw, state, max_hours)
+    batch, files, cut = _next_files(raw, state, max_hours)
     if cut is None:
         return None
     curated = curate_with(batch, *ARRIVAL_COLUMNS, "source_file")
@@ -148,8 +150,8 @@ def upsert_increment(
         arrival_key().alias("_arrival"),
         F.col("source_file").alias("_source_file"),
     )
-    merge_into(rows, table_path, key=("order_id",), order=("_arrival", "_source_file"), keep="new", buckets=buckets)
-    state.record(cut)
+    merge_into(rows, table_path, key=("order_id",), order=("_arrival", "_source_file"), keep="max", buckets=buckets)
+    state.record(files)
     return cut
 
 

@@ -129,11 +129,15 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
 
 
 class BatchLog:
-    """Ids of batches already merged into a table, kept beside it."""
+    """Ids of a stream's batches already merged into its table.
 
-    def __init__(self, spark: SparkSession, table_path: str):
+    Kept inside the stream's checkpoint: a new checkpoint numbers its batches
+    from 0 again, and none of those has been merged.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
         self.spark = spark
-        self.path = os.path.join(os.path.dirname(table_path.rstrip("/")), "_" + os.path.basename(table_path.rstrip("/")) + "_batches")
+        self.path = os.path.join(checkpoint, "merged_batches")
 
     def last(self) -> int | None:
         try:

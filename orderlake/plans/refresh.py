@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.curate import curate
 from orderlake.operators.zone import require_raw_data
 from orderlake.schema import SERVING_SCHEMA
-from orderlake.sources.lake import read_curated, write_curated
+from orderlake.sources.lake import read_stage, write_curated
 
 SERVING_NAMESPACE = "orders_serving"
 SERVING_TABLE = "orders"
@@ -75,7 +75,7 @@ def refresh(
     """Run the refresh and return one row, ``row_count`` of the reloaded table."""
     require_raw_data(objects)
     write_curated(curate(raw), stage_path)
-    staged = project_serving(read_curated(spark, stage_path))
+    staged = project_serving(read_stage(spark, stage_path))
     ensure_namespace(spark, namespace, os.path.dirname(table_location.rstrip("/")))
     replace_serving_table(staged, namespace, table, table_location)
     n = spark.table(f"`{namespace}`.`{table}`").count()

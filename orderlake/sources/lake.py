@@ -98,10 +98,23 @@ def write_curated(df: DataFrame, path: str, by: tuple[str, ...] = CURATED_PARTIT
 
 
 def read_curated(spark: SparkSession, path: str, schema: StructType = CURATED_SCHEMA) -> DataFrame:
-    """Read a curated zone (or stage) of Parquet files, ignoring other files."""
+    """Read a curated zone of Parquet files, ignoring other files."""
     return spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(path)
 
 
+def read_stage(spark: SparkSession, path: str, schema: StructType = CURATED_SCHEMA) -> DataFrame:
+    """Read a stage whose writer may have chosen other types, such as 64-bit quantities.
+
+    Files are read by their own types and cast to those of ``schema``.  Partition
+    columns are read as text, so that hour ``08`` keeps its zero.
+    """
+    reader = spark.read.option("pathGlobFilter", "*.parquet")
+    own = {f.name: f.dataType for f in reader.parquet(path).schema}
+    fields = [StructField(f.name, f.dataType if f.name in CURATED_PARTITIONS else own.get(f.name, f.dataType)) for f in schema]
+    rows = reader.schema(StructType(fields)).parquet(path)
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Files under ``path`` (recursively): path, length, modification time.
 

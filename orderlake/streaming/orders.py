@@ -16,7 +16,6 @@ after a failure changes nothing.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,7 +98,7 @@ def start_windowed_revenue(
             F.sum(F.col("revenue").try_cast(MONEY_DECIMAL)).alias("revenue_dec"),
         )
     )
-    log = BatchLog(decoded.sparkSession, table_path)
+    log = BatchLog(decoded.sparkSession, checkpoint)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if log.done(batch_id):
@@ -180,7 +179,7 @@ def start_delivery_table(
     stored row, so whatever the batch split, a delivery never replaces a
     row it should not, and the table holds every order id once.
     """
-    log = BatchLog(decoded.sparkSession, table_path)
+    log = BatchLog(decoded.sparkSession, checkpoint)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if log.done(batch_id):
@@ -221,7 +220,3 @@ def start_stream_curation(
         .trigger(**_trigger(available_now, every))
         .start(curated_path)
     )
-
-
-def checkpoint_dir(root: str, name: str) -> str:
-    return os.path.join(root, "_checkpoints", name)

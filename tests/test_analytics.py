@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake import jobs
@@ -182,3 +183,27 @@ def test_sessions_match_brute_force(spark):
         want[(c, start, prev, n)] += 1
     got = Counter((r.customer_id, r.session_start, r.session_end, r.orders) for r in sessionize_customer_orders(df).collect())
     assert got == want
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, sf001):
+    want = Counter(tuple(r) for r in jobs.sample_orders_by_store(spark, sf001).collect())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert Counter(tuple(r) for r in jobs.sample_orders_by_store(spark, sf001).collect()) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_segments_that_have_not_settled_are_an_error(spark):
+    from orderlake.operators.learning import FEATURES, kmeans_segments
+
+    rows = spark.createDataFrame([(float(i), float(i % 3), 0.0) for i in range(9)], list(FEATURES))
+    with pytest.raises(RuntimeError):
+        kmeans_segments(rows, k=2, max_rounds=0)
+
+
+def test_large_amounts_stay_in_totals(spark):
+    from orderlake.functions.orders import exact_sum
+
+    assert spark.createDataFrame([(1e21,), (1.0,)], "x double").agg(exact_sum("x")).first()[0] == 1e21 + 1

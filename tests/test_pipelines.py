@@ -366,3 +366,35 @@ def test_merge_refuses_a_different_layout(spark, scratch):
     with pytest.raises(ValueError):
         merge_into(rows, table, key=("k",), order=("v",), buckets=8)
     assert spark.read.parquet(table).count() == 2
+
+
+def test_files_landing_late_in_a_finished_hour_are_taken(spark, raw_df, scratch):
+    # Made-up orders: one more file lands in hour 1 after all hours were processed.
+    late = spark.createDataFrame([raw_row("z", "S1", 1, ts="2025-10-01T10:30:00")], RAW_ORDER_SCHEMA)
+    everything = raw_df.union(late.withColumn("source_file", F.lit("late.json")))
+    zone, table = os.path.join(scratch, "zone"), os.path.join(scratch, "serving")
+    curate_incrementally(spark, raw_df, zone)
+    upsert_incrementally(spark, raw_df, table)
+    got = curate_incrementally(spark, everything, zone).collect()
+    assert Counter(tuple(r) for r in got) == Counter(tuple(r) for r in curate(everything).collect())
+    orders = {r.order_id: r.price for r in upsert_incrementally(spark, everything, table).collect()}
+    assert orders == {r.order_id: r.price for r in dedupe_curated_orders(everything).collect()}
+
+
+def test_new_checkpoint_on_an_existing_table_merges_its_batches(spark, scratch):
+    table = os.path.join(scratch, "orders")
+    for name in ("a", "b"):
+        src = os.path.join(scratch, f"topic-{name}")
+        _envelopes(spark, [_msg(name, 1, 0)], src)
+        decoded = decode_order_messages(message_stream(spark, folder=src), REGISTRY)
+        start_delivery_table(decoded, table, os.path.join(scratch, f"cp-{name}")).awaitTermination()
+    assert {r.order_id for r in spark.read.parquet(table).collect()} == {"a", "b"}
+
+
+def test_stage_with_its_own_types_is_cast(spark, raw_df, scratch):
+    from orderlake.sources.lake import read_stage
+
+    stage = os.path.join(scratch, "stage")
+    rows = curate(raw_df)
+    rows.withColumn("quantity", F.col("quantity").cast("bigint")).write.partitionBy("order_date", "order_hour").parquet(stage)
+    assert Counter(tuple(r) for r in read_stage(spark, stage).collect()) == Counter(tuple(r) for r in rows.collect())
