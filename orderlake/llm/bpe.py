@@ -14,17 +14,21 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 #: The characters a tokenizer's ``\s`` matches.
 WHITE = "\t-\r \x85\xa0  -     　"
 UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+SLICE_END = re.compile(f"[^{WHITE}](?=[{WHITE}])")
 JOINABLE = re.compile(f"[{WHITE}].*[^{WHITE}]", re.DOTALL)
 
+#: Characters of a text that are held as units at a time, about.
+SLICE_CHARS = 250_000
+
 #: Units kept in a worker's cache before it is emptied.
-CACHE_UNITS = 250_000
+CACHE_UNITS = 120_000
 
 
 def default_path(name: str = "byte_bpe_50k.json") -> str:
@@ -81,6 +85,19 @@ class Vocabulary:
         return [u for s in parts for u in ([s] if s in self.special else UNIT.findall(s))]
 
 
+def slices(text: str | None) -> Iterator[str]:
+    """The text in slices of about SLICE_CHARS, cut only where a unit ends and white space follows."""
+    start, size = 0, len(text or "")
+    while size - start > SLICE_CHARS:
+        end = SLICE_END.search(text, start + SLICE_CHARS)
+        if end is None:
+            break
+        yield text[start : end.end()]
+        start = end.end()
+    if size > start:
+        yield text[start:]
+
+
 @functools.lru_cache(maxsize=2)
 def vocabulary(text: str) -> Vocabulary:
     """One parsed vocabulary per worker process."""
@@ -129,7 +146,15 @@ class UnitEncoder:
             self.cache[u] = array("I", e.ids).tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Ids of whole texts; a null or empty text has none."""
+        """Ids of whole texts; a null or empty text has none.  Long texts are encoded slice by slice."""
+        texts = list(texts)
+        long = {i: b"".join(self.encode_together([part])[0] for part in slices(t))
+                for i, t in enumerate(texts) if t and len(t) > SLICE_CHARS}
+        rest = self.encode_together([None if i in long else t for i, t in enumerate(texts)])
+        return [long.get(i, ids) for i, ids in enumerate(rest)]
+
+    def encode_together(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of texts whose units are all held at once."""
         if len(self.cache) > CACHE_UNITS:
             self.cache.clear()
         split = [self.vocab.units(t) for t in texts]

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.bpe import UnitEncoder, read_vocabulary, vocabulary
+from orderlake.llm.bpe import UnitEncoder, read_vocabulary, slices, vocabulary
 from orderlake.llm.frames import free_name, stored
 
 #: Distinct units a task counts before it passes them on.
@@ -155,8 +155,8 @@ def frequent_units(docs: DataFrame, text: str, vocab_text, most: int) -> list[st
         units = vocabulary(vocab_text.value).units
         counts: Counter[str] = Counter()
         for batch in batches:
-            for t in batch["text"]:
-                counts.update(units(t))
+            for part in (part for t in batch["text"] for part in slices(t)):
+                counts.update(units(part))
                 if len(counts) > COUNTED_UNITS:
                     yield pd.DataFrame(counts.items(), columns=["unit", "n"])
                     counts.clear()

@@ -164,3 +164,18 @@ def test_empty_tables(spark, docs):
     assert repeated_text.with_repeats_cut(none).count() == 0
     assert lexicon.with_bpe(none, default_path()).count() == 0
     assert decontamination.with_contamination(docs, items).where("contamination.contaminated").count() == 0
+
+
+def test_long_texts_are_encoded_in_slices_without_changing_ids():
+    from tokenizers import Tokenizer
+
+    from orderlake.llm.bpe import SLICE_CHARS, UnitEncoder, default_path, read_vocabulary, slices, vocabulary
+
+    vocab = read_vocabulary(default_path())
+    text = "  A word,\n\n and <|endoftext|> naïve 词 more\t " * (3 * SLICE_CHARS // 40)
+    unbroken = "x1" * SLICE_CHARS
+    assert len(list(slices(text))) > 2 and "".join(slices(text)) == text
+    assert list(slices(None)) == list(slices("")) == []
+    whole = Tokenizer.from_str(vocab)
+    for t, ids in zip([text, "short", unbroken], UnitEncoder(vocabulary(vocab)).encode([text, "short", unbroken])):
+        assert memoryview(ids).cast("I").tolist() == whole.encode(t, add_special_tokens=False).ids
