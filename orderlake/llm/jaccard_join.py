@@ -201,9 +201,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     keys = rare_shingles(filled, percent)
     shared = stored(keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("key"), "shared-shingles")
     blocks = stored(keys.join(shared, "key").distinct(), "shared-keys")
-    sign = F.sum(F.xxhash64("node").bitwiseAND((1 << 30) - 1))
-    same = blocks.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("c"), sign.alias("sign"))
-    blocks = blocks.join(same.groupBy("a", "b", "c", "sign").agg(F.min("key").alias("key")).select("key"), "key")
+    blocks = blocks.join(different_blocks(blocks), "key")
     busy = blocks.groupBy("node").agg(F.count("*").alias("busy"))
     blocks = stored(blocks.join(busy, "node"), "blocks")
     marks = stored(rows.join(busy, "node").groupBy("node").agg(F.first("mark").alias("mark")), "marks")
@@ -240,6 +238,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         F.when(F.col("root").isNull(), F.col("digest")).otherwise(F.col("first.digest")).alias("first_digest"))
 
 
+def different_blocks(blocks: DataFrame) -> DataFrame:
+    """One key for each set of documents among the blocks (key, node).
+
+    Sets are told apart by smallest and largest node, size and all bits of the nodes' hashes.
+    """
+    sign = F.bit_xor(F.xxhash64("node"))
+    same = blocks.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("c"), sign.alias("sign"))
+    return same.groupBy("a", "b", "c", "sign").agg(F.min("key").alias("key")).select("key")
+
+
 def possible(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """Pairs (block, node) whose parity bits differ in no more places than linked sets may."""
     both = pairs.join(marks, "node").join(marks.select(F.col("node").alias("block"), F.col("mark").alias("other")), "block")
@@ -255,10 +263,12 @@ def complete_parts(rows: DataFrame) -> DataFrame:
     Blocks with the same documents are searched once.  Documents of a block's most
     frequent component need no query: any link to them is found from the other side.
     """
-    each = rows.groupBy("key", "root").agg(F.count("*").alias("c"), F.sum(F.xxhash64("node").bitwiseAND((1 << 30) - 1)).alias("sign"))
+    each = rows.groupBy("key", "root").agg(
+        F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("c"), F.bit_xor(F.xxhash64("node")).alias("sign"))
     blocks = each.groupBy("key").agg(
-        F.max(F.struct("c", "root"))["root"].alias("main"), F.ceil(F.sum("c") / PART_DOCUMENTS).alias("parts"), F.sum("c").alias("c"), F.sum("sign").alias("sign"))
-    once = blocks.groupBy("sign", "c").agg(F.min(F.struct("key", "main", "parts")).alias("b")).select("b.*")
+        F.max(F.struct("c", "root"))["root"].alias("main"), F.ceil(F.sum("c") / PART_DOCUMENTS).alias("parts"),
+        F.min("a").alias("a"), F.max("b").alias("b"), F.sum("c").alias("c"), F.bit_xor("sign").alias("sign"))
+    once = blocks.groupBy("a", "b", "c", "sign").agg(F.min(F.struct("key", "main", "parts")).alias("first")).select("first.*")
     own = F.pmod(F.xxhash64("node"), "parts")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
     dealt = rows.join(once, "key").select("key", "node", "root", "n", "main", "parts", own.alias("own"), other)

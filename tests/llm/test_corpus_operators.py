@@ -119,6 +119,15 @@ def test_one_near_copy_stays(docs, texts):
     assert kept == Counter(i if i != 3 else None for i in range(len(texts)) if i not in (5, 7, 10, 11, 12, 13))
 
 
+def test_only_blocks_of_the_same_documents_are_merged(spark):
+    """The low 30 bits of the hashes of 49 and 250 have the same sum as those of 210 and 219."""
+    pairs = {1: (49, 250), 2: (210, 219), 3: (49, 250)}
+    rows = spark.createDataFrame([(k, n, n, 10) for k, p in pairs.items() for n in p], "key long, node long, root long, n long")
+    assert {r["block"] for r in jaccard_join.complete_parts(rows).collect()} == {1, 2}
+    wider = rows.select("key", F.explode(F.array("node", F.lit(0), F.lit(1000))).alias("node")).distinct()
+    assert {r["key"] for r in jaccard_join.different_blocks(wider).collect()} == {1, 2}
+
+
 @pytest.mark.parametrize("split", [250_000, 500])
 def test_repeated_strings_go(docs, monkeypatch, split):
     monkeypatch.setattr(repeated_text, "SPLIT", split)
