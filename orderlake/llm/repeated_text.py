@@ -5,9 +5,9 @@ else.  Every such window is represented by the smallest hash of the short grams
 it.  Neighbouring windows with the same gram form a run, and equal windows
 have equal representatives, so only runs that share one can hold repeats.
 
-Runs with equal content repeat as a whole.  Different ones that share a
-representative are brought together in shards; each shard's suffix array and
-common prefixes show which windows repeat.  Where many runs share a
+Runs that share a representative are brought together in shards; each shard's
+suffix array and common prefixes show which windows repeat.  Of runs with equal
+content two copies are searched, and what repeats in them goes from all.  Where many runs share a
 representative, they are dealt over several shards.  Their windows are then merged across
 shards, range by range, and looked up by binary search.
 """
@@ -40,6 +40,7 @@ PLACE = np.uint64((1 << 24) - 1)
 RUNS = "doc long, start long, n long, print long, content long"
 SPANS = "doc long, low long, high long"
 WINDOWS = "print long, range long, hashes binary, docs binary, starts binary"
+FOUND = f"content long, {SPANS}, {WINDOWS}"
 
 
 class Grams:
@@ -154,17 +155,22 @@ def in_shards(rows: DataFrame, work) -> DataFrame:
             yield work(pd.concat(held, ignore_index=True))
 
     ordered = rows.repartition("print", "shard").sortWithinPartitions("print", "shard")
-    return ordered.mapInPandas(run, f"{SPANS}, {WINDOWS}")
+    return ordered.mapInPandas(run, FOUND)
 
 
 def search(rows: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Repeats in one shard, and the sorted windows of representatives that other shards share."""
+    """Repeats in one shard, and the sorted windows of representatives that other shards share.
+
+    Spans in runs with copies have the run's print and content for a doc, and count from its start.
+    """
     text, offset, classes = repeated_windows(rows["data"].tolist(), rows["n"].to_numpy(), length)
     repeated = np.bincount(classes)[classes] > 1
     docs, starts = rows["doc"].to_numpy()[text], rows["start"].to_numpy()[text] + offset
     single = (rows["copies"] == 1).to_numpy()[text]
-    found = repeated & single
-    out = [spans(docs[found], starts[found], length)]
+    found, common = repeated & single, repeated & ~single & (rows["copy"] == 0).to_numpy()[text]
+    within = spans(text[common], offset[common], length)
+    run = within.pop("doc").to_numpy()
+    out = [spans(docs[found], starts[found], length), within.assign(**{c: rows[c].to_numpy()[run] for c in ("print", "content")})]
     for i in np.flatnonzero(np.diff(rows["print"], prepend=rows["print"].iloc[0] - 1)).tolist():
         ranges, key = int(rows["shards"].iloc[i]), rows["print"].iloc[i]
         if ranges == 1:
@@ -174,15 +180,15 @@ def search(rows: pd.DataFrame, length: int) -> pd.DataFrame:
         hashes = np.array([xxhash.xxh3_64_intdigest(rows["data"].iat[t][o : o + length]) for t, o in zip(text[at], offset[at])], np.uint64)
         order = np.argsort(hashes)
         hashes, at = hashes[order], at[order]
-        done = repeated[at] | ~single[at]
+        done = repeated[at]
         edges = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
         cuts = [0, *np.searchsorted(hashes, edges).tolist(), len(at)]
         out.append(pd.DataFrame([
             {"print": key, "range": r, "hashes": hashes[a:b].tobytes(), "docs": docs[at[a:b]].tobytes(), "starts": np.where(done[a:b], -1, starts[at[a:b]]).tobytes()}
             for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]))
-    names = [c.split()[0] for c in f"{SPANS}, {WINDOWS}".split(", ")]
-    whole = {c: "Int64" for c in ("doc", "low", "high", "print", "range")}
-    return pd.concat([o.reindex(columns=names).astype(whole) for o in out]).astype({c: object for c in names[5:]}).replace({float("nan"): None})
+    names = [c.split()[0] for c in FOUND.split(", ")]
+    whole = {c: "Int64" for c in names[:6]}
+    return pd.concat([o.reindex(columns=names).astype(whole) for o in out]).astype({c: object for c in names[6:]}).replace({float("nan"): None})
 
 
 def merge(rows: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -210,29 +216,29 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                 yield runs(part, grams, length)
 
     every = stored(texts.mapInPandas(find, RUNS), "window-runs")
-    shared = every.groupBy("print").agg(F.count("*").alias("c"), F.min("content").alias("a"), F.max("content").alias("b")).where("c > 1")
-    shared = stored(shared.select("print", (F.col("a") == F.col("b")).alias("alike")), "shared-prints")
+    shared = stored(every.groupBy("print").agg(F.count("*").alias("c")).where("c > 1").select("print"), "shared-prints")
     joined = stored(every.join(shared, "print"), "shared-runs")
-    whole = lambda df: df.select("doc", F.col("start").alias("low"), (F.col("start") + F.col("n") + length - 1).alias("high"))
 
-    mixed = joined.where("not alike")
-    contents = mixed.groupBy("print", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "n")).alias("r"))
-    contents = stored(contents.select("print", "content", "copies", "r.*"), "run-contents")
-    copied = mixed.join(contents.where("copies > 1").select("print", "content"), ["print", "content"], "left_semi")
+    place = F.struct("doc", "start", "n")
+    contents = joined.groupBy("print", "content").agg(F.count("*").alias("copies"), F.min(place).alias("a"), F.max(place).alias("b"))
+    two = F.posexplode(F.when(F.col("copies") > 1, F.array("a", "b")).otherwise(F.array("a"))).alias("copy", "r")
+    contents = stored(contents.select("print", "content", "copies", two).select("print", "content", "copies", "copy", "r.*"), "run-contents")
 
     shards = contents.groupBy("print").agg(F.ceil(F.sum(F.col("n") + length) / SPLIT).alias("shards"))
-    wanted = contents.join(shards, "print").groupBy("doc").agg(F.collect_list(F.struct("print", "content", "copies", "start", "n", "shards")).alias("r"))
+    wanted = contents.join(shards, "print").groupBy("doc").agg(F.collect_list(F.struct("print", "content", "copies", "copy", "start", "n", "shards")).alias("r"))
 
     data = F.encode("text", "utf-8")
     cut = texts.join(wanted, "doc").select("doc", data.alias("all"), F.explode("r").alias("r")).select(
         "doc", "r.*", F.substring("all", F.col("r.start").cast("int") + 1, (F.col("r.n") + length - 1).cast("int")).alias("data"))
-    once = cut.groupBy("print", "content").agg(*(F.first(c).alias(c) for c in ("doc", "copies", "start", "n", "shards", "data")))
+    once = cut.groupBy("print", "content", "copy").agg(*(F.first(c).alias(c) for c in ("doc", "copies", "start", "n", "shards", "data")))
     rows = once.withColumn("shard", F.pmod("content", "shards"))
     found = stored(in_shards(rows, lambda r: search(r, length)), "shard-repeats")
 
     split = found.where("range is not null").select("print", "range", "hashes", "docs", "starts")
     merged = split.groupBy("print", "range").applyInPandas(lambda r: merge(r, length), SPANS)
-    return whole(joined.where("alike")).union(whole(copied)).union(found.where("doc is not null").select("doc", "low", "high")).union(merged)
+    common = found.where("content is not null").select("print", "content", "low", "high")
+    copied = joined.join(common, ["print", "content"]).select("doc", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
+    return copied.union(found.where("doc is not null").select("doc", "low", "high")).union(merged)
 
 
 def with_repeats_cut(docs: DataFrame, text: str = "text", length: int = 200) -> DataFrame:

@@ -140,6 +140,15 @@ def test_repeated_strings_go(docs, monkeypatch, split):
         assert r["repeats"]["n_spans"] == sum(i - 1 not in gone for i in gone)
 
 
+def test_whole_copies_are_found_by_suffix_arrays(spark, monkeypatch):
+    searched, in_shards = [], repeated_text.in_shards
+    monkeypatch.setattr(repeated_text, "in_shards", lambda rows, work: searched.extend(rows.collect()) or in_shards(rows, work))
+    text = " ".join(map(str, range(300)))
+    rows = repeated_text.with_repeats_cut(spark.createDataFrame([(text,), (text,), (text,)], "text string")).collect()
+    assert [r["repeats"]["n_removed"] for r in rows] == [len(text)] * 3
+    assert searched and set(Counter(r["data"] for r in searched).values()) == {2}
+
+
 def test_quality_counts(docs):
     for r in quality_rules.with_quality(docs).collect():
         w = (r["text"] or "").encode().split()
