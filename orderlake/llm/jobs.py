@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import decontamination, jaccard_join, language_id, lexicon, quality_classifier, quality_rules, repeated_text, token_counts, token_files, warc
+from orderlake.llm import decontamination, hard_negatives as negatives, jaccard_join, language_id, lexicon, minhash, quality_classifier, quality_rules, repeated_text, spelling, token_counts, token_files, warc
 from orderlake.llm.bpe import default_path
 from orderlake.llm.workers import prepare
 from orderlake.session import run_folder
@@ -101,3 +101,19 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = token_files.write_token_files(docs, run_folder(spark, "token-files"), default_path(), end_id=2)
     found = token_files.read_token_files(listing)
     return found.select(F.col("key").cast(dict(docs.dtypes)["doc_id"]).alias("doc_id"), "start", "n_tokens", "ids_crc32")
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Every frequent word of the texts with its more frequent spelling, if it has one, and where such spellings lead."""
+    return spelling.variant_groups(spelling.word_counts(docs))
+
+
+def minhash_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word pairs of every document, the smallest id among its near copies, and whether it is that one."""
+    found = minhash.near_duplicate_groups(documents(spark, data_dir))
+    return found.select("doc_id", "n_shingles", F.col("first").alias("component_id"), F.col("doc_id").eqNullSafe(F.col("first")).alias("kept"))
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth of the vectors (by vec_id), against all of them."""
+    return negatives.mine(vectors, F.col("vec_id") % 100 == 0)
