@@ -27,8 +27,8 @@ from orderlake.llm.components import components
 from orderlake.llm.frames import stored
 from orderlake.llm.jaccard_join import complete_parts, different_blocks, shingle_set
 
-#: Two sets of similarity 0.8 share no band with a probability of 2e-8.
-BANDS, ROWS = 96, 8
+#: Two sets of similarity 0.8 share no band with a probability of 4e-7.
+BANDS, ROWS = 80, 8
 #: Hashes for verification, compared BATCH at a time.  One byte of each is kept.
 CHECKED, BATCH = 128, 32
 #: A pair is dropped when the threshold is less likely than this.
@@ -134,26 +134,36 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     lower case.  Sets and shingles are told apart by 64-bit hashes.
     """
 
-    @F.pandas_udf("node long, n long, bands array<long>, checked binary, shingles binary")
+    def node(shingles: np.ndarray) -> int | None:
+        return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
+
+    @F.pandas_udf("node long, n long, bands array<long>, checked binary")
     def describe(texts: pd.Series) -> pd.DataFrame:
         found = [shingle_set(t, width) for t in texts]
-        nodes = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in found]
         hashes = np.array([minimum_hashes(s) for s in found], np.uint32).reshape(-1, len(FACTORS))
         checked = (hashes[:, BANDS * ROWS :] >> np.uint32(8)).astype(np.uint8)
         return pd.DataFrame({
-            "node": pd.array(nodes, "Int64"), "n": [len(s) for s in found], "bands": list(band_keys(hashes)),
-            "checked": [c.tobytes() for c in checked], "shingles": [s.tobytes() for s in found]})
+            "node": pd.array([node(s) for s in found], "Int64"), "n": [len(s) for s in found],
+            "bands": list(band_keys(hashes)), "checked": [c.tobytes() for c in checked]})
+
+    @F.pandas_udf("node long, shingles binary")
+    def full_set(texts: pd.Series) -> pd.DataFrame:
+        found = [shingle_set(t, width) for t in texts]
+        return pd.DataFrame({"node": pd.array([node(s) for s in found], "Int64"), "shingles": [s.tobytes() for s in found]})
 
-    rows = docs.select(F.col(f"`{key}`").alias("key"), describe.asNondeterministic()(F.col(f"`{text}`")).alias("s")).select("key", "s.*")
-    rows = stored(rows, "document-hashes")
+    content = F.col(f"`{text}`")
+    rows = stored(docs.select(F.col(f"`{key}`").alias("key"), describe.asNondeterministic()(content).alias("s")).select("key", "s.*"), "document-hashes")
 
     keys = rows.where("node is not null").select("node", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("key")
-    blocks = stored(keys.join(shared, "key").distinct(), "shared-bands")
+    shared = stored(keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("key"), "shared-bands")
+    blocks = stored(keys.join(shared, "key").distinct(), "shared-blocks")
     blocks = stored(blocks.join(different_blocks(blocks), "key"), "blocks")
-    busy = blocks.groupBy("node").agg(F.count("*").alias("busy"))
-    sets = stored(rows.drop("key", "bands").join(busy, "node").dropDuplicates(["node"]), "blocked-sets")
-    sizes, hashes = sets.select("node", "n", "busy"), sets.select("node", "checked")
+    busy = stored(blocks.groupBy("node").agg(F.count("*").alias("busy")), "blocked")
+    blocked = stored(rows.drop("key", "bands").join(busy, "node").dropDuplicates(["node"]), "blocked-hashes")
+    sizes, hashes = blocked.select("node", "n", "busy"), blocked.select("node", "checked")
+    # Only blocked documents need their full sets, which are as large as the texts.
+    sets = docs.select(full_set.asNondeterministic()(content).alias("s")).select("s.*")
+    sets = stored(sets.join(busy.select("node"), "node").dropDuplicates(["node"]), "blocked-sets")
     roots = docs.sparkSession.createDataFrame([], "node long, root long")
     least = least_matches(percent)
 
