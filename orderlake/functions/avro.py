@@ -4,9 +4,9 @@ A message value is a frame: byte 0, the 4-byte big-endian id of a schema
 registered under the value subject, then exactly one Avro binary record of
 that schema.  Frame checks are Spark column expressions.  The record body is
 decoded and encoded by a small codec for flat records (strings, ints, longs,
-floats, doubles, booleans, bytes and ``["null", T]`` unions) running inside
-Arrow-batched pandas UDFs, because this Spark build ships without the Avro
-data source functions.  Only the registry (a handful of schema rows) is read
+floats, doubles, booleans, bytes and ``["null", T]`` unions) in Arrow UDFs, because
+this Spark build ships without the Avro data source functions.  It takes all rows of
+an Arrow batch forward together, one field at a time.  Only the registry (a handful of schema rows) is read
 on the driver; message rows stay on the executors.
 """
 
@@ -17,10 +17,13 @@ import struct
 import sys
 from dataclasses import dataclass
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -104,128 +107,174 @@ def union_fields(registry: dict[int, tuple[Field, ...]]) -> list[tuple[str, str]
     return list(seen.items())
 
 
-# --- Binary codec --------------------------------------------------------------
-
-
-class BodyError(ValueError):
-    """The bytes are not exactly one record of the schema."""
-
-
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    shift = 0
-    acc = 0
-    while True:
-        if pos >= len(buf):
-            raise BodyError("truncated varint")
-        b = buf[pos]
-        pos += 1
-        acc |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
-        shift += 7
-        if shift > 63:
-            raise BodyError("varint too long")
-    return (acc >> 1) ^ -(acc & 1), pos
-
-
-def _read_value(kind: str, buf: bytes, pos: int):
-    if kind in ("string", "bytes"):
-        n, pos = _read_long(buf, pos)
-        if n < 0 or pos + n > len(buf):
-            raise BodyError("bad length")
-        raw = buf[pos : pos + n]
-        pos += n
-        if kind == "bytes":
-            return raw, pos
-        try:
-            return raw.decode("utf-8"), pos
-        except UnicodeDecodeError as e:
-            raise BodyError("invalid utf-8") from e
-    if kind == "int":
-        v, pos = _read_long(buf, pos)
-        if not -(2**31) <= v < 2**31:
-            raise BodyError("int out of range")
-        return v, pos
-    if kind == "long":
-        return _read_long(buf, pos)
-    if kind == "double":
-        if pos + 8 > len(buf):
-            raise BodyError("truncated double")
-        return struct.unpack_from("<d", buf, pos)[0], pos + 8
-    if kind == "float":
-        if pos + 4 > len(buf):
-            raise BodyError("truncated float")
-        return struct.unpack_from("<f", buf, pos)[0], pos + 4
-    if kind == "boolean":
-        if pos >= len(buf) or buf[pos] > 1:
-            raise BodyError("bad boolean")
-        return buf[pos] == 1, pos + 1
-    raise BodyError(f"unsupported type {kind}")
-
-
-def decode_record(fields: tuple[Field, ...], buf: bytes) -> dict:
-    """Decode one record; raise ``BodyError`` unless every byte is consumed."""
-    pos = 0
-    out = {}
-    for f in fields:
-        if f.nullable:
-            branch, pos = _read_long(buf, pos)
-            if branch not in (0, 1):
-                raise BodyError("bad union branch")
-            if branch == f.null_index:
-                out[f.name] = None
-                continue
-        out[f.name], pos = _read_value(f.type, buf, pos)
-    if pos != len(buf):
-        raise BodyError("bytes left over")
-    return out
-
-
-def _write_long(v: int) -> bytes:
-    z = (v << 1) ^ (v >> 63)
-    z &= (1 << 64) - 1
-    out = bytearray()
-    while True:
-        b = z & 0x7F
-        z >>= 7
-        if z:
-            out.append(b | 0x80)
+# --- Columnar codec ------------------------------------------------------------
+
+
+def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a text or binary column, and where each row begins and the last one ends.  Null rows are empty."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = column.buffers()
+    at = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+    return np.frombuffer(data or b"", np.uint8), at
+
+
+def places(begin: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of all bytes of ranges, one range after another."""
+    return np.arange(lengths.sum()) + np.repeat(begin - np.cumsum(lengths) + lengths, lengths)
+
+
+def packed(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """A binary column from the bytes of its rows."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+class Reader:
+    """Reads one record of the same schema from each row, field by field for all rows at once.
+
+    ``ok`` turns false for rows whose bytes don't fit; they are read no further.
+    """
+
+    def __init__(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray):
+        self.data, self.at, self.end = data, begin.copy(), end
+        self.ok = begin <= end
+
+    def longs(self, on: np.ndarray) -> np.ndarray:
+        """Zig-zag numbers of up to ten bytes."""
+        found, rows = np.zeros(len(on), np.uint64), np.flatnonzero(on & self.ok)
+        for i in range(10):
+            inside = self.at[rows] < self.end[rows]
+            self.ok[rows[~inside]] = False
+            rows = rows[inside]
+            byte = self.data[self.at[rows]]
+            self.at[rows] += 1
+            found[rows] |= (byte & 0x7F).astype(np.uint64) << np.uint64(7 * i)
+            if i == 9:
+                self.ok[rows[byte > 1]] = False  # more than 64 bits
+            rows = rows[byte > 0x7F]
+            if not len(rows):
+                break
+        return (found >> np.uint64(1)).view(np.int64) ^ -(found & np.uint64(1)).view(np.int64)
+
+    def fixed(self, on: np.ndarray, kind: str) -> np.ndarray:
+        """Little-endian numbers of a numpy type."""
+        size = np.dtype(kind).itemsize
+        self.ok &= ~on | (self.at + size <= self.end)
+        rows = np.flatnonzero(on & self.ok)
+        found = np.zeros(len(on), kind)
+        found[rows] = self.data[self.at[rows, None] + np.arange(size)].view(kind)[:, 0]
+        self.at[rows] += size
+        return found
+
+    def texts(self, on: np.ndarray) -> pa.Array:
+        lengths = self.longs(on)
+        self.ok &= ~on | ((lengths >= 0) & (lengths <= self.end - self.at))
+        lengths = np.where(on & self.ok, lengths, 0)
+        found = packed(self.data[places(self.at, lengths)], lengths)
+        self.at += lengths
+        return found
+
+    def field(self, field: Field) -> pa.Array:
+        """The next field; null where a union says so, of no meaning where ``ok`` is false."""
+        on = self.ok.copy()
+        if field.nullable:
+            branch = self.longs(on)
+            self.ok &= ~on | (branch == 0) | (branch == 1)
+            on &= self.ok & (branch != field.null_index)
+        if field.type in ("string", "bytes"):
+            found = self.texts(on)
+            if field.type == "string":
+                try:
+                    found = found.cast(pa.string())
+                except pa.ArrowInvalid:  # some row isn't UTF-8
+                    valid = np.array([is_utf8(x.as_buffer()) for x in found])
+                    self.ok &= valid
+                    found = pa.array([x.as_py() if v else b"" for x, v in zip(found, valid)], pa.binary()).cast(pa.string())
+            return pc.if_else(pa.array(on), found, pa.scalar(None, found.type))
+        if field.type in ("int", "long"):
+            found = self.longs(on)
+            if field.type == "int":
+                self.ok &= found == found.astype(np.int32)
+                found = found.astype(np.int32)
+        elif field.type == "boolean":
+            found = self.fixed(on, "<u1")
+            self.ok &= found <= 1
+            found = found == 1
         else:
-            out.append(b)
-            return bytes(out)
-
-
-def _write_value(kind: str, v) -> bytes:
-    if kind == "string":
-        raw = v.encode("utf-8")
-        return _write_long(len(raw)) + raw
-    if kind == "bytes":
-        return _write_long(len(v)) + bytes(v)
-    if kind in ("int", "long"):
-        return _write_long(int(v))
-    if kind == "double":
-        return struct.pack("<d", float(v))
-    if kind == "float":
-        return struct.pack("<f", float(v))
-    if kind == "boolean":
-        return b"\x01" if v else b"\x00"
-    raise ValueError(f"unsupported type {kind}")
-
-
-def encode_record(fields: tuple[Field, ...], values: dict) -> bytes:
-    """Avro binary encoding of one record."""
-    parts = []
+            found = self.fixed(on, {"double": "<f8", "float": "<f4"}[field.type])
+        return pa.array(found, mask=~on)
+
+
+def is_utf8(data: pa.Buffer) -> bool:
+    try:
+        str(memoryview(data), "utf-8")
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def decode_bodies(fields: tuple[Field, ...], values: pa.Array, skip: int = 0) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """Which rows are exactly one record of the schema past their first ``skip`` bytes, and its fields."""
+    data, at = joined_bytes(values)
+    reader = Reader(data, at[:-1] + skip, at[1:])
+    columns = {f.name: reader.field(f) for f in fields}
+    return reader.ok & (reader.at == reader.end), columns
+
+
+class Writer:
+    """Parts of many rows: their lengths are summed first, then each part is written into one buffer for all."""
+
+    def __init__(self, rows: int):
+        self.lengths, self.parts = np.zeros(rows, np.int64), []
+
+    def add(self, lengths: np.ndarray, data: np.ndarray) -> None:
+        """``data`` holds the rows' bytes, one row after another."""
+        self.lengths += lengths
+        self.parts.append((lengths, data))
+
+    def add_longs(self, values: np.ndarray, on: np.ndarray) -> None:
+        values = values.astype(np.int64)
+        zigzag = ((values << 1) ^ (values >> 63)).view(np.uint64)
+        groups = zigzag[:, None] >> np.arange(0, 70, 7, np.uint64)
+        groups[:, 9] = zigzag >> np.uint64(63)
+        used = groups > 0
+        used[:, 0] = True
+        more = np.concatenate([used[:, 1:], np.zeros((len(values), 1), bool)], axis=1)
+        used &= on[:, None]
+        self.add(used.sum(1), ((groups & np.uint64(0x7F)).astype(np.uint8) | more.astype(np.uint8) << 7)[used])
+
+    def rows(self) -> pa.Array:
+        out, at = np.empty(self.lengths.sum(), np.uint8), np.cumsum(self.lengths) - self.lengths
+        for lengths, data in self.parts:
+            out[places(at, lengths)] = data
+            at += lengths
+        return packed(out, self.lengths)
+
+
+def encode_bodies(fields: tuple[Field, ...], records: dict[str, pa.Array], header: bytes = b"") -> pa.Array:
+    """One Avro binary record per row, each after ``header``."""
+    n = len(records[fields[0].name])
+    out = Writer(n)
+    out.add(np.full(n, len(header)), np.tile(np.frombuffer(header, np.uint8), n))
     for f in fields:
-        v = values.get(f.name)
+        column = records[f.name]
+        on = np.asarray(column.is_valid())
         if f.nullable:
-            if v is None:
-                parts.append(_write_long(f.null_index))
-                continue
-            parts.append(_write_long(1 - f.null_index))
-        elif v is None:
+            out.add_longs(np.where(on, 1 - f.null_index, f.null_index), np.ones(n, bool))
+        elif not on.all():
             raise ValueError(f"field {f.name} is required")
-        parts.append(_write_value(f.type, v))
-    return b"".join(parts)
+        if f.type in ("string", "bytes"):
+            data, at = joined_bytes(column)
+            lengths = np.diff(at)
+            out.add_longs(lengths, on)
+            out.add(lengths, data[at[0] : at[-1]])
+        elif f.type in ("int", "long"):
+            out.add_longs(np.asarray(column.fill_null(0)), on)
+        else:
+            kind = {"double": "<f8", "float": "<f4", "boolean": "<u1"}[f.type]
+            values = np.asarray(column.fill_null(False if f.type == "boolean" else 0.0)).astype(kind)
+            out.add(on * values.itemsize, np.ascontiguousarray(values[on]).view(np.uint8))
+    return out.rows()
 
 
 def frame(schema_id: int, body: bytes) -> bytes:
@@ -260,56 +309,39 @@ def decoded_struct_type(registry: dict[int, tuple[Field, ...]]) -> StructType:
     return StructType(cols)
 
 
-_PANDAS_DTYPES = {
-    "int": "Int32",
-    "long": "Int64",
-    "double": "Float64",
-    "float": "Float32",
-    "boolean": "boolean",
-}
-
-
 def body_decoder(registry: dict[int, tuple[Field, ...]]):
-    """Pandas UDF (schema_id, value) -> struct of ``body_ok`` and the record's fields.
+    """Arrow UDF (schema_id, value) -> struct of ``body_ok`` and the record's fields.
 
     Rows whose schema id is not registered, or whose body is not exactly one
-    record, give ``body_ok = false`` and null fields.
+    record, give ``body_ok = false`` and null fields.  The function is marked as
+    not repeatable, so that Spark calls it once a row however often its fields are used.
     """
-    out_type = decoded_struct_type(registry)
-    names = [(n, k) for n, k in union_fields(registry)]
-
-    @F.pandas_udf(out_type)
-    def decode(schema_ids: pd.Series, values: pd.Series) -> pd.DataFrame:
-        cols: dict[str, list] = {n: [] for n, _ in names}
-        ok: list[bool] = []
-        for sid, val in zip(schema_ids, values):
-            rec = None
-            fields = registry.get(int(sid)) if sid is not None and not pd.isna(sid) else None
-            if fields is not None and val is not None:
-                try:
-                    rec = decode_record(fields, bytes(val)[FRAME_HEADER_BYTES:])
-                except BodyError:
-                    rec = None
-            ok.append(rec is not None)
-            for n, _ in names:
-                cols[n].append(rec.get(n) if rec is not None else None)
-        data = {"body_ok": pd.array(ok, dtype="boolean")}
-        for n, k in names:
-            dtype = _PANDAS_DTYPES.get(k)
-            data[n] = pd.array(cols[n], dtype=dtype) if dtype else pd.Series(cols[n], dtype=object)
-        return pd.DataFrame(data)
-
-    return decode
+    names = [(name, to_arrow_type(AVRO_TO_SPARK[kind])) for name, kind in union_fields(registry)]
+
+    @F.arrow_udf(decoded_struct_type(registry))
+    def decode(schema_ids: pa.Array, values: pa.Array) -> pa.Array:
+        ids = np.asarray(schema_ids.fill_null(-1))
+        ids = np.where(np.asarray(values.is_valid()) & np.isin(ids, list(registry)), ids, -1)
+        order = np.argsort(ids, kind="stable")
+        pieces = []
+        for schema_id in np.unique(ids):
+            rows = values.take(pa.array(np.flatnonzero(ids == schema_id)))
+            ok, found = decode_bodies(registry[schema_id], rows, FRAME_HEADER_BYTES) if schema_id in registry else (np.zeros(len(rows), bool), {})
+            columns = [pc.if_else(pa.array(ok), found[n].cast(t), pa.scalar(None, t)) if n in found else pa.nulls(len(rows), t) for n, t in names]
+            pieces.append(pa.StructArray.from_arrays([pa.array(ok), *columns], ["body_ok", *(n for n, _ in names)]))
+        if not pieces:
+            return pa.array([], pa.struct([("body_ok", pa.bool_()), *names]))
+        return pa.concat_arrays(pieces).take(pa.array(np.argsort(order)))
+
+    return decode.asNondeterministic()
 
 
 def body_encoder(fields: tuple[Field, ...], schema_id: int):
-    """Pandas UDF (struct of the fields) -> framed Avro value."""
-
-    @F.pandas_udf(BinaryType())
-    def encode(records: pd.DataFrame) -> pd.Series:
-        out = []
-        for rec in records.to_dict("records"):
-            out.append(frame(schema_id, encode_record(fields, rec)))
-        return pd.Series(out, dtype=object)
+    """Arrow UDF (struct of the fields) -> framed Avro value."""
+    header = frame(schema_id, b"")
+
+    @F.arrow_udf(BinaryType())
+    def encode(records: pa.Array) -> pa.Array:
+        return encode_bodies(fields, dict(zip((f.name for f in fields), records.flatten())), header)
 
     return encode

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import struct
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderlake import jobs
 from orderlake.functions.avro import (
-    BodyError,
-    decode_record,
-    encode_record,
+    decode_bodies,
+    encode_bodies,
     frame,
     parse_record_schema,
     registered_value_schemas,
@@ -25,6 +25,7 @@ from orderlake.operators.messages import (
     publish_messages,
 )
 from orderlake.sources.tables import read_contract_schemas, read_raw_orders
+from plain_avro import BodyError, decode_record, encode_record
 from orderlake.streaming.topic import ENVELOPE_SCHEMA
 
 SCHEMA_1 = (
@@ -199,3 +200,50 @@ def test_codec_round_trip_and_truncation(record):
     for cut in range(len(body)):
         with pytest.raises(BodyError):
             decode_record(fields, body[:cut])
+
+
+ALL_TYPES = (
+    '{"type": "record", "name": "R", "fields": [{"name": "a", "type": ["long", "null"]}, {"name": "b", "type": "bytes"},'
+    '{"name": "c", "type": ["null", "boolean"]}, {"name": "d", "type": "float"}, {"name": "e", "type": ["null", "double"]},'
+    '{"name": "f", "type": ["null", "int"]}, {"name": "g", "type": ["null", "string"]}]}'
+)
+ALL_RECORDS = st.fixed_dictionaries(
+    {
+        "a": st.none() | st.integers(-(2**63), 2**63 - 1),
+        "b": st.binary(max_size=150),
+        "c": st.none() | st.booleans(),
+        "d": st.floats(allow_nan=False, width=32),
+        "e": st.none() | st.floats(allow_nan=False),
+        "f": st.none() | st.integers(-(2**31), 2**31 - 1),
+        "g": st.none() | st.text(max_size=100),
+    }
+)
+ARROW_TYPES = {"a": pa.int64(), "b": pa.binary(), "c": pa.bool_(), "d": pa.float32(), "e": pa.float64(), "f": pa.int32(), "g": pa.string()}
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(ALL_RECORDS, min_size=1, max_size=6), st.binary(max_size=40), st.data())
+def test_columnar_codec_equals_the_plain_one(records, junk, data):
+    """Whole, cut, lengthened and changed bodies, all in one batch."""
+    fields = parse_record_schema(ALL_TYPES)
+    bodies = [encode_record(fields, r) for r in records]
+    columns = {n: pa.array([r[n] for r in records], t) for n, t in ARROW_TYPES.items()}
+    assert encode_bodies(fields, columns, b"head").to_pylist() == [b"head" + b for b in bodies]
+    one = bytearray(bodies[0])
+    one[data.draw(st.integers(0, len(one) - 1))] = data.draw(st.integers(0, 255))
+    rows = [*bodies, *(bodies[0][:i] for i in range(len(bodies[0]))), bodies[0] + b"\x00", bytes(one), junk, None]
+    ok, found = decode_bodies(fields, pa.array(rows, pa.binary()))
+    for i, body in enumerate(rows):
+        try:
+            want = decode_record(fields, body or b"")
+        except BodyError:
+            want = None
+        if want is not None and want["a"] is not None and not -(2**63) <= want["a"] < 2**63:
+            want = None
+        assert ok[i] == (want is not None)
+        assert want is None or repr({n: c[i].as_py() for n, c in found.items()}) == repr(want)
+
+
+def test_each_message_is_decoded_once(spark, sf0001):
+    plan = jobs.decode_order_messages(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.functions.avro import encode_record, frame, parse_record_schema
+from orderlake.functions.avro import frame, parse_record_schema
 from orderlake.operators.curate import curate
 from orderlake.operators.messages import decode_order_messages
 from orderlake.operators.quality import dedupe_curated_orders
@@ -27,6 +27,7 @@ from orderlake.streaming.orders import (
     start_windowed_revenue,
 )
 from orderlake.streaming.topic import ENVELOPE_SCHEMA, landing_metrics, message_stream, read_landed, start_landing
+from plain_avro import encode_record
 
 SCHEMA_2 = (
     '{"type": "record", "name": "StoreOrder", "fields": ['
