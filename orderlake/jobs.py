@@ -5,6 +5,9 @@ explicit schemas, so no inference pass), applies the operators of this
 package, and returns the result lazily unless the job's purpose is a write or
 a stream, in which case it writes under the session's shared folder and
 returns what it wrote, read back.
+
+Streams and incremental jobs keep their tables and their position in a folder that
+is the same in every run over ``data_dir``, so a further run continues after the last.
 """
 
 from __future__ import annotations
@@ -564,60 +567,58 @@ def _decoded_stream(spark: SparkSession, data_dir: str):
     return decode(stream, registry)
 
 
-def _land(spark: SparkSession, data_dir: str):
+def _land(spark: SparkSession, data_dir: str, root: str | None) -> str:
     import os
 
     from orderlake.functions.avro import registered_value_schemas
-    from orderlake.session import run_folder
+    from orderlake.session import job_folder
     from orderlake.sources.tables import read_contract_schemas, stream_source
-    from orderlake.streaming.topic import landing_metrics, message_stream, start_landing
+    from orderlake.streaming.topic import message_stream, start_landing
 
-    root = run_folder(spark, "ingest")
+    root = root or job_folder(spark, "ingest", data_dir)
     registry = registered_value_schemas(read_contract_schemas(spark, data_dir))
     stream = message_stream(spark, **stream_source(spark, data_dir, "order_messages"))
-    raw_q, bad_q = start_landing(
-        stream,
-        registry,
-        os.path.join(root, "raw", "orders"),
-        os.path.join(root, "quarantine", "messages"),
-        os.path.join(root, "_checkpoints"),
-    )
-    raw_q.awaitTermination()
-    bad_q.awaitTermination()
-    # Per-batch landing counts, kept beside the raw zone for monitoring.
-    landing_metrics(spark, raw_q).write.mode("append").parquet(os.path.join(root, "_landing_metrics"))
-    return root, raw_q
+    start_landing(stream, registry, root, os.path.join(root, "_checkpoint")).awaitTermination()
+    return root
 
 
-def ingest_order_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the topic's decodable orders in the raw zone by arrival hour; read it back."""
-    import os
+def ingest_order_topic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Land the topic's decodable orders in the raw zone by arrival hour; read it back.
 
-    from orderlake.streaming.topic import read_landed
+    A further run on the same ``root`` lands only messages that arrived since.
+    """
+    from orderlake.streaming.topic import RAW_ZONE, read_landed
 
-    root, _ = _land(spark, data_dir)
-    return read_landed(spark, os.path.join(root, "raw", "orders"))
+    return read_landed(spark, f"{_land(spark, data_dir, root)}/{RAW_ZONE}")
 
 
-def ingest_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_batch_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per landing micro-batch: messages read, empty, decoded, set aside and rows written."""
     from orderlake.streaming.topic import landing_metrics
 
-    _, raw_q = _land(spark, data_dir)
-    return landing_metrics(spark, raw_q)
+    return landing_metrics(spark, _land(spark, data_dir, root)).drop("run")
+
+
+def land_topic_in_daily_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Land the topic by one run per day, and account for every message run by run."""
+    from orderlake.session import job_folder
+    from orderlake.streaming.topic import land_daily
+
+    return land_daily(*_topic(spark, data_dir), root or job_folder(spark, "daily-landing", data_dir))
 
 
 def streaming_revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running orders and revenue per store over the message stream."""
     import os
 
-    from orderlake.session import run_folder
+    from orderlake.plans.merge import read_merged
+    from orderlake.session import job_folder
     from orderlake.streaming.orders import start_revenue_by_store
 
-    root = run_folder(spark, "store-totals")
+    root = job_folder(spark, "store-totals", data_dir)
     out = os.path.join(root, "totals")
     start_revenue_by_store(_decoded_stream(spark, data_dir), out, os.path.join(root, "_checkpoint")).awaitTermination()
-    return spark.read.parquet(out)
+    return read_merged(spark, out)
 
 
 def windowed_store_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -625,10 +626,10 @@ def windowed_store_revenue_stream(spark: SparkSession, data_dir: str) -> DataFra
     import os
 
     from orderlake.plans.merge import read_merged
-    from orderlake.session import run_folder
+    from orderlake.session import job_folder
     from orderlake.streaming.orders import start_windowed_revenue
 
-    root = run_folder(spark, "store-windows")
+    root = job_folder(spark, "store-windows", data_dir)
     table = os.path.join(root, "windows")
     start_windowed_revenue(_decoded_stream(spark, data_dir), table, os.path.join(root, "_checkpoint")).awaitTermination()
     return read_merged(spark, table).select("window_start", "store_id", "orders", "revenue")
@@ -638,10 +639,10 @@ def late_dropping_window_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Hourly store windows closed by a two-hour watermark; later messages dropped."""
     import os
 
-    from orderlake.session import run_folder
+    from orderlake.session import job_folder
     from orderlake.streaming.orders import start_closing_windows
 
-    root = run_folder(spark, "closed-windows")
+    root = job_folder(spark, "closed-windows", data_dir)
     out = os.path.join(root, "windows")
     start_closing_windows(
         _decoded_stream(spark, data_dir), out, os.path.join(root, "_checkpoint"), delay="2 hours"
@@ -656,10 +657,10 @@ def _delivery_table(spark: SparkSession, data_dir: str, keep: str) -> DataFrame:
 
     from orderlake.plans.merge import read_merged
     from orderlake.schema import DECODED_MESSAGE_COLUMNS
-    from orderlake.session import run_folder
+    from orderlake.session import job_folder
     from orderlake.streaming.orders import start_delivery_table
 
-    root = run_folder(spark, f"deliveries-{keep}")
+    root = job_folder(spark, f"deliveries-{keep}", data_dir)
     table = os.path.join(root, "orders")
     start_delivery_table(
         _decoded_stream(spark, data_dir), table, os.path.join(root, "_checkpoint"), keep=keep
@@ -683,13 +684,13 @@ def stream_curate_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     import os
 
     from orderlake.schema import RAW_ORDER_SCHEMA
-    from orderlake.session import run_folder, use_order_settings
+    from orderlake.session import job_folder, use_order_settings
     from orderlake.sources.lake import read_curated
     from orderlake.sources.tables import stream_source
     from orderlake.streaming.orders import start_stream_curation
 
     use_order_settings(spark)
-    root = run_folder(spark, "stream-curated")
+    root = job_folder(spark, "stream-curated", data_dir)
     out = os.path.join(root, "orders")
     source = stream_source(spark, data_dir, "raw_orders")
     raw = spark.readStream.schema(RAW_ORDER_SCHEMA).option("pathGlobFilter", source["file_glob"]).parquet(source["folder"])
@@ -705,9 +706,9 @@ def incremental_curate_by_arrival(spark: SparkSession, data_dir: str) -> DataFra
     import os
 
     from orderlake.plans.incremental import curate_incrementally
-    from orderlake.session import run_folder
+    from orderlake.session import job_folder
 
-    zone = os.path.join(run_folder(spark, "incremental-curated"), "orders")
+    zone = os.path.join(job_folder(spark, "incremental-curated", data_dir), "orders")
     return curate_incrementally(spark, read_raw_orders(spark, data_dir), zone, max_hours=1000)
 
 
@@ -716,9 +717,9 @@ def upsert_serving_by_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
     import os
 
     from orderlake.plans.incremental import upsert_incrementally
-    from orderlake.session import run_folder
+    from orderlake.session import job_folder
 
-    table = os.path.join(run_folder(spark, "serving-merge"), "orders")
+    table = os.path.join(job_folder(spark, "serving-merge", data_dir), "orders")
     return upsert_incrementally(spark, read_raw_orders(spark, data_dir), table, max_hours=1000)
 
 

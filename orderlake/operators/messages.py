@@ -56,8 +56,8 @@ def classify_messages(messages: DataFrame, registry: dict[int, tuple[Field, ...]
     )
 
 
-def decoded_rows(classified: DataFrame) -> DataFrame:
-    """Typed order rows of the decoded messages, in the decoded-message layout."""
+def decoded_rows(classified: DataFrame, *others: str) -> DataFrame:
+    """Typed order rows of the decoded messages, in the decoded-message layout, and ``others`` of their columns."""
     rec_cols = {c[4:] for c in classified.columns if c.startswith("rec_")}
     out = classified.filter(F.col("status") == "ok").select(
         F.col("partition").cast("int").alias("partition"),
@@ -69,8 +69,9 @@ def decoded_rows(classified: DataFrame) -> DataFrame:
             (F.col(f"rec_{n}") if n in rec_cols else F.lit(None).cast("string")).alias(n)
             for n in (*CONTRACT_FIELDS, "note")
         ],
+        *others,
     )
-    return out.select(*DECODED_MESSAGE_COLUMNS)
+    return out.select(*DECODED_MESSAGE_COLUMNS, *others)
 
 
 def decode_order_messages(messages: DataFrame, registry: dict[int, tuple[Field, ...]]) -> DataFrame:

@@ -1,30 +1,24 @@
-"""Merging rows into a keyed Parquet table, rewriting only the buckets touched.
+"""Merging rows into a keyed Parquet table, rewriting only the parts touched.
 
-The table is partitioned by a hash bucket of its key.  A merge reads only the
-buckets its new rows fall into (partition pruning), picks one row per key
-from old and new rows with a grouped ``max_by`` (combined partially on the
-map side, so a hot key never gathers in one task), checkpoints the result to
-cut its dependency on the files it replaces, and overwrites just those
-buckets (dynamic partition overwrite).  The write is one Spark job: if it
-fails, the committed buckets are the old ones.
+The table is split by a hash of its key, or by a date taken from it.  A merge reads
+only the parts its new rows fall into and picks one row per key from old and new
+rows with a grouped ``max_by``, which is combined partially before the shuffle, so a
+hot key never gathers in one task.  The result is a new version of the table: if the
+merge fails midway, readers keep the version before it.
 
-Each merge is idempotent (merging the same rows twice gives the same table),
-and a small log of merged batch ids lets streams and hourly jobs skip work
-that a restart replays.
+Merging the same rows twice gives the same table, and a merge named by ``run`` is
+done once, so streams and hourly jobs skip what a restart repeats.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.session import shared_root
+from orderlake.plans.versions import PART, VersionedTable
 
-BUCKET = "_bucket"
 SEQ = "_merge_seq"
 
 
@@ -33,14 +27,6 @@ def bucket_of(key: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table's rows with its bucket column, or None when it holds no data yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def merge_into(
     updates: DataFrame,
     path: str,
@@ -50,105 +36,50 @@ def merge_into(
     keep: str = "max",
     buckets: int = 16,
     partition: Column | None = None,
+    run: str | None = None,
 ) -> None:
     """Merge ``updates`` into the table at ``path`` by ``key``.
 
-    The table is partitioned by ``partition`` when given (an expression of
-    the key, such as a date for time-series tables, so late rows touch few
-    partitions), else by ``buckets`` hash buckets of the key.  The choice must
-    stay the same for the life of a table.
+    The table is split by ``partition`` when given (an expression of the key,
+    such as a date for time-series tables, so late rows touch few parts),
+    else into ``buckets`` by a hash of the key.  The choice must stay the same
+    for the life of a table.
 
     ``keep='max'`` (or ``'min'``) keeps, per key, the row with the greatest
     (least) ``order`` among stored and new rows, so an older delivery never
     replaces a newer one.  ``keep='new'`` lets any new row replace the stored
     one; among several new rows of one key the greatest ``order`` wins.
     """
-    spark = updates.sparkSession
-    shared_root(spark)
-    _check_layout(spark, path, "date" if partition is not None else f"hash{buckets}")
+    table = VersionedTable(updates.sparkSession, path)
+    layout, before = "date" if partition is not None else f"hash{buckets}", table.latest()
+    if before and before["layout"] != layout:
+        raise ValueError(f"table {path} is split by {before['layout']}, not {layout}")
+    if run and table.has_run(run):
+        return
     cols = list(updates.columns)
     part = partition if partition is not None else bucket_of(key, buckets)
-    new = updates.withColumn(BUCKET, part.cast("string")).withColumn(SEQ, F.lit(1))
-    touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    existing = read_table(spark, path)
-    if existing is not None:
-        old = (
-            existing.withColumn(BUCKET, F.col(BUCKET).cast("string"))
-            .filter(F.col(BUCKET).isin(touched))
-            .select(*cols, BUCKET)
-            .withColumn(SEQ, F.lit(0))
-        )
-        rows = old.unionByName(new)
-    else:
+    new = updates.withColumns({PART: F.coalesce(part.cast("string"), F.lit("none")), SEQ: F.lit(1)}).persist()
+    touched = [r[0] for r in new.select(PART).distinct().collect()]
+    if touched:
+        old = table.read(parts=touched)
         rows = new
-    if keep == "new":
-        rank = F.struct(F.col(SEQ), *[F.col(c) for c in order])
-        pick = F.max_by
-    elif keep == "max":
-        rank = F.struct(*[F.col(c) for c in order], F.col(SEQ))
-        pick = F.max_by
-    elif keep == "min":
-        rank = F.struct(*[F.col(c) for c in order], -F.col(SEQ))
-        pick = F.min_by
-    else:
-        raise ValueError(f"unknown keep mode {keep}")
-    row = F.struct(*[F.col(c) for c in cols], F.col(BUCKET))
-    merged = rows.groupBy(*key).agg(pick(row, rank).alias("r")).select("r.*").checkpoint()
-    (
-        merged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def _check_layout(spark: SparkSession, path: str, layout: str) -> None:
-    """Record the table's partition layout on first use; refuse a different one later.
-
-    A key's bucket depends on the bucket count, so merging with another
-    layout would leave one key in two partitions.
-    """
-    marker = os.path.join(os.path.dirname(path.rstrip("/")), "_" + os.path.basename(path.rstrip("/")) + "_layout")
-    try:
-        stored = spark.read.parquet(marker).first()
-    except AnalysisException:
-        stored = None
-    if stored is None:
-        spark.createDataFrame([(layout,)], "layout string").write.mode("overwrite").parquet(marker)
-    elif stored["layout"] != layout:
-        raise ValueError(f"table {path} is partitioned as {stored['layout']}, not {layout}")
+        if old is not None:
+            own_part = F.coalesce(part.cast("string"), F.lit("none"))
+            rows = old.select(*cols).withColumns({PART: own_part, SEQ: F.lit(0)}).unionByName(new)
+        place = [F.col(c) for c in order]
+        if keep == "new":
+            rank, pick = F.struct(F.col(SEQ), *place), F.max_by
+        elif keep == "max":
+            rank, pick = F.struct(*place, F.col(SEQ)), F.max_by
+        elif keep == "min":
+            rank, pick = F.struct(*place, -F.col(SEQ)), F.min_by
+        else:
+            raise ValueError(f"unknown keep mode {keep}")
+        row = F.struct(*[F.col(c) for c in cols], F.col(PART))
+        table.replace_parts(rows.groupBy(*key).agg(pick(row, rank).alias("r")).select("r.*"), touched, layout, run=run)
+    new.unpersist()
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """The table's rows without the bucket column."""
-    df = spark.read.parquet(path)
-    return df.drop(BUCKET)
-
-
-class BatchLog:
-    """Ids of a stream's batches already merged into its table.
-
-    Kept inside the stream's checkpoint: a new checkpoint numbers its batches
-    from 0 again, and none of those has been merged.
-    """
-
-    def __init__(self, spark: SparkSession, checkpoint: str):
-        self.spark = spark
-        self.path = os.path.join(checkpoint, "merged_batches")
-
-    def last(self) -> int | None:
-        try:
-            r = self.spark.read.parquet(self.path).agg(F.max("batch_id")).first()
-            return r[0]
-        except AnalysisException:
-            return None
-
-    def done(self, batch_id: int) -> bool:
-        last = self.last()
-        return last is not None and batch_id <= last
-
-    def record(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("append").parquet(self.path)
+    """The table's rows as the last merge left them."""
+    return VersionedTable(spark, path).read()

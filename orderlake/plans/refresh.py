@@ -18,11 +18,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.curate import curate
 from orderlake.operators.zone import require_raw_data
+from orderlake.plans.versions import VersionedTable
 from orderlake.schema import SERVING_SCHEMA
 from orderlake.sources.lake import read_stage, write_curated
 
@@ -49,18 +50,26 @@ def ensure_namespace(spark: SparkSession, name: str, location: str | None = None
 def replace_serving_table(df: DataFrame, namespace: str, table: str, location: str) -> None:
     """Replace every row of the serving table with ``df``'s serving columns.
 
-    The table is an external Parquet table at ``location``.  When it exists,
-    its rows are replaced with an insert-overwrite whose columns are selected
-    by name in the table's order; otherwise it is created.
+    The rows are written as a new version under ``location``, to which the table is
+    then pointed.  A reload that fails midway leaves the table with its old rows.
     """
-    spark = df.sparkSession
-    full = f"`{namespace}`.`{table}`"
     rows = project_serving(df) if "order_ts" not in df.columns else df.select(*SERVING_SCHEMA.fieldNames())
+    show_version(df.sparkSession, VersionedTable(df.sparkSession, location).replace(rows), namespace, table)
+
+
+def restore_serving_table(spark: SparkSession, version: int, namespace: str, table: str, location: str) -> None:
+    """Put the serving table back to the rows of an earlier reload, which are still stored."""
+    show_version(spark, VersionedTable(spark, location).restore(version), namespace, table)
+
+
+def show_version(spark: SparkSession, version: Row, namespace: str, table: str) -> None:
+    """Point the catalog's table to the files of one version."""
+    full, folder = f"`{namespace}`.`{table}`", version["parts"][0]["folder"]
     if spark.catalog.tableExists(f"{namespace}.{table}"):
-        cols = [f.name for f in spark.table(full).schema.fields]
-        rows.select(*cols).write.insertInto(full, overwrite=True)
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(full)
     else:
-        rows.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(full)
+        spark.catalog.createTable(f"{namespace}.{table}", path=folder, source="parquet", schema=SERVING_SCHEMA)
 
 
 def refresh(

@@ -10,7 +10,7 @@
 * continuous curation of newly landed raw files into the curated zone.
 
 Each query has its own checkpoint; restarts resume from it.  Merges into
-tables are idempotent and logged by batch id, so a micro-batch replayed
+tables name each batch by its checkpoint and id, so a micro-batch replayed
 after a failure changes nothing.
 """
 
@@ -23,7 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.orders import MONEY_DECIMAL, line_revenue, parse_order_ts
 from orderlake.operators.curate import curate
-from orderlake.plans.merge import BatchLog, merge_into
+from orderlake.plans.merge import merge_into
+from orderlake.plans.versions import VersionedTable
 from orderlake.schema import CURATED_PARTITIONS
 
 DELIVERY_ORDER = ("broker_ts", "partition", "offset")
@@ -61,9 +62,8 @@ def start_revenue_by_store(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("store_id", "orders", F.col("revenue_dec").cast("double").alias("total_revenue")).write.mode(
-            "overwrite"
-        ).parquet(out_path)
+        rows = batch.select("store_id", "orders", F.col("revenue_dec").cast("double").alias("total_revenue"))
+        VersionedTable(batch.sparkSession, out_path).replace(rows, run=f"{checkpoint} {batch_id}")
 
     return (
         totals.writeStream.outputMode("complete")
@@ -98,11 +98,8 @@ def start_windowed_revenue(
             F.sum(F.col("revenue").try_cast(MONEY_DECIMAL)).alias("revenue_dec"),
         )
     )
-    log = BatchLog(decoded.sparkSession, checkpoint)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if log.done(batch_id):
-            return
         rows = batch.select("window_start", "store_id", "orders", F.col("revenue_dec").cast("double").alias("revenue"))
         merge_into(
             rows,
@@ -110,8 +107,8 @@ def start_windowed_revenue(
             key=("window_start", "store_id"),
             keep="new",
             partition=F.date_format("window_start", "yyyy-MM-dd"),
+            run=f"{checkpoint} {batch_id}",
         )
-        log.record(batch_id)
 
     return (
         windows.writeStream.outputMode("update")
@@ -179,13 +176,10 @@ def start_delivery_table(
     stored row, so whatever the batch split, a delivery never replaces a
     row it should not, and the table holds every order id once.
     """
-    log = BatchLog(decoded.sparkSession, checkpoint)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if log.done(batch_id):
-            return
-        merge_into(batch, table_path, key=("order_id",), order=DELIVERY_ORDER, keep=keep, buckets=buckets)
-        log.record(batch_id)
+        run = f"{checkpoint} {batch_id}"
+        merge_into(batch, table_path, key=("order_id",), order=DELIVERY_ORDER, keep=keep, buckets=buckets, run=run)
 
     return (
         decoded.writeStream.foreachBatch(merge)

@@ -16,6 +16,7 @@ from orderlake.operators.quality import dedupe_curated_orders
 from orderlake.operators.zone import require_raw_data
 from orderlake.plans.compaction import compact, land_raw_records
 from orderlake.plans.incremental import curate_increment, curate_incrementally, upsert_incrementally
+from orderlake.plans.merge import read_merged
 from orderlake.plans.refresh import read_serving, refresh
 from orderlake.schema import RAW_ORDER_SCHEMA
 from orderlake.sources.lake import read_curated
@@ -26,7 +27,7 @@ from orderlake.streaming.orders import (
     start_stream_curation,
     start_windowed_revenue,
 )
-from orderlake.streaming.topic import ENVELOPE_SCHEMA, landing_metrics, message_stream, read_landed, start_landing
+from orderlake.streaming.topic import ENVELOPE_SCHEMA, QUARANTINE, RAW_ZONE, land_batch, land_daily, landing_metrics, message_stream, read_landed, start_landing
 from plain_avro import encode_record
 
 SCHEMA_2 = (
@@ -122,21 +123,18 @@ def _msg(oid, offset, minute, *, partition=0, price=10.0, ts="2025-10-01T10:00:0
 
 
 def test_landing_restart_lands_only_new(spark, scratch):
-    src = os.path.join(scratch, "topic")
-    raw, quarantine, cp = (os.path.join(scratch, p) for p in ("raw", "quarantine", "cp"))
+    src, root, cp = (os.path.join(scratch, p) for p in ("topic", "lake", "cp"))
+    raw, quarantine = os.path.join(root, RAW_ZONE), os.path.join(root, QUARANTINE)
     _envelopes(spark, [_msg("a", 1, 0), _msg("b", 2, 1), (b"x", b"\x07junk", "orders", 0, 3, dt.datetime(2025, 10, 1))], src)
-    for q in start_landing(message_stream(spark, folder=src), REGISTRY, raw, quarantine, cp):
-        q.awaitTermination()
+    start_landing(message_stream(spark, folder=src), REGISTRY, root, cp).awaitTermination()
     assert read_landed(spark, raw).count() == 2
     _envelopes(spark, [_msg("c", 4, 2), _msg("c", 5, 3)], src)
-    queries = start_landing(message_stream(spark, folder=src), REGISTRY, raw, quarantine, cp)
-    for q in queries:
-        q.awaitTermination()
+    start_landing(message_stream(spark, folder=src), REGISTRY, root, cp).awaitTermination()
     landed = read_landed(spark, raw)
     assert sorted(r.order_id for r in landed.collect()) == ["a", "b", "c", "c"]
     assert spark.read.parquet(quarantine).count() == 1
-    metrics = landing_metrics(spark, queries[0]).collect()
-    assert metrics and metrics[-1].rows_written == 2
+    metrics = landing_metrics(spark, root).orderBy("batch_id").collect()
+    assert [(m.messages, m.rows_written, m.set_aside_written) for m in metrics] == [(3, 2, 1), (2, 2, 0)]
     assert {c for c in landed.columns} >= {"arrival_year", "arrival_hour", "note"}
 
 
@@ -161,7 +159,7 @@ def test_delivery_tables_across_batches(spark, scratch):
             k = (m[5], m[3], m[4])
             if oid not in want or (k < want[oid] if keep == "min" else k > want[oid]):
                 want[oid] = k
-        got = {r.order_id: (r.broker_ts, r.partition, r.offset) for r in spark.read.parquet(table).collect()}
+        got = {r.order_id: (r.broker_ts, r.partition, r.offset) for r in read_merged(spark, table).collect()}
         assert got == want
 
 
@@ -187,9 +185,9 @@ def test_store_totals_and_windows_match_batch(spark, scratch):
     run()
     _envelopes(spark, msgs[2:] + [_msg("e", 5, 4, ts="2025-10-01T10:20:00")], src)
     run()
-    got = {r.store_id: (r.orders, r.total_revenue) for r in spark.read.parquet(totals).collect()}
+    got = {r.store_id: (r.orders, r.total_revenue) for r in read_merged(spark, totals).collect()}
     assert got == {"S1": (2, 40.0), "S2": (1, 20.0)}
-    w = {(r.window_start, r.store_id): r.orders for r in spark.read.parquet(windows).collect()}
+    w = {(r.window_start, r.store_id): r.orders for r in read_merged(spark, windows).collect()}
     assert w == {(dt.datetime(2025, 10, 1, 10), "S1"): 2, (dt.datetime(2025, 10, 1, 13), "S2"): 1}
 
 
@@ -366,7 +364,7 @@ def test_merge_refuses_a_different_layout(spark, scratch):
     merge_into(rows, table, key=("k",), order=("v",), buckets=4)
     with pytest.raises(ValueError):
         merge_into(rows, table, key=("k",), order=("v",), buckets=8)
-    assert spark.read.parquet(table).count() == 2
+    assert read_merged(spark, table).count() == 2
 
 
 def test_files_landing_late_in_a_finished_hour_are_taken(spark, raw_df, scratch):
@@ -389,7 +387,7 @@ def test_new_checkpoint_on_an_existing_table_merges_its_batches(spark, scratch):
         _envelopes(spark, [_msg(name, 1, 0)], src)
         decoded = decode_order_messages(message_stream(spark, folder=src), REGISTRY)
         start_delivery_table(decoded, table, os.path.join(scratch, f"cp-{name}")).awaitTermination()
-    assert {r.order_id for r in spark.read.parquet(table).collect()} == {"a", "b"}
+    assert {r.order_id for r in read_merged(spark, table).collect()} == {"a", "b"}
 
 
 def test_stage_with_its_own_types_is_cast(spark, raw_df, scratch):
@@ -399,3 +397,69 @@ def test_stage_with_its_own_types_is_cast(spark, raw_df, scratch):
     rows = curate(raw_df)
     rows.withColumn("quantity", F.col("quantity").cast("bigint")).write.partitionBy("order_date", "order_hour").parquet(stage)
     assert Counter(tuple(r) for r in read_stage(spark, stage).collect()) == Counter(tuple(r) for r in rows.collect())
+
+
+def test_a_batch_landed_again_replaces_its_rows(spark, scratch):
+    """A run that stopped between its two writes, or before its counts were stored, is repeated."""
+    rows = [_msg("a", 1, 0), _msg("b", 2, 70), (b"x", b"\x07junk", "orders", 0, 3, dt.datetime(2025, 10, 1))]
+    batch = spark.createDataFrame(rows, ENVELOPE_SCHEMA).withColumn("arrived_at", F.col("timestamp"))
+    for run in ("one", "two", "one", "two"):
+        land_batch(batch, REGISTRY, scratch, run)
+    landed = read_landed(spark, os.path.join(scratch, RAW_ZONE)).collect()
+    assert Counter((r.order_id, r.arrival_hour) for r in landed) == {("a", 10): 2, ("b", 11): 2}
+    assert spark.read.parquet(os.path.join(scratch, QUARANTINE)).count() == 2
+    assert landing_metrics(spark, scratch).count() == 2
+
+
+def test_daily_runs_account_for_every_message(spark, scratch):
+    rows = [_msg("a", 1, 0), _msg("b", 2, 1), (b"x", b"", "orders", 0, 3, dt.datetime(2025, 10, 1)), _msg("c", 4, 60 * 24), _msg("c", 5, 60 * 49)]
+    topic = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+    first = land_daily(topic.where("offset < 5"), REGISTRY, scratch).collect()
+    again = sorted(map(tuple, land_daily(topic, REGISTRY, scratch).collect()))
+    assert again == [("2025-10-01", 3, 1, 2, 0, 2), ("2025-10-02", 1, 0, 1, 0, 3), ("2025-10-03", 1, 0, 1, 0, 4)]
+    assert sorted(map(tuple, first)) == again[:2]
+
+
+def test_jobs_run_again_on_the_same_target_add_nothing(spark, sf0001):
+    from orderlake import jobs
+
+    for job in (jobs.ingest_order_topic, jobs.ingest_batch_metrics, jobs.incremental_curate_by_arrival, jobs.stream_upsert_latest_orders):
+        first = Counter(map(str, job(spark, sf0001).collect()))
+        assert first and Counter(map(str, job(spark, sf0001).collect())) == first
+
+
+def test_a_failed_change_leaves_the_version_before(spark, scratch, monkeypatch):
+    from orderlake.plans.merge import merge_into
+    from orderlake.plans.versions import VersionedTable
+
+    path = os.path.join(scratch, "table")
+    table = VersionedTable(spark, path)
+    rows = lambda *r: spark.createDataFrame(list(r), "k string, v int")
+    contents = lambda: sorted(map(tuple, read_merged(spark, path).collect()))
+    merge_into(rows(("a", 1), ("b", 2)), path, key=("k",), order=("v",), buckets=2, run="1")
+    with monkeypatch.context() as broken:  # stopped after the files are written, before the version counts
+        broken.setattr(VersionedTable, "_add", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            merge_into(rows(("a", 3), ("c", 1)), path, key=("k",), order=("v",), buckets=2, run="2")
+    assert contents() == [("a", 1), ("b", 2)]
+    for _ in range(2):  # the run is repeated, once more than needed
+        merge_into(rows(("a", 3), ("c", 1)), path, key=("k",), order=("v",), buckets=2, run="2")
+    assert contents() == [("a", 3), ("b", 2), ("c", 1)] and table.latest()["row_count"] == 3
+    assert table.restore(1)["version"] == 3 and table.restore(1)["version"] == 3
+    assert contents() == [("a", 1), ("b", 2)]
+
+
+def test_a_failed_reload_leaves_the_serving_rows(spark, raw_df, scratch):
+    from orderlake.plans.refresh import ensure_namespace, replace_serving_table, restore_serving_table
+
+    name, rows = ("reload_test", "orders", os.path.join(scratch, "orders")), curate(raw_df)
+    ensure_namespace(spark, name[0], scratch)
+    replace_serving_table(rows.where("order_id = 'a'"), *name)
+    with pytest.raises(Exception):
+        replace_serving_table(rows.withColumn("price", F.raise_error(F.lit("made up for this test")).cast("double")), *name)
+    count = lambda: read_serving(spark, *name[:2]).count()
+    assert count() == 3
+    replace_serving_table(rows, *name)
+    assert count() == rows.count()
+    restore_serving_table(spark, 1, *name)
+    assert count() == 3
