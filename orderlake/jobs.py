@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import curate as cur
 from orderlake.operators import reports as rep
 from orderlake.schema import describe_schema
-from orderlake.sources.tables import read_raw_orders, read_table
+from orderlake.sources.tables import job_folder, read_raw_orders, read_table
 
 
 def curated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -571,11 +571,10 @@ def _land(spark: SparkSession, data_dir: str, root: str | None) -> str:
     import os
 
     from orderlake.functions.avro import registered_value_schemas
-    from orderlake.session import job_folder
     from orderlake.sources.tables import read_contract_schemas, stream_source
     from orderlake.streaming.topic import message_stream, start_landing
 
-    root = root or job_folder(spark, "ingest", data_dir)
+    root = root or job_folder(spark, "ingest", data_dir, "order_messages")
     registry = registered_value_schemas(read_contract_schemas(spark, data_dir))
     stream = message_stream(spark, **stream_source(spark, data_dir, "order_messages"))
     start_landing(stream, registry, root, os.path.join(root, "_checkpoint")).awaitTermination()
@@ -601,10 +600,9 @@ def ingest_batch_metrics(spark: SparkSession, data_dir: str, root: str | None =
 
 def land_topic_in_daily_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the topic by one run per day, and account for every message run by run."""
-    from orderlake.session import job_folder
     from orderlake.streaming.topic import land_daily
 
-    return land_daily(*_topic(spark, data_dir), root or job_folder(spark, "daily-landing", data_dir))
+    return land_daily(*_topic(spark, data_dir), root or job_folder(spark, "daily-landing", data_dir, "order_messages"))
 
 
 def streaming_revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -612,10 +610,9 @@ def streaming_revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     import os
 
     from orderlake.plans.merge import read_merged
-    from orderlake.session import job_folder
     from orderlake.streaming.orders import start_revenue_by_store
 
-    root = job_folder(spark, "store-totals", data_dir)
+    root = job_folder(spark, "store-totals", data_dir, "order_messages")
     out = os.path.join(root, "totals")
     start_revenue_by_store(_decoded_stream(spark, data_dir), out, os.path.join(root, "_checkpoint")).awaitTermination()
     return read_merged(spark, out)
@@ -626,10 +623,9 @@ def windowed_store_revenue_stream(spark: SparkSession, data_dir: str) -> DataFra
     import os
 
     from orderlake.plans.merge import read_merged
-    from orderlake.session import job_folder
     from orderlake.streaming.orders import start_windowed_revenue
 
-    root = job_folder(spark, "store-windows", data_dir)
+    root = job_folder(spark, "store-windows", data_dir, "order_messages")
     table = os.path.join(root, "windows")
     start_windowed_revenue(_decoded_stream(spark, data_dir), table, os.path.join(root, "_checkpoint")).awaitTermination()
     return read_merged(spark, table).select("window_start", "store_id", "orders", "revenue")
@@ -639,10 +635,9 @@ def late_dropping_window_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Hourly store windows closed by a two-hour watermark; later messages dropped."""
     import os
 
-    from orderlake.session import job_folder
     from orderlake.streaming.orders import start_closing_windows
 
-    root = job_folder(spark, "closed-windows", data_dir)
+    root = job_folder(spark, "closed-windows", data_dir, "order_messages")
     out = os.path.join(root, "windows")
     start_closing_windows(
         _decoded_stream(spark, data_dir), out, os.path.join(root, "_checkpoint"), delay="2 hours"
@@ -657,10 +652,9 @@ def _delivery_table(spark: SparkSession, data_dir: str, keep: str) -> DataFrame:
 
     from orderlake.plans.merge import read_merged
     from orderlake.schema import DECODED_MESSAGE_COLUMNS
-    from orderlake.session import job_folder
     from orderlake.streaming.orders import start_delivery_table
 
-    root = job_folder(spark, f"deliveries-{keep}", data_dir)
+    root = job_folder(spark, f"deliveries-{keep}", data_dir, "order_messages")
     table = os.path.join(root, "orders")
     start_delivery_table(
         _decoded_stream(spark, data_dir), table, os.path.join(root, "_checkpoint"), keep=keep
@@ -684,13 +678,13 @@ def stream_curate_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     import os
 
     from orderlake.schema import RAW_ORDER_SCHEMA
-    from orderlake.session import job_folder, use_order_settings
+    from orderlake.session import use_order_settings
     from orderlake.sources.lake import read_curated
     from orderlake.sources.tables import stream_source
     from orderlake.streaming.orders import start_stream_curation
 
     use_order_settings(spark)
-    root = job_folder(spark, "stream-curated", data_dir)
+    root = job_folder(spark, "stream-curated", data_dir, "raw_orders")
     out = os.path.join(root, "orders")
     source = stream_source(spark, data_dir, "raw_orders")
     raw = spark.readStream.schema(RAW_ORDER_SCHEMA).option("pathGlobFilter", source["file_glob"]).parquet(source["folder"])
@@ -706,9 +700,8 @@ def incremental_curate_by_arrival(spark: SparkSession, data_dir: str) -> DataFra
     import os
 
     from orderlake.plans.incremental import curate_incrementally
-    from orderlake.session import job_folder
 
-    zone = os.path.join(job_folder(spark, "incremental-curated", data_dir), "orders")
+    zone = os.path.join(job_folder(spark, "incremental-curated", data_dir, "raw_orders"), "orders")
     return curate_incrementally(spark, read_raw_orders(spark, data_dir), zone, max_hours=1000)
 
 
@@ -717,9 +710,8 @@ def upsert_serving_by_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
     import os
 
     from orderlake.plans.incremental import upsert_incrementally
-    from orderlake.session import job_folder
 
-    table = os.path.join(job_folder(spark, "serving-merge", data_dir), "orders")
+    table = os.path.join(job_folder(spark, "serving-merge", data_dir, "raw_orders"), "orders")
     return upsert_incrementally(spark, read_raw_orders(spark, data_dir), table, max_hours=1000)
 
 

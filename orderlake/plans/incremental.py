@@ -85,7 +85,21 @@ def _next_files(raw: DataFrame, state: ArrivalState, max_hours: int | None) -> t
         hours = hours.orderBy("_arrival").limit(max_hours)
     cut = hours.agg(F.max("_arrival")).first()[0]
     files = files.filter(F.col("_arrival") <= F.lit(cut))
-    return keyed.join(files, list(FILE), "left_semi"), files, cut
+    return keyed.where(arrived_between(files.agg(F.min("_arrival")).first()[0], cut)).join(files, list(FILE), "left_semi"), files, cut
+
+
+def arrived_between(first: int | None, last: int | None) -> Column:
+    """A filter on the plain arrival columns, which the scan can use: all rows of these hours, and perhaps a few others."""
+    wanted, place = F.lit(True), 1_000_000
+    if not first:  # no new files, or some without an arrival hour
+        return wanted
+    for name in ARRIVAL_COLUMNS:
+        low, high = (n // place % (10_000 if name == "arrival_year" else 100) for n in (first, last))
+        wanted &= F.col(name).between(low, high)
+        if low != high:
+            break
+        place //= 100
+    return wanted
 
 
 def curate_increment(spark: SparkSession, raw: DataFrame, zone_path: str, max_hours: int | None = None) -> int | None:

@@ -10,7 +10,6 @@ its own.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import tempfile
 import uuid
@@ -85,11 +84,6 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def job_folder(spark: SparkSession, name: str, source: str) -> str:
-    """The folder in which a job keeps its tables and its position in ``source``: the same one in every run."""
-    return os.path.join(shared_root(spark), f"{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}")
-
-
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")

@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -103,16 +105,26 @@ def read_curated(spark: SparkSession, path: str, schema: StructType = CURATED_SC
 
 
 def read_stage(spark: SparkSession, path: str, schema: StructType = CURATED_SCHEMA) -> DataFrame:
-    """Read a stage whose writer may have chosen other types, such as 64-bit quantities.
+    """Read a stage whose writers chose types of their own, such as quantities as 64-bit numbers or text.
 
-    Files are read by their own types and cast to those of ``schema``.  Partition
-    columns are read as text, so that hour ``08`` keeps its zero.
+    Files of one write share their name's run id and their types, so one file of each
+    run tells how to read it.  Columns are matched by name and cast to ``schema``; a
+    value that doesn't fit is an error.  Partition columns are read as text, so that
+    hour ``08`` keeps its zero.
     """
-    reader = spark.read.option("pathGlobFilter", "*.parquet")
-    own = {f.name: f.dataType for f in reader.parquet(path).schema}
-    fields = [StructField(f.name, f.dataType if f.name in CURATED_PARTITIONS else own.get(f.name, f.dataType)) for f in schema]
-    rows = reader.schema(StructType(fields)).parquet(path)
-    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    files = list_files(spark, path, "*.parquet").where("length > 0").select("path", F.regexp_extract("path", r"([^/]+)$", 1).alias("name"))
+    run = F.regexp_extract("name", r"^part-\d+-([0-9a-f-]{36})", 1)
+    names = F.when(run != "", F.concat(F.lit("part-*-"), run, F.lit("*.parquet"))).otherwise(F.col("name"))
+    by_types: dict[str, tuple[StructType, list[str]]] = {}
+    for row in files.groupBy(names.alias("names")).agg(F.min("path").alias("one")).collect():  # one row per run
+        own = {f.name: f.dataType for f in spark.read.parquet(row["one"]).schema}
+        types = StructType([StructField(f.name, own.get(f.name, f.dataType)) for f in schema])
+        by_types.setdefault(types.json(), (types, []))[1].append(row["names"])
+    parts = []
+    for types, names in by_types.values():
+        rows = spark.read.schema(types).option("pathGlobFilter", "{" + ",".join(names) + "}").parquet(path)
+        parts.append(rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema]))
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
 
 
 def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:

@@ -7,13 +7,15 @@ drifted file fails loudly instead of changing column types.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake.schema import RAW_ORDER_SCHEMA
-from orderlake.session import use_order_settings
+from orderlake.session import shared_root, use_order_settings
+from orderlake.sources.lake import list_files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,6 +45,16 @@ def stream_source(spark: SparkSession, data_dir: str, name: str) -> dict[str, st
     return {"folder": data_dir, "file_glob": f"{name}.parquet"}
 
 
+def job_folder(spark: SparkSession, job: str, data_dir: str, name: str) -> str:
+    """The folder in which a job keeps its tables and its position in a table: the same one in every run.
+
+    A table is told by its oldest file, so it may grow; once it is replaced, the job
+    starts anew.
+    """
+    oldest = list_files(spark, table_path(data_dir, name)).orderBy("modificationTime", "path").first()
+    return os.path.join(shared_root(spark), f"{job}-{hashlib.sha256(str(oldest).encode()).hexdigest()[:12]}")
+
+
 def read_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone's records, read with the explicit raw order schema."""
     return read_table(spark, data_dir, "raw_orders", RAW_ORDER_SCHEMA)

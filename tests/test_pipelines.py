@@ -463,3 +463,26 @@ def test_a_failed_reload_leaves_the_serving_rows(spark, raw_df, scratch):
     assert count() == rows.count()
     restore_serving_table(spark, 1, *name)
     assert count() == 3
+
+
+def test_stage_files_of_different_types_load_together(spark, raw_df, scratch):
+    from orderlake.sources.lake import read_stage
+
+    rows, number = curate(raw_df), F.col("quantity")
+    for order, kind in (("a", "int"), ("c", "bigint"), ("d", "string"), ("e", "string")):
+        own = rows.where(F.col("order_id") == order).withColumns({"quantity": number.cast(kind), "price": F.col("price").cast("string" if order == "d" else "double")})
+        own.select(*sorted(own.columns, reverse=order == "c")).write.mode("append").partitionBy("order_date", "order_hour").parquet(scratch)
+    assert Counter(map(tuple, read_stage(spark, scratch).collect())) == Counter(map(tuple, rows.collect()))
+
+
+def test_an_increment_reads_its_own_arrival_hours(spark, raw_df, scratch):
+    from orderlake.plans.incremental import ArrivalState, _next_files, arrived_between
+
+    raw_df.write.parquet(f"{scratch}/raw")
+    batch, _, _ = _next_files(spark.read.parquet(f"{scratch}/raw"), ArrivalState(spark, f"{scratch}/zone"), 1)
+    plan = batch._jdf.queryExecution().optimizedPlan().toString()
+    assert all(f"({name}" in plan for name in ("arrival_year", "arrival_month", "arrival_day", "arrival_hour")), plan
+    hours = spark.createDataFrame([(2025, 12, 31, 23), (2026, 1, 1, 0), (2026, 1, 2, 5)], "arrival_year int, arrival_month int, arrival_day int, arrival_hour int")
+    assert hours.where(arrived_between(2025123123, 2026010100)).count() == 3
+    assert [r.arrival_hour for r in hours.where(arrived_between(2026010100, 2026010123)).collect()] == [0]
+    assert hours.where(arrived_between(0, 2026010100)).count() == 3
