@@ -19,7 +19,7 @@ def free_name(df: DataFrame, name: str) -> str:
 def bounded_sample(df: DataFrame, key: Column, most: int) -> DataFrame:
     """About ``most`` rows at most, the same ones for the same rows: those whose hash of ``key`` is low."""
     share = min(1.0, most / max(1, df.count()))
-    return df if share == 1 else df.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+    return df if share == 1 else df.where(F.xxhash64(key) < int(share * 2**64) - 2**63)
 
 
 def reading_tasks(listing: DataFrame, task_bytes: int = 32 << 20) -> int:

@@ -69,7 +69,7 @@ class LanguageModel:
             self.cache.clear()
         names, scores = [], []
         for words in split:
-            if not words or not self.languages:
+            if not self.languages or not any(c.isalpha() for w in words for c in w):  # fractions and the like are no letters
                 names.append(UNKNOWN)
                 scores.append(0.0)
                 continue
@@ -118,7 +118,7 @@ def train(
     languages = sorted({name for part in known for row in part for name in row["by"]})
     logs = []
     for part in known:
-        table = np.array([[row["by"].get(name, 0) for name in languages] for row in part], float).reshape(len(part), -1)
+        table = np.array([[row["by"].get(name, 0) for name in languages] for row in part], float).reshape(len(part), len(languages))
         logs.append(np.log((table + 0.5) / (table.sum(0) + 0.5 * len(part) + 1)))
     n_words = len(known[0])
     return LanguageModel(

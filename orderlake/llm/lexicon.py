@@ -185,8 +185,8 @@ def worker_encoder(key: str, vocab_text, lexicon) -> LexiconEncoder:
     return _encoders[key]
 
 
-def with_bpe(docs: DataFrame, vocab_path: str, text: str = "text", lexicon_words: int = 50_000) -> DataFrame:
-    """Adds ``bpe`` to each row: n_tokens, ids (little-endian unsigned 32-bit) and the decoded text.
+def with_bpe(docs: DataFrame, vocab_path: str, text: str = "text", lexicon_words: int = 50_000, decode: bool = True) -> DataFrame:
+    """Adds ``bpe`` to each row: n_tokens, ids (little-endian unsigned 32-bit) and, unless left out, the decoded text.
 
     ``lexicon_words`` bounds the compiled lexicon, which holds the corpus's most
     frequent units.  Null and empty texts have no ids and decode to an empty text.
@@ -202,11 +202,12 @@ def with_bpe(docs: DataFrame, vocab_path: str, text: str = "text", lexicon_words
     lexicon = context.broadcast(compile_lexicon({u.encode(): encoder.cache[u] for u in units}))
     key = uuid.uuid4().hex
 
-    @F.pandas_udf("n_tokens long, ids binary, decoded string")
+    @F.pandas_udf("n_tokens long, ids binary" + ", decoded string" * decode)
     def encode(texts: pd.Series) -> pd.DataFrame:
         worker = worker_encoder(key, sent_text, lexicon)
         ids = worker.encode(texts)
-        return pd.DataFrame({"n_tokens": [len(i) // 4 for i in ids], "ids": ids, "decoded": [worker.decode(i) for i in ids]})
+        found = {"n_tokens": [len(i) // 4 for i in ids], "ids": ids}
+        return pd.DataFrame(found | {"decoded": [worker.decode(i) for i in ids]} if decode else found)
 
     held = free_name(docs, "encoded")
     return docs.withColumn(held, encode.asNondeterministic()(F.col(f"`{text}`"))).withColumn("bpe", F.col(held)).drop(held)

@@ -3,17 +3,18 @@
 Documents whose shingle sets agree in all minimum hashes of some band share a block.
 Further hashes, independent of the bands, are then compared batch by batch: a pair
 is dropped as soon as the posterior probability that its similarity reaches the
-threshold falls below a chosen one.  What survives is verified on the full sets.
+threshold falls below a chosen one.  What survives is verified, first by parity bits,
+which show a lower bound of the difference, then on the full sets.
 
-Equal sets count as one.  The first rounds compare each block with one of its
-documents, which joins most copies; then all pairs of different components are
-compared in the blocks that are still open, large blocks in bounded parts.
+Equal sets count as one.  Each block is first compared with one of its documents,
+which joins most copies; then all pairs of different components are compared in the
+blocks that are still open, large blocks in bounded parts.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -33,7 +34,8 @@ BANDS, ROWS = 80, 8
 CHECKED, BATCH = 128, 32
 #: A pair is dropped when the threshold is less likely than this.
 MISS = 1e-7
-HUB_ROUNDS = 2
+#: Bits that show which of so many bins hold an odd number of shingles.
+PARITY = 2048
 #: Odd numbers; hash i of a shingle is its product with the i-th of them, modulo 2**32.
 FACTORS = np.random.default_rng(0).integers(1, 1 << 32, BANDS * ROWS + CHECKED, np.uint32) | np.uint32(1)
 
@@ -72,19 +74,25 @@ def least_matches(percent: int) -> list[int]:
     return least
 
 
-def likely(one: np.ndarray, others: np.ndarray, least: list[int]) -> np.ndarray:
-    """Places of the rows of ``others`` that no batch of hashes rules out; ``one`` is a row for all or one for each."""
+def parity(shingles: np.ndarray) -> bytes:
+    """Each shingle that two sets don't share changes one of these bits at most."""
+    return np.packbits(np.bincount(shingles & (PARITY - 1), minlength=PARITY).astype(np.uint8) & 1).tobytes()
+
+
+def likely(one: np.ndarray, others: np.ndarray, least: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Places and matches of the rows of ``others`` that no batch of hashes rules out; ``one`` is a row for all or one for each."""
     one = np.broadcast_to(one, others.shape)
     left, matches = np.arange(len(others)), np.zeros(len(others), np.int64)
     for i, needed in enumerate(least):
         batch = slice(i * BATCH, (i + 1) * BATCH)
         matches = matches + (one[left, batch] == others[left, batch]).sum(1)
         left, matches = left[matches >= needed], matches[matches >= needed]
-    return left
+    return left, matches
 
 
-def checked_hashes(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, CHECKED)
+def stacked(column: Iterable[bytes], kind: type = np.uint8) -> np.ndarray:
+    column = list(column)
+    return np.frombuffer(b"".join(column), kind).reshape(len(column), -1)
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -110,14 +118,16 @@ def likely_in_parts(parts: DataFrame, percent: int) -> DataFrame:
 
     def pairs(part: list[tuple]) -> Iterator[tuple[int, int]]:
         nodes, roots, sizes = (np.array([r[i] for r in part], np.int64) for i in range(3))
-        hashes = checked_hashes(pd.Series([r[4] for r in part]))
+        hashes, marks = stacked(r[4] for r in part), stacked((r[5] for r in part), np.uint64)
         for i in (i for i, r in enumerate(part) if r[3]):
             near = np.flatnonzero((roots != roots[i]) & (100 * sizes >= percent * sizes[i]) & (100 * sizes[i] >= percent * sizes))
-            for k in near[likely(hashes[i], hashes[near], least)].tolist():
+            near = near[likely(hashes[i], hashes[near], least)[0]]
+            differ = np.bitwise_count(marks[near] ^ marks[i]).sum(1, dtype=np.int64)
+            for k in near[(100 + percent) * differ <= (100 - percent) * (sizes[near] + sizes[i])].tolist():
                 yield min(nodes[i], nodes[k]), max(nodes[i], nodes[k])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (r for b in batches for r in zip(*(b[c] for c in ("block", "part", "node", "root", "n", "query", "checked"))))
+        rows = (r for b in batches for r in zip(*(b[c] for c in ("block", "part", "node", "root", "n", "query", "checked", "parity"))))
         found = (p for _, part in groupby(rows, itemgetter(0, 1)) for p in pairs([r[2:] for r in part]))
         while some := list(islice(found, 10_000)):
             yield pd.DataFrame(some, columns=["a", "b"])
@@ -137,14 +147,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     def node(shingles: np.ndarray) -> int | None:
         return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
 
-    @F.pandas_udf("node long, n long, bands array<long>, checked binary")
+    @F.pandas_udf("node long, n long, bands array<long>, checked binary, parity binary")
     def describe(texts: pd.Series) -> pd.DataFrame:
         found = [shingle_set(t, width) for t in texts]
         hashes = np.array([minimum_hashes(s) for s in found], np.uint32).reshape(-1, len(FACTORS))
         checked = (hashes[:, BANDS * ROWS :] >> np.uint32(8)).astype(np.uint8)
         return pd.DataFrame({
             "node": pd.array([node(s) for s in found], "Int64"), "n": [len(s) for s in found],
-            "bands": list(band_keys(hashes)), "checked": [c.tobytes() for c in checked]})
+            "bands": list(band_keys(hashes)), "checked": [c.tobytes() for c in checked], "parity": [parity(s) for s in found]})
 
     @F.pandas_udf("node long, shingles binary")
     def full_set(texts: pd.Series) -> pd.DataFrame:
@@ -160,7 +170,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     blocks = stored(blocks.join(different_blocks(blocks), "key"), "blocks")
     busy = stored(blocks.groupBy("node").agg(F.count("*").alias("busy")), "blocked")
     blocked = stored(rows.drop("key", "bands").join(busy, "node").dropDuplicates(["node"]), "blocked-hashes")
-    sizes, hashes = blocked.select("node", "n", "busy"), blocked.select("node", "checked")
+    sizes, hashes = blocked.select("node", "n", "busy"), blocked.select("node", "checked", "parity")
     # Only blocked documents need their full sets, which are as large as the texts.
     sets = docs.select(full_set.asNondeterministic()(content).alias("s")).select("s.*")
     sets = stored(sets.join(busy.select("node"), "node").dropDuplicates(["node"]), "blocked-sets")
@@ -176,20 +186,22 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     def joined(pairs: DataFrame) -> DataFrame:
         return components(linked(pairs, sets, percent).union(roots.select("node", "root")))
 
-    @F.pandas_udf("boolean")
-    def possible(a: pd.Series, b: pd.Series) -> pd.Series:
-        found = np.zeros(len(a), bool)
-        found[likely(checked_hashes(a), checked_hashes(b), least)] = True
+    @F.pandas_udf("long")
+    def matches(a: pd.Series, b: pd.Series) -> pd.Series:
+        found = np.zeros(len(a), np.int64)
+        if len(a):
+            left, same = likely(stacked(a), stacked(b), least)
+            found[left] = same
         return pd.Series(found)
 
-    for _ in range(HUB_ROUNDS):
-        now = open_blocks()
-        hubs = now.groupBy("key").agg(F.max(F.struct("busy", "node", "root", "n")).alias("hub"))
-        fits = (100 * F.col("n") >= percent * F.col("hub.n")) & (100 * F.col("hub.n") >= percent * F.col("n"))
-        pairs = now.join(hubs, "key").where(fits & (F.col("root") != F.col("hub.root"))).select("node", F.col("hub.busy").alias("busy"), F.col("hub.node").alias("hub")).distinct()
-        both = pairs.join(hashes, "node").join(hashes.select(F.col("node").alias("hub"), F.col("checked").alias("other")), "hub")
-        best = both.where(possible("checked", "other")).groupBy("node").agg(F.max(F.struct("busy", "hub")).alias("best"))
-        roots = joined(stored(best.select(F.col("node").alias("a"), F.col("best.hub").alias("b")), "pairs"))
+    now = open_blocks()
+    hubs = now.groupBy("key").agg(F.max(F.struct("busy", "node", "n")).alias("hub"))
+    fits = (100 * F.col("n") >= percent * F.col("hub.n")) & (100 * F.col("hub.n") >= percent * F.col("n"))
+    pairs = now.join(hubs, "key").where(fits & (F.col("node") != F.col("hub.node"))).select("node", F.col("hub.node").alias("hub")).distinct()
+    both = pairs.join(hashes.select("node", "checked"), "node").join(hashes.select(F.col("node").alias("hub"), F.col("checked").alias("other")), "hub")
+    found = both.select("node", "hub", matches("checked", "other").alias("matches")).where("matches > 0")
+    best = found.groupBy("node").agg(F.max(F.struct("matches", "hub")).alias("best"))
+    roots = joined(stored(best.select(F.col("node").alias("a"), F.col("best.hub").alias("b")), "pairs"))
 
     parts = complete_parts(open_blocks()).join(hashes, "node")
     roots = joined(stored(likely_in_parts(parts, percent), "pairs"))

@@ -119,15 +119,16 @@ class Range:
 
     def __init__(self, file, size: int, start: int):
         self.file, self.size, self.start = file, size, start
+        self.needed = start
         self.data = b""
 
     def at(self, position: int, n: int) -> bytes:
-        """Up to ``n`` bytes at ``position``, which never goes back before what was dropped."""
+        """Up to ``n`` bytes at ``position``; bytes before ``needed`` may be gone."""
         have = self.start + len(self.data)
         if position + n > have and have < self.size:
             more = self.file.read_at(min(max(READ_BYTES, position + n - have), self.size - have), have)
-            self.data = self.data[max(0, position - self.start) :] + more
-            self.start = max(self.start, position)
+            self.data = self.data[max(0, self.needed - self.start) :] + more
+            self.start = max(self.start, self.needed)
         offset = position - self.start
         return self.data[offset : offset + n]
 
@@ -155,6 +156,7 @@ def members(source: Range, start: int, end: int) -> Iterator[bytes]:
     """WARC records whose gzip member starts from ``start`` up to, not including, ``end``."""
     position = start
     while position < end:
+        source.needed = position  # a member that turns out to be none is searched again from here
         seen = source.at(position, min(FEED_BYTES, end - position + 2))
         found = seen.find(MAGIC)
         if found < 0:
@@ -165,6 +167,7 @@ def members(source: Range, start: int, end: int) -> Iterator[bytes]:
         position += found
         if position >= end:
             return
+        source.needed = position
         member = member_at(source, position)
         if member is None:
             position += 1

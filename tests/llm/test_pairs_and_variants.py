@@ -121,9 +121,7 @@ def similar_texts() -> list[str | None]:
     return texts + texts[9:12]
 
 
-@pytest.mark.parametrize("rounds", [0, 2])
-def test_minhash_groups(spark, monkeypatch, rounds):
-    monkeypatch.setattr(minhash, "HUB_ROUNDS", rounds)
+def test_minhash_groups(spark):
     texts = similar_texts()
     sets = [set(shingle_set(t, 2).tolist()) for t in texts]
     first = list(range(len(texts)))
@@ -152,5 +150,5 @@ def test_hashes_rule_out_unlike_sets_only():
             a, b = sets[: shared + extra], np.concatenate([sets[:shared], sets[shared + extra : shared + 2 * extra]])
             hashes = np.stack([minhash.minimum_hashes(x) for x in (a, b)])
             keys, checked = minhash.band_keys(hashes), (hashes[:, minhash.BANDS * minhash.ROWS :] >> 8).astype(np.uint8)
-            assert (len(minhash.likely(checked[0], checked[1:], least)) == 1) == passes
+            assert (len(minhash.likely(checked[0], checked[1:], least)[0]) == 1) == passes
             assert not passes or (keys[0] == keys[1]).any()
