@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.bpe import default_path
 from orderlake.llm.decontamination import with_contamination
-from orderlake.llm.frames import stored
+from orderlake.llm.frames import free_name, stored
 from orderlake.llm.jaccard_join import drop_near_duplicates
 from orderlake.llm.jobs import documents, table
 from orderlake.llm.lexicon import with_bpe
@@ -36,7 +36,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every string of 200 bytes that occurs more than once; n_chars follows the text."""
     prepare(spark)
-    return drop_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cut = drop_repeats(docs)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +49,14 @@ def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's number of tokens and its token ids, as little-endian unsigned 32-bit integers."""
+    """Add each text's number of tokens and its token ids, as little-endian unsigned 32-bit integers.
+
+    Columns of these names that are there already replace nothing: the new ones get
+    an underscore before their names.
+    """
     prepare(spark)
-    return with_bpe(docs, default_path()).select(*docs.columns, F.col("bpe.n_tokens").alias("n_tokens"), F.col("bpe.ids").alias("token_ids"))
+    encoded = with_bpe(docs.select(F.struct("*").alias("_row"), "text"), default_path(), decode=False)
+    return encoded.select("_row.*", F.col("bpe.n_tokens").alias(free_name(docs, "n_tokens")), F.col("bpe.ids").alias(free_name(docs, "token_ids")))
 
 
 STAGES = [
