@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import gzip
-import io
 import random
 
 import pytest
@@ -36,22 +35,18 @@ def test_a_small_share_of_a_huge_table_is_not_empty(spark):
 
 
 def test_no_record_is_lost_behind_a_false_start(monkeypatch):
-    """A made-up range that opens with the magic bytes of no member; it reads on before that shows."""
+    """A made-up range that opens like a gzip member with a long name; that it is none shows only among the records."""
     monkeypatch.setattr(warc, "READ_BYTES", 64)
     monkeypatch.setattr(warc, "FEED_BYTES", 64)
-    noise = random.Random(1).randbytes(3000)
-    false = gzip.compress(b"no record" + noise)
-    true = [gzip.compress(warc.VERSION + b" record %d" % i + noise[:500]) for i in range(3)]
-    data = false + b"".join(true)
+    noise = random.Random(1).randbytes(500)
+    records = [warc.VERSION + b" record %d" % i + noise for i in range(3)]
+    data = b"\x1f\x8b\x08\x08" + b"x" * 500 + b"".join(map(gzip.compress, records))
 
-    class File(io.BytesIO):
+    class File:
         def read_at(self, n, at):
             return data[at : at + n]
 
-    false_start = data[:10] + data[2000:]  # breaks off inside the member
-    assert [r[len(warc.VERSION) :][:9] for r in warc.members(warc.Range(File(), len(data), 0), 0, len(data))] == [b" record 0", b" record 1", b" record 2"]
-    data = false_start
-    assert len(list(warc.members(warc.Range(File(), len(data), 0), 0, len(data)))) == 3
+    assert list(warc.members(warc.Range(File(), len(data), 0), 0, len(data))) == records
 
 
 def test_languages_without_labels_or_letters(spark):
