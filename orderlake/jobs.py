@@ -598,6 +598,19 @@ def ingest_batch_metrics(spark: SparkSession, data_dir: str, root: str | None =
     return landing_metrics(spark, _land(spark, data_dir, root)).drop("run")
 
 
+def watch_order_topic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every message of the topic as it arrives, with its order or what is wrong with it."""
+    from orderlake.functions.avro import registered_value_schemas
+    from orderlake.sources.tables import read_contract_schemas, stream_source
+    from orderlake.streaming.topic import message_stream, start_watch
+
+    root = root or job_folder(spark, "watched-topic", data_dir, "order_messages")
+    registry = registered_value_schemas(read_contract_schemas(spark, data_dir))
+    stream = message_stream(spark, **stream_source(spark, data_dir, "order_messages"))
+    start_watch(stream, registry, f"{root}/messages", f"{root}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/messages")
+
+
 def land_topic_in_daily_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the topic by one run per day, and account for every message run by run."""
     from orderlake.streaming.topic import land_daily

@@ -90,6 +90,20 @@ def bad_messages(classified: DataFrame) -> DataFrame:
     )
 
 
+def watched_messages(classified: DataFrame) -> DataFrame:
+    """Every message with its order, or with what is wrong with it: ``state`` is order, empty or error."""
+    status = F.col("status")
+    fields = [c for c in (*CONTRACT_FIELDS, "note") if f"rec_{c}" in classified.columns]
+    return classified.select(
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("bigint").alias("offset"),
+        F.col("timestamp").alias("broker_ts"),
+        F.when(status == "ok", "order").when(status == "empty", "empty").otherwise("error").alias("state"),
+        F.when(~status.isin("ok", "empty"), status).alias("error"),
+        *[F.when(status == "ok", F.col(f"rec_{c}")).alias(c) for c in fields],
+    )
+
+
 def quarantine_bad_messages(messages: DataFrame, registry: dict[int, tuple[Field, ...]]) -> DataFrame:
     return bad_messages(classify_messages(messages, registry))
 

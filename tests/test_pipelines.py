@@ -27,7 +27,7 @@ from orderlake.streaming.orders import (
     start_stream_curation,
     start_windowed_revenue,
 )
-from orderlake.streaming.topic import ENVELOPE_SCHEMA, QUARANTINE, RAW_ZONE, land_batch, land_daily, landing_metrics, message_stream, read_landed, start_landing
+from orderlake.streaming.topic import ENVELOPE_SCHEMA, QUARANTINE, RAW_ZONE, land_batch, land_daily, landing_metrics, message_stream, read_landed, start_landing, start_watch
 from plain_avro import encode_record
 
 SCHEMA_2 = (
@@ -486,3 +486,16 @@ def test_an_increment_reads_its_own_arrival_hours(spark, raw_df, scratch):
     assert hours.where(arrived_between(2025123123, 2026010100)).count() == 3
     assert [r.arrival_hour for r in hours.where(arrived_between(2026010100, 2026010123)).collect()] == [0]
     assert hours.where(arrived_between(0, 2026010100)).count() == 3
+
+
+def test_watch_shows_each_message_once(spark, scratch):
+    src, out, cp = (os.path.join(scratch, p) for p in ("topic", "seen", "cp"))
+    at = dt.datetime(2025, 10, 1)
+    batches = [[_msg("a", 1, 0), (b"x", b"\x07junk", "orders", 0, 2, at)], [(None, None, "orders", 0, 3, at), _msg("", 4, 1)]]
+    shown = []
+    for batch in batches:
+        _envelopes(spark, batch, src)
+        start_watch(message_stream(spark, folder=src), REGISTRY, out, cp).awaitTermination()
+        shown.append(sorted((r.offset, r.state, r.error, r.order_id) for r in spark.read.parquet(out).collect()))
+    assert shown[0] == [(1, "order", None, "a"), (2, "error", "bad_magic", None)]
+    assert shown[1] == [*shown[0], (3, "empty", None, None), (4, "order", None, "")]
