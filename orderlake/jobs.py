@@ -553,6 +553,18 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(read_raw_lines(spark, data_dir))
 
 
+def curate_untyped_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate raw JSON text without a given schema, keeping numbers sent as text or with fractions.
+
+    The type found for every field is kept in a table beside the curated zone.
+    """
+    from orderlake.plans.curation import curate_untyped_zone
+    from orderlake.session import run_folder
+    from orderlake.sources.tables import read_raw_lines
+
+    return curate_untyped_zone(read_raw_lines(spark, data_dir), run_folder(spark, "untyped-zone"))
+
+
 # --- Streams --------------------------------------------------------------------
 
 
@@ -598,6 +610,51 @@ def ingest_batch_metrics(spark: SparkSession, data_dir: str, root: str | None =
     return landing_metrics(spark, _land(spark, data_dir, root)).drop("run")
 
 
+def refresh_from_topic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The whole flow from the topic: land new messages, curate the raw zone, publish the stage, reload the serving table.
+
+    Returns the serving table.  The run fails before curation when the raw zone holds no data.
+    """
+    import hashlib
+    import logging
+
+    from orderlake.plans.refresh import read_serving, refresh
+    from orderlake.sources.lake import zone_objects
+    from orderlake.streaming.topic import RAW_ZONE, read_landed
+
+    root = _land(spark, data_dir, root)
+    namespace = f"topic_{hashlib.sha256(root.encode()).hexdigest()[:8]}"
+    raw = read_landed(spark, f"{root}/{RAW_ZONE}")
+    loaded = refresh(spark, raw, zone_objects(spark, root), f"{root}/stage/orders", f"{root}/serving/orders", namespace)
+    logging.getLogger(__name__).info("the serving table holds %d rows", loaded.first()["row_count"])
+    return read_serving(spark, namespace)
+
+
+def recover_quarantined_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Orders of messages whose frame is wrong but whose body is whole, landed in the raw zone."""
+    from orderlake.streaming.topic import land_recovered
+
+    return land_recovered(*_topic(spark, data_dir), root or job_folder(spark, "recovered", data_dir, "order_messages"))
+
+
+def stream_publish_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish raw JSON records that meet the message contract as they arrive; the messages published so far.
+
+    A further run on the same ``root`` publishes only records that arrived since.
+    """
+    from orderlake.functions.avro import registered_value_schemas
+    from orderlake.sources.json_lines import RECORD_KEY
+    from orderlake.sources.tables import read_contract_schemas, read_raw_lines, stream_source
+    from orderlake.streaming.publish import read_published, start_publishing
+
+    root = root or job_folder(spark, "published", data_dir, "raw_order_lines")
+    registry = registered_value_schemas(read_contract_schemas(spark, data_dir))
+    source = stream_source(spark, data_dir, "raw_order_lines")
+    reader = spark.readStream.schema(read_raw_lines(spark, data_dir).schema).option("pathGlobFilter", source["file_glob"])
+    start_publishing(reader.parquet(source["folder"]), registry[1], 1, root, f"{root}/_checkpoint").awaitTermination()
+    return read_published(spark, root).select(*RECORD_KEY, "key", "value")
+
+
 def watch_order_topic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every message of the topic as it arrives, with its order or what is wrong with it."""
     from orderlake.functions.avro import registered_value_schemas

@@ -22,7 +22,7 @@ from orderlake.functions.avro import (
     frame_schema_id,
     union_fields,
 )
-from orderlake.schema import CONTRACT_FIELDS, DECODED_MESSAGE_COLUMNS
+from orderlake.schema import CONTRACT_FIELDS, DECODED_MESSAGE_COLUMNS, ORDER_SCHEMA
 
 
 def message_key(key: Column) -> Column:
@@ -90,6 +90,35 @@ def bad_messages(classified: DataFrame) -> DataFrame:
     )
 
 
+def recover_messages(classified: DataFrame, registry: dict[int, tuple[Field, ...]]) -> DataFrame:
+    """Non-empty messages that do not decode, with the order of those whose body is whole.
+
+    The frame is ignored: where the bytes after it are exactly one record of a registered
+    schema, ``recovered`` is true and ``schema_id`` names that schema, the lowest if
+    several fit.  Such messages come from producers that write a wrong frame.
+    """
+    value = F.when(F.length("value") > FRAME_HEADER_BYTES, F.col("value"))
+    bad = classified.where(~F.col("status").isin("ok", "empty"))
+    tried = bad.select("*", *[body_decoder({i: fields})(F.lit(i), value).alias(f"_as_{i}") for i, fields in sorted(registry.items())])
+
+    def fitting(name: str, kind: str) -> Column:
+        found = F.lit(None).cast(kind)
+        for i, fields in sorted(registry.items(), reverse=True):
+            own = F.lit(i) if name == "schema_id" else F.col(f"_as_{i}.{name}") if name in {f.name for f in fields} else F.lit(None)
+            found = F.when(F.col(f"_as_{i}.body_ok"), own.cast(kind)).otherwise(found)
+        return found.alias(name)
+
+    kinds = {f.name: f.dataType.simpleString() for f in ORDER_SCHEMA} | {"note": "string"}
+    return tried.select(
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("bigint").alias("offset"),
+        F.col("timestamp").alias("broker_ts"),
+        F.col("status").alias("reason"),
+        fitting("schema_id", "int"),
+        *[fitting(*k) for k in kinds.items()],
+    ).withColumn("recovered", F.col("schema_id").isNotNull())
+
+
 def watched_messages(classified: DataFrame) -> DataFrame:
     """Every message with its order, or with what is wrong with it: ``state`` is order, empty or error."""
     status = F.col("status")
@@ -160,13 +189,14 @@ def publishable(raw: DataFrame) -> Column:
     return cond
 
 
-def publish_messages(raw: DataFrame, fields: tuple[Field, ...], schema_id: int) -> DataFrame:
-    """Keyed topic messages for rows meeting the contract: UTF-8 key, framed Avro value."""
+def publish_messages(raw: DataFrame, fields: tuple[Field, ...], schema_id: int, *others: str) -> DataFrame:
+    """Keyed topic messages for rows meeting the contract: UTF-8 key, framed Avro value, and ``others`` of their columns."""
     encode = body_encoder(fields, schema_id)
     names = [f.name for f in fields]
     return raw.filter(publishable(raw)).select(
         F.encode(F.col("order_id"), "UTF-8").alias("key"),
         encode(F.struct(*[F.col(n) for n in names])).alias("value"),
+        *others,
     )
 
 
@@ -205,20 +235,21 @@ def schema_compatibility(contract_schemas: DataFrame) -> DataFrame:
 
     # Each field object as a map of its keys to JSON text: a union type reads as
     # its JSON array text, and a "default" key is present even when its value
-    # is null.
+    # is null.  Schemas that are not records have no fields.
     doc = F.from_json("schema_text", "struct<fields: array<map<string, string>>>")
+    listed = F.coalesce(doc["fields"], F.array().cast("array<map<string, string>>"))
     fields = contract_schemas.select(
         "subject",
         "version",
         F.transform(
-            doc["fields"],
+            listed,
             lambda f: F.struct(
                 f["name"].alias("name"),
                 f["type"].alias("type"),
                 F.map_contains_key(f, F.lit("default")).alias("has_default"),
             ),
         ).alias("fields"),
-    ).filter(F.col("fields").isNotNull())
+    )
     w = Window.partitionBy("subject").orderBy("version")
     paired = fields.select(
         "subject",

@@ -116,9 +116,9 @@ def drinks_by_store(df: DataFrame) -> DataFrame:
     )
 
 
-def preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """Any ``n`` rows, values whole; the limit is pushed into the scan."""
-    return df.limit(n)
+def preview(df: DataFrame, n: int = 5, order_by: tuple[str, ...] = ()) -> DataFrame:
+    """``n`` rows, values whole: the first by ``order_by``, or any, for which the limit is pushed into the scan."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
 # --- Time series ----------------------------------------------------------------

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.curate import curate, split_rejects
 from orderlake.schema import describe_schema
+from orderlake.sources.json_lines import json_records
 from orderlake.sources.lake import read_curated, write_curated
+from orderlake.sources.untyped import found_types, untyped_orders
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +48,19 @@ def curate_zone(
     return read_curated(spark, curated_path)
 
 
+def curate_untyped_zone(lines: DataFrame, root: str) -> DataFrame:
+    """Curate raw JSON lines whose producers don't keep to the contract's types, into ``<root>/orders``.
+
+    The types found (field, type, records) go to ``<root>/types``.  Returns the zone read
+    back, in which quantities may have fractions.
+    """
+    records = json_records(lines)
+    found_types(records).write.mode("overwrite").parquet(os.path.join(root, "types"))
+    curated = curate(untyped_orders(records))
+    write_curated(curated, os.path.join(root, "orders"))
+    return read_curated(lines.sparkSession, os.path.join(root, "orders"), curated.schema)
+
+
 def quarantine_rejects(spark: SparkSession, raw: DataFrame, zone_root: str) -> DataFrame:
     """Write the rows curation drops to ``<zone_root>/rejects`` and read them back."""
     path = os.path.join(zone_root, "rejects")

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -63,18 +63,17 @@ class VersionedTable:
         rows.write.parquet(folder)
         return self._add(operation, run, "whole", [("", folder, self.spark.read.schema(rows.schema).parquet(folder).count())])
 
-    def replace_parts(self, rows: DataFrame, touched: Iterable[str], layout: str, operation: str = "merge", run: str | None = None) -> Row:
+    def replace_parts(self, rows: DataFrame, touched: Collection[str], layout: str, operation: str = "merge", run: str | None = None) -> Row:
         """Replace the ``touched`` parts by ``rows``, which name theirs in the column PART.
 
-        Writers take about equal shares of the rows, however few parts there are.
+        A touched part without rows goes.  Writers take about equal shares of the rows, however few parts there are.
         """
         folder, before = self._new_folder(), self.latest()
         rows.hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
-        schema = StructType([f for f in rows.schema if f.name != PART])
-        parts = {p["part"]: tuple(p) for p in (before["parts"] if before else [])}
-        for part in touched:
-            own = f"{folder}/{PART}={part}"
-            parts[part] = (part, own, self.spark.read.schema(schema).parquet(own).count())
+        parts = {p["part"]: tuple(p) for p in (before["parts"] if before else []) if p["part"] not in touched}
+        schema = StructType([f for f in rows.schema if f.name != PART]).add(PART, "string")
+        for part, n in self.spark.read.schema(schema).parquet(folder).groupBy(PART).count().collect():  # one row per part
+            parts[part] = (part, f"{folder}/{PART}={part}", n)
         return self._add(operation, run, layout, list(parts.values()))
 
     def restore(self, version: int) -> Row:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from orderlake.schema import CONTRACT_FIELDS
 
 STRING_FIELDS = ("order_id", "store_id", "system", "drink", "timestamp", "customer_id")
+RECORD_KEY = ("file_key", "line_no", "element")
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -67,32 +68,17 @@ def json_records(lines: DataFrame) -> DataFrame:
     ``vals`` maps field name to its variant value, ``raw`` to its raw JSON
     text (string values unquoted).
     """
-    parsed = parse_lines(lines)
-    objects = parsed.filter(F.col("kind") == "object").select(
-        "file_key",
-        "line_no",
-        F.lit(0).alias("element"),
-        F.expr("try_variant_get(v, '$', 'map<string,variant>')").alias("vals"),
-        F.from_json("text", "map<string,string>").alias("raw"),
-    )
-    arrays = parsed.filter(F.col("kind") == "array").select(
-        "file_key",
-        "line_no",
-        F.expr("try_variant_get(v, '$', 'array<variant>')").alias("items"),
-        F.from_json("text", "array<string>").alias("raw_items"),
-    )
-    elements = arrays.select(
-        "file_key", "line_no", "raw_items", F.posexplode("items").alias("pos", "item")
-    ).filter(F.schema_of_variant("item").startswith("OBJECT"))
-    from_arrays = elements.select(
+    array = F.col("kind") == "array"
+    values = F.when(array, F.expr("try_variant_get(v, '$', 'array<variant>')")).otherwise(F.array("v"))
+    texts = F.when(array, F.from_json("text", "array<string>")).otherwise(F.array("text"))
+    items = parse_lines(lines).where(F.col("kind").isin("object", "array")).select(
+        "file_key", "line_no", "kind", F.posexplode(F.arrays_zip(values.alias("value"), texts.alias("text"))).alias("pos", "item"))
+    return items.where(F.schema_of_variant("item.value").startswith("OBJECT")).select(
         "file_key",
-        "line_no",
-        (F.col("pos") + 1).cast("int").alias("element"),
-        F.expr("try_variant_get(item, '$', 'map<string,variant>')").alias("vals"),
-        F.from_json(F.element_at("raw_items", F.col("pos") + 1), "map<string,string>").alias("raw"),
-    )
-    return objects.unionByName(from_arrays).select(
-        F.col("file_key"), F.col("line_no").cast("int").alias("line_no"), F.col("element").cast("int"), "vals", "raw"
+        F.col("line_no").cast("int").alias("line_no"),
+        F.when(array, F.col("pos") + 1).otherwise(0).cast("int").alias("element"),
+        F.expr("try_variant_get(item.value, '$', 'map<string,variant>')").alias("vals"),
+        F.from_json("item.text", "map<string,string>").alias("raw"),
     )
 
 
@@ -120,7 +106,7 @@ def typed_fields() -> list[Column]:
 
 def read_json_records(lines: DataFrame) -> DataFrame:
     """Typed order records of raw JSON text: file_key, line_no, element and the eight fields."""
-    return json_records(lines).select("file_key", "line_no", "element", *typed_fields())
+    return json_records(lines).select(*RECORD_KEY, *typed_fields())
 
 
 def unparseable_lines(lines: DataFrame) -> DataFrame:
@@ -147,33 +133,23 @@ def contract_violations() -> Column:
     return F.array_compact(F.array(*checks))
 
 
+def checked_records(lines: DataFrame) -> DataFrame:
+    """Typed order records with ``valid`` and the failing contract fields in ``bad_fields``."""
+    checked = json_records(lines).select(*RECORD_KEY, contract_violations().alias("bad_fields"), *typed_fields())
+    return checked.withColumn("valid", F.size("bad_fields") == 0)
+
+
 def validate_records(lines: DataFrame) -> DataFrame:
     """Every record with ``valid`` and the failing contract fields in ``bad_fields``."""
-    return json_records(lines).select(
-        "file_key",
-        "line_no",
-        "element",
-        contract_violations().alias("bad_fields"),
-    ).select("file_key", "line_no", "element", (F.size("bad_fields") == 0).alias("valid"), "bad_fields")
+    return checked_records(lines).select(*RECORD_KEY, "valid", "bad_fields")
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Records per (top-level field, JSON type), plus 'missing' for absent contract fields."""
-    recs = json_records(lines)
-    present = recs.select(
-        F.explode(
-            F.transform(
-                F.map_keys("vals"),
-                lambda k: F.struct(
-                    k.alias("field"),
-                    json_type(F.schema_of_variant(F.col("vals")[k]), F.col("raw")[k]).alias("json_type"),
-                ),
-            )
-        ).alias("f")
-    ).select("f.field", "f.json_type")
-    missing = recs.select(
-        F.explode(
-            F.filter(F.array(*[F.lit(f) for f in CONTRACT_FIELDS]), lambda k: ~F.map_contains_key("vals", k))
-        ).alias("field")
-    ).select("field", F.lit("missing").alias("json_type"))
-    return present.unionByName(missing).groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("records"))
+    def seen(k: Column) -> Column:
+        return F.struct(k.alias("field"), json_type(F.schema_of_variant(F.col("vals")[k]), F.col("raw")[k]).alias("json_type"))
+
+    absent = F.filter(F.array(*map(F.lit, CONTRACT_FIELDS)), lambda k: ~F.map_contains_key("vals", k))
+    missing = F.transform(absent, lambda k: F.struct(k.alias("field"), F.lit("missing").alias("json_type")))
+    fields = json_records(lines).select(F.inline(F.concat(F.transform(F.map_keys("vals"), seen), missing)))
+    return fields.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("records"))

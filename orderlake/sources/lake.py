@@ -138,6 +138,13 @@ def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataF
     return reader.load(path).select("path", "length", "modificationTime")
 
 
+def zone_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The files under a lake's root folder as an object listing: keys relative to it, sizes and write times."""
+    start = spark._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/") + "/"
+    key = F.substring_index("path", start, -1)
+    return list_files(spark, root).select(key.alias("object_key"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("last_modified"))
+
+
 def require_files(spark: SparkSession, path: str, glob: str = "*.json") -> int:
     """Count non-empty files matching ``glob`` under ``path``; raise when there are none.
 
