@@ -15,6 +15,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import accumulate, groupby
 
 import numpy as np
 
@@ -146,12 +147,20 @@ class UnitEncoder:
             self.cache[u] = array("I", e.ids).tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Ids of whole texts; a null or empty text has none.  Long texts are encoded slice by slice."""
+        """Ids of whole texts; a null or empty text has none.
+
+        About SLICE_CHARS are split into units at a time: several short texts together,
+        or a slice of a long one.
+        """
         texts = list(texts)
-        long = {i: b"".join(self.encode_together([part])[0] for part in slices(t))
-                for i, t in enumerate(texts) if t and len(t) > SLICE_CHARS}
-        rest = self.encode_together([None if i in long else t for i, t in enumerate(texts)])
-        return [long.get(i, ids) for i, ids in enumerate(rest)]
+        done: list[bytes] = []
+        for _, group in groupby(zip(texts, accumulate(len(t or "") for t in texts)), lambda t: t[1] // SLICE_CHARS):
+            together = [t for t, _ in group]
+            if len(together) > 1 and len(together[0] or "") <= SLICE_CHARS:
+                done += self.encode_together(together)
+            else:
+                done += [b"".join(self.encode_together([part])[0] for part in slices(t)) for t in together]
+        return done
 
     def encode_together(self, texts: list[str | None]) -> list[bytes]:
         """Ids of texts whose units are all held at once."""

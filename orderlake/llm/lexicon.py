@@ -14,6 +14,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -46,7 +47,7 @@ class Lexicon:
                 parts.append((part.dtype, file.tell(), part.size))
                 file.write(part.tobytes() + bytes(-part.nbytes % 8 or 8))
             file.flush()
-            return Lexicon(*(np.memmap(file, t, "r", at, (n,)) for t, at, n in parts))
+            return Lexicon(*(np.asarray(np.memmap(file, t, "r", at, (n,))) for t, at, n in parts))
 
     def find(self, words: list[bytes]) -> np.ndarray:
         """Each word's number in the lexicon, or -1."""
@@ -68,8 +69,10 @@ class Lexicon:
             number[go] += self.skips[at]
         return np.where(alive & self.final[state], number, -1)
 
-    def ids_of(self, number: int) -> bytes:
-        return self.ids[self.starts[number] : self.starts[number + 1]].tobytes()
+    def ids_of(self, numbers: np.ndarray) -> list[bytes]:
+        """Token ids of the words with these numbers."""
+        data = memoryview(self.ids)
+        return [data[a:b].tobytes() for a, b in zip(self.starts[numbers].tolist(), self.starts[numbers + 1].tolist())]
 
 
 def compile_lexicon(entries: dict[bytes, bytes]) -> Lexicon:
@@ -131,13 +134,10 @@ class LexiconEncoder(UnitEncoder):
         new = list(units)
         if not new:
             return
-        rest = []
-        for unit, number in zip(new, self.lexicon.find([u.encode() for u in new]).tolist()):
-            if number < 0:
-                rest.append(unit)
-            else:
-                self.cache[unit] = self.lexicon.ids_of(number)
-        super().learn(rest)
+        numbers = self.lexicon.find([u.encode() for u in new])
+        known = numbers >= 0
+        self.cache.update(zip(compress(new, known.tolist()), self.lexicon.ids_of(numbers[known])))
+        super().learn(compress(new, (~known).tolist()))
 
     def decode(self, ids: bytes) -> str:
         """The text of ids, special tokens included."""
