@@ -241,10 +241,11 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     return copied.union(found.where("doc is not null").select("doc", "low", "high")).union(merged)
 
 
-def with_repeats_cut(docs: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
+def with_repeats_cut(docs: DataFrame, text: str = "text", length: int = 200, decode: bool = False) -> DataFrame:
     """Adds ``repeats`` to each row: n_bytes, n_removed, n_spans and ``kept``, the remaining bytes.
 
-    Texts are UTF-8 bytes; matches never cross texts, and all copies of a repeated
+    With ``decode`` they come as ``text`` instead, without characters of which only
+    some bytes are left.  Texts are UTF-8 bytes; matches never cross texts, and all copies of a repeated
     string go.  A null or empty text has no bytes.  Texts and strings are told apart
     by 64-bit hashes.  Rows and other columns stay as they are; an existing column
     named ``repeats`` is replaced.
@@ -254,7 +255,9 @@ def with_repeats_cut(docs: DataFrame, text: str = "text", length: int = 200) ->
     key, held = free_name(docs, "text_key"), free_name(docs, "spans")
     by_text = stored(found.groupBy(F.col("doc").alias(key)).agg(F.collect_set(F.struct("low", "high")).alias(held)), "repeated-spans")
 
-    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
+    last = "text" if decode else "kept"
+
+    @F.pandas_udf(f"n_bytes long, n_removed long, n_spans long, {last} {'string' if decode else 'binary'}")
     def cut(texts: pd.Series, marks: pd.Series) -> pd.DataFrame:
         rows = []
         for t, found in zip(texts, marks):
@@ -266,8 +269,8 @@ def with_repeats_cut(docs: DataFrame, text: str = "text", length: int = 200) ->
                 at = max(at, high)
             kept.append(data[at:])
             rest = b"".join(kept)
-            rows.append((len(data), len(data) - len(rest), n, rest))
-        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+            rows.append((len(data), len(data) - len(rest), n, rest.decode("utf-8", "ignore") if decode else rest))
+        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", last])
 
     joined = docs.drop("repeats").withColumn(key, text_key(column)).join(by_text, key, "left")
     result = free_name(joined, "cut_text")
@@ -279,13 +282,8 @@ def drop_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Data
 
     Characters of which only some bytes are left are dropped.  Null texts stay null.
     """
-
-    @F.pandas_udf("string")
-    def decoded(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: b.decode("utf-8", "ignore"))
-
     column = F.col(f"`{text}`")
     changed = F.col("repeats.n_removed") > 0
-    whole = with_repeats_cut(docs.withColumnRenamed("repeats", earlier := free_name(docs, "own_repeats")), text, length)
-    rest = whole.withColumn(text, F.when(column.isNull(), column).otherwise(decoded("repeats.kept")))
+    whole = with_repeats_cut(docs.withColumnRenamed("repeats", earlier := free_name(docs, "own_repeats")), text, length, decode=True)
+    rest = whole.withColumn(text, F.when(column.isNull(), column).otherwise(F.col("repeats.text")))
     return rest.where(~changed | column.rlike(r"[^\x20\x09-\x0D]")).drop("repeats").withColumnRenamed(earlier, "repeats")
