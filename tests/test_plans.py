@@ -40,3 +40,13 @@ def test_listing_jobs_read_only_what_they_need(spark, sf001):
 def test_json_text_parsing_stays_in_jvm(spark, sf001):
     plan = _plan(jobs.schema_drift_report(spark, sf001))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_price_outliers_leave_rows_where_they_are_read(spark, sf0001):
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.price_outliers(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1, plan
