@@ -63,13 +63,16 @@ class VersionedTable:
         rows.write.parquet(folder)
         return self._add(operation, run, "whole", [("", folder, self.spark.read.schema(rows.schema).parquet(folder).count())])
 
-    def replace_parts(self, rows: DataFrame, touched: Collection[str], layout: str, operation: str = "merge", run: str | None = None) -> Row:
+    def replace_parts(
+        self, rows: DataFrame, touched: Collection[str], layout: str, operation: str = "merge", run: str | None = None, dealt: bool = False,
+    ) -> Row:
         """Replace the ``touched`` parts by ``rows``, which name theirs in the column PART.
 
-        A touched part without rows goes.  Writers take about equal shares of the rows, however few parts there are.
+        A touched part without rows goes.  Writers take about equal shares of the rows, however few parts there are;
+        rows that are ``dealt`` out like that already are written by the tasks that have them.
         """
         folder, before = self._new_folder(), self.latest()
-        rows.hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
+        (rows if dealt else rows.hint("rebalance", PART)).write.partitionBy(PART).parquet(folder)
         parts = {p["part"]: tuple(p) for p in (before["parts"] if before else []) if p["part"] not in touched}
         schema = StructType([f for f in rows.schema if f.name != PART]).add(PART, "string")
         for part, n in self.spark.read.schema(schema).parquet(folder).groupBy(PART).count().collect():  # one row per part
