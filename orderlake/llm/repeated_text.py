@@ -6,7 +6,7 @@ it.  Neighbouring windows with the same gram form a run, and equal windows
 have equal representatives, so only runs that share one can hold repeats.
 
 Runs that share a representative are brought together in shards; each shard's
-suffix array and common prefixes show which windows repeat.  Of runs with equal
+suffix array, ordered as far as a window reaches, shows which windows repeat.  Of runs with equal
 content two copies are searched, and what repeats in them goes from all.  Where many runs share a
 representative, they are dealt over several shards.  Their windows are then merged across
 shards, range by range, and looked up by binary search.
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.frames import free_name, stored
-from orderlake.llm.suffixes import common_prefixes, suffix_array
+from orderlake.llm.suffixes import ranked_suffixes
 
 GRAM = 50
 #: Window starts hashed at a time; longer texts are taken in overlapping pieces.
@@ -119,9 +119,7 @@ def repeated_windows(texts: list[bytes], counts: np.ndarray, length: int) -> tup
     codes = np.zeros(n, np.int64)
     for i in range(7):
         codes = codes << 8 | data[i : i + n]
-    order = suffix_array(codes, 7)
-    class_of = np.empty(n, np.int64)
-    class_of[order] = np.cumsum(common_prefixes(data[:n], order) < length)
+    _, class_of = ranked_suffixes(codes, 7, length)
     sizes = np.array([len(t) for t in texts])
     text = np.repeat(np.arange(len(texts)), counts)
     offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -228,10 +226,10 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     wanted = contents.join(shards, "print").groupBy("doc").agg(F.collect_list(F.struct("print", "content", "copies", "copy", "start", "n", "shards")).alias("r"))
 
     data = F.encode("text", "utf-8")
-    cut = texts.join(wanted, "doc").select("doc", data.alias("all"), F.explode("r").alias("r")).select(
+    distinct = texts.groupBy("doc").agg(F.first("text").alias("text"))
+    cut = distinct.join(wanted, "doc").select("doc", data.alias("all"), F.explode("r").alias("r")).select(
         "doc", "r.*", F.substring("all", F.col("r.start").cast("int") + 1, (F.col("r.n") + length - 1).cast("int")).alias("data"))
-    once = cut.groupBy("print", "content", "copy").agg(*(F.first(c).alias(c) for c in ("doc", "copies", "start", "n", "shards", "data")))
-    rows = once.withColumn("shard", F.pmod("content", "shards"))
+    rows = cut.withColumn("shard", F.pmod("content", "shards"))
     found = stored(in_shards(rows, lambda r: search(r, length)), "shard-repeats")
 
     split = found.where("range is not null").select("print", "range", "hashes", "docs", "starts")

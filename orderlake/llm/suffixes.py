@@ -20,9 +20,18 @@ def suffix_array(codes: np.ndarray, length: int = 1) -> np.ndarray:
     ``codes`` stand for the first ``length`` symbols at each position.  An empty
     array has an empty suffix array.
     """
+    return ranked_suffixes(codes, length, 2 * len(codes) + length)[0]
+
+
+def ranked_suffixes(codes: np.ndarray, length: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start positions in the order of the first ``most`` symbols there, and each position's rank.
+
+    Positions have the same rank if these symbols are equal.  ``codes`` stand for
+    the first ``length`` symbols at each position, ``most`` at least.
+    """
     n = len(codes)
     if n == 0:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     order = np.argsort(codes)
     by_code = codes[order]
     first = np.ones(n, bool)
@@ -31,9 +40,10 @@ def suffix_array(codes: np.ndarray, length: int = 1) -> np.ndarray:
     rank = np.empty(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(first, slots, 0))
     tied = np.flatnonzero(~first | np.append(~first[1:], False))
-    while len(tied):
+    while len(tied) and length < most:
         at = order[tied]
-        after = at + length
+        step = min(length, most - length)
+        after = at + step
         key = rank[at] * (n + 1) + np.where(after < n, rank[np.minimum(after, n - 1)] + 1, 0)
         by_key = np.argsort(key)
         at, key = at[by_key], key[by_key]
@@ -42,8 +52,8 @@ def suffix_array(codes: np.ndarray, length: int = 1) -> np.ndarray:
         head[1:] = key[1:] != key[:-1]
         rank[at] = tied[np.maximum.accumulate(np.where(head, np.arange(len(tied)), 0))]
         tied = tied[~head | np.append(~head[1:], False)]
-        length *= 2
-    return order
+        length += step
+    return order, rank
 
 
 def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
