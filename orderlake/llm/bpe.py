@@ -13,17 +13,29 @@ import functools
 import json
 import os
 import re
+import struct
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 
 import numpy as np
+import regex
+
+from orderlake.llm.merges import Merges
 
 #: The characters a tokenizer's ``\s`` matches.
 WHITE = "\t-\r \x85\xa0  -     　"
 UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 SLICE_END = re.compile(f"[^{WHITE}](?=[{WHITE}])")
-JOINABLE = re.compile(f"[{WHITE}].*[^{WHITE}]", re.DOTALL)
+SPACES = frozenset(re.findall(f"[{WHITE}]", "".join(map(chr, range(0x3001)))))
+
+#: How byte-level BPE splits text before merging.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+SPECIAL_ID = struct.Struct("<I")
+
+#: Longer units are merged by the tokenizer itself.
+LONG_UNIT = 100
 
 #: Characters of a text that are held as units at a time, about.
 SLICE_CHARS = 250_000
@@ -52,10 +64,16 @@ class Vocabulary:
         spec = json.loads(text)
         letters = byte_letters()
         self.text = text
+        split, model = spec["pre_tokenizer"] or {}, spec["model"]
+        #: Whether texts are split by PIECE and merged by rank alone.
+        self.plain = (
+            split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"] and not spec["normalizer"]
+            and not any(model.get(k) for k in ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.marker = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         plain = {k: i for k, i in spec["model"]["vocab"].items() if k not in self.special}
         self.ids = {bytes(letters[c] for c in k): i for k, i in plain.items()}
+        self.plain = self.plain and all(bytes([b]) in self.ids for b in range(256))
         self.tokens: list[bytes] = [b""] * (1 + max([*self.ids.values(), *self.special.values()]))
         for b, i in self.ids.items():
             self.tokens[i] = b
@@ -70,6 +88,16 @@ class Vocabulary:
         ids = model["vocab"]
         return {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
 
+    @functools.cached_property
+    def merge_words(self) -> Merges:
+        """The same merges, for many words at once."""
+        model = json.loads(self.text)["model"]
+        pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
+        ids = model["vocab"]
+        return Merges(
+            np.array([(ids[left], ids[right]) for left, right in pairs], np.int64), np.array([ids[left + right] for left, right in pairs], np.int64),
+            np.array([self.ids.get(bytes([b]), 0) for b in range(256)]))
+
     def sections(self, text: str) -> list[str]:
         """The text cut at special strings, which stand alone in the list."""
         if self.marker is None or not any(s in text for s in self.special):
@@ -86,6 +114,11 @@ class Vocabulary:
         return [u for s in parts for u in ([s] if s in self.special else UNIT.findall(s))]
 
 
+def byte_sizes(parts: list[str], ascii: bool) -> np.ndarray:
+    """UTF-8 bytes of each string; ``ascii`` says that all have only such characters."""
+    return np.fromiter(map(len, parts if ascii else map(str.encode, parts)), np.int64, len(parts))
+
+
 def slices(text: str | None) -> Iterator[str]:
     """The text in slices of about SLICE_CHARS, cut only where a unit ends and white space follows."""
     start, size = 0, len(text or "")
@@ -115,36 +148,53 @@ class UnitEncoder:
     """Ids of units, as little-endian unsigned 32-bit integers in bytes."""
 
     def __init__(self, vocab: Vocabulary):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.vocab = vocab
-        self.tokenizer = Tokenizer.from_str(vocab.text)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
         self.lengths = np.array([len(t) for t in vocab.tokens])
         self.cache: dict[str, bytes] = {}
 
+    @functools.cached_property
+    def tokenizer(self):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_str(self.vocab.text)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def merged(self, text: str) -> np.ndarray:
+        """Ids of a text of short units without special strings."""
+        if not self.vocab.plain:
+            return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        return self.vocab.merge_words(text.encode(), byte_sizes(PIECE.findall(text), text.isascii()))[0]
+
     def learn(self, units: Iterable[str]) -> None:
         """Encode units that the cache lacks.
 
-        Units that start with white space and end without it are encoded as
+        Short units that start with white space and end without it are encoded as
         one text and cut apart by the byte lengths of its tokens.
         """
         new = list(units)
-        run = [u for u in new if JOINABLE.fullmatch(u)]
+        run = [u for u in new if u[0] in SPACES and u[-1] not in SPACES and len(u) <= LONG_UNIT]
         for i in range(0, len(run), 20_000):
             part = run[i : i + 20_000]
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
-            ends = np.cumsum([len(u.encode()) for u in part])
-            cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1
-            data, start = ids.tobytes(), 0
-            for u, end in zip(part, (4 * cuts).tolist()):
-                self.cache[u] = data[start:end]
-                start = end
+            text = "".join(part)
+            ids = self.merged(text)
+            cuts = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(byte_sizes(part, text.isascii()))) + 1
+            data, ends = ids.tobytes(), (4 * cuts).tolist()
+            self.cache.update(zip(part, map(data.__getitem__, map(slice, [0, *ends], ends))))
         alone = [u for u in new if u not in self.cache]
-        for u, e in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
-            self.cache[u] = array("I", e.ids).tobytes()
+        short = [u for u in alone if self.vocab.plain and len(u) <= LONG_UNIT and u not in self.vocab.special]
+        if short:
+            split, text = list(map(PIECE.findall, short)), "".join(short)
+            ids, counts = self.vocab.merge_words(text.encode(), byte_sizes(list(chain(*split)), text.isascii()))
+            data, ends = ids.tobytes(), (4 * np.cumsum(counts)[np.cumsum(list(map(len, split))) - 1]).tolist()
+            self.cache.update(zip(short, map(data.__getitem__, map(slice, [0, *ends], ends))))
+        self.cache.update((u, SPECIAL_ID.pack(i)) for u, i in self.vocab.special.items())
+        others = [u for u in alone if u not in self.cache]
+        if others:
+            for u, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+                self.cache[u] = array("I", e.ids).tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of whole texts; a null or empty text has none.
