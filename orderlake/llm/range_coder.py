@@ -1,14 +1,14 @@
 """An adaptive context-mixing range coder for token ids.
 
-Ids are cut into blocks that start with empty models and have checksums, so each
-can be decoded alone.  Two predictors name the id that followed the last two ids,
-or the last one, when they were seen before.  Their adaptive hit rates and an
-adaptive order-0 distribution over id sizes are mixed into one distribution, from
-which a carryless range coder codes each step; the low bits of an id that neither
-predictor named are stored as they are.
-
-All blocks of a group advance together, one id each at a time, so that numpy does
-the work for hundreds of blocks at once.
+Ids are coded in groups, each with a checksum and with models that start empty, so
+each can be decoded alone.  Two predictors name the id that followed the last two
+ids, or the last one, when they were seen before.  How often each was right of late
+and how often such a pair of predictors hit so far gives their shares of the range;
+an adaptive order-0 distribution over ids, learned from what neither named, has the rest.
+
+A group is cut into up to thousands of lanes that advance together, one id each at
+a time, and share the models, so that numpy does the work for all lanes at once and
+every lane profits from what the others have seen.
 """
 
 from __future__ import annotations
@@ -18,191 +18,173 @@ import zlib
 
 import numpy as np
 
-LANES = 256
-LEAST_IDS = 1024
-SLOTS = 4096
-SIZES = 18  # an id of 0 or 1 to 17 bits
-UP_TO = np.arange(1, SIZES + 1)
-ONE = 1 << 16
+LANES = 4096
+#: Ids of a lane at least, if there are so many.
+LANE_IDS = 256
+#: Steps between two updates of the shares and the order-0 distribution, at most.
+ROUND = 16
+#: The range is shared out in ONE parts; the order-0 distribution in WHOLE, of which each id has one at least.
+ONE_BITS, WHOLE_BITS = 28, 20
+ONE, WHOLE = 1 << ONE_BITS, 1 << WHOLE_BITS
+#: Bits that leave or enter a lane's range at once.  A range has up to twice as many.
+WORD = 31
 HEAD = struct.Struct("<IIIIII")
+#: Times in a row that a predictor was right, after it was right that often before or (last) wrong.
+RIGHT = np.array([1, 2, 3, 4, 5, 6, 7, 7, 1], np.int32)
 
 
-class Mixer:
-    """The models of all blocks in a group, updated in step by encoder and decoder."""
-
-    def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.last = np.zeros(lanes, np.int64)
-        self.before = np.zeros(lanes, np.int64)
-        self.seen = [np.zeros(lanes * SLOTS, np.int64) for _ in range(2)]  # id * 4 + times it was right, up to 3
-        self.rates = [np.tile(np.array([0, 12000, 26000, 40000], np.int64), (lanes, 1)).reshape(-1) for _ in range(2)]
-        self.sizes = np.ones((lanes, SIZES), np.int64) * 8
-        self.tops = np.cumsum(self.sizes, 1)
-
-    def predict(self) -> None:
-        """Look up the predicted ids and share out the range: order 2, then order 1, then sizes."""
-        base = self.lane * SLOTS
-        self.at = [base + (self.last * 40503 + self.before * 30011) % SLOTS, base + self.last * 40503 % SLOTS]
-        found = [seen[at] for seen, at in zip(self.seen, self.at)]
-        self.guess = [f >> 2 for f in found]
-        self.rate_at = [self.lane * 4 + (f & 3) for f in found]
-        two, one = (rate[at] for rate, at in zip(self.rates, self.rate_at))
-        self.two = two
-        self.one = one * (ONE - two) >> 16
-        self.rest = ONE - self.two - self.one
-
-    def size_range(self, size: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where an id size lies in the rest of the range, and how wide it is; each size has a width of 1 at least."""
-        total, rest = self.tops[rows, -1], self.rest[rows] - SIZES
-        top = self.tops[rows, size] * rest // total
-        low = (self.tops[rows, size] - self.sizes[rows, size]) * rest // total
-        return low + size, top - low + 1
-
-    def update(self, ids: np.ndarray, size: np.ndarray, missed: np.ndarray) -> None:
-        for k in range(2):
-            right = self.guess[k] == ids
-            sure = self.rate_at[k] & 3
-            rate = self.rates[k][self.rate_at[k]]
-            moved = rate + ((np.where(right, 60000, 600) - rate) >> 5)
-            self.rates[k][self.rate_at[k]] = np.where(sure > 0, moved, 0)
-            self.seen[k][self.at[k]] = np.where(right & (sure > 0), ids * 4 + np.minimum(sure + 1, 3), ids * 4 + 1)
-        self.sizes[missed, size[missed]] += 24
-        if len(missed):
-            full = missed[self.sizes[missed].sum(1) > 4000]
-            self.sizes[full] = (self.sizes[full] >> 1) + 1
-            self.tops[missed] = np.cumsum(self.sizes[missed], 1)
-        self.before, self.last = self.last, ids
-
-
-def widths(ids: np.ndarray) -> np.ndarray:
-    """Bits of each id."""
-    return np.frexp(ids.astype(np.float64))[1].astype(np.int64)
+class Models:
+    """What all lanes of a group share, updated in step by encoder and decoder.
+
+    Predictors keep an id * 8 + the times it was right in a row, up to 7.
+    """
+
+    def __init__(self, n: int, limit: int):
+        self.mask = (1 << min(20, max(10, n.bit_length()))) - 1
+        self.after_two, self.after_one = np.zeros(self.mask + 1, np.int32), np.zeros(limit, np.int32)
+        self.hits = np.zeros((128, 3), np.int64)  # by neither, by the last id, by the last two
+        self.counts = np.zeros(limit, np.int64)
+        self.refresh()
+
+    def places(self, last: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Where the predictor for two ids keeps what followed them."""
+        return (last * 40503 + before * 2654435761 >> 4) & self.mask
+
+    def refresh(self) -> None:
+        """Share out the range anew, from all hits and ids counted so far."""
+        share, tries = ONE - (ONE >> 7), 2 * self.hits.sum(1) + 3
+        self.two = share * (2 * self.hits[:, 2] + 1) // tries
+        self.named = share * (2 * (self.hits[:, 2] + self.hits[:, 1]) + 2) // tries
+        widths = 1 + self.counts * (WHOLE - len(self.counts)) // max(1, self.counts.sum())
+        self.tops = np.concatenate([[0], np.cumsum(widths)])
+
+    def learn(self, pairs: np.ndarray, hit: np.ndarray, missed: np.ndarray) -> None:
+        """Count a round's hits by pair of predictors, and the ids that neither named."""
+        self.hits += np.bincount(pairs.ravel() * 3 + hit.ravel(), minlength=self.hits.size).reshape(-1, 3)
+        self.counts += np.bincount(missed, minlength=len(self.counts))
+        self.refresh()
+
+
+def pairs_of(two: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """A number for how sure both predictors are and whether they agree."""
+    return ((two & 7) << 3 | one & 7) + ((two ^ one) < 8) * 64
+
+
+def remember(seen: np.ndarray, at: np.ndarray, found: np.ndarray, ids: np.ndarray) -> None:
+    """Tell a predictor the ids (times 8) that came where it had ``found``; of equal places the last counts."""
+    seen[at] = ids + RIGHT[np.minimum((found - ids).view(np.uint32), 8)]
+
+
+def rounds(steps: int) -> list[tuple[int, int]]:
+    """First and last step of each round; the first rounds are short, as the models know little."""
+    ends = [e for e in (1, 2, 4, 8) if e < steps] + [*range(ROUND, steps, ROUND), steps]
+    return list(zip([0, *ends], ends))
 
 
 def encode_group(ids: np.ndarray) -> bytes:
-    """Code up to some millions of ids (each below 2**17) as a group of blocks."""
-    n = len(ids)
-    lanes = max(1, min(LANES, -(-n // LEAST_IDS)))
+    """Code up to some millions of ids (each below 2**17) as one group."""
+    n, limit = len(ids), int(ids.max(initial=0)) + 1
+    lanes = max(1, min(LANES, n // LANE_IDS))
     steps = -(-n // lanes)
-    table = np.zeros(lanes * steps, np.int64)
+    table = np.zeros(lanes * steps, np.int32)
     table[:n] = ids
     table = np.ascontiguousarray(table.reshape(lanes, steps).T)
-    size = widths(table)
-    mixer = Mixer(lanes)
-    low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
+    models = Models(n, limit)
+    low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << 2 * WORD, np.int64)
     out_lane, out_word = [], []
-    rest_bits = np.zeros((steps, lanes), bool)
-    half = np.uint64(32)
-    for t in range(steps):
-        now = table[t]
-        mixer.predict()
-        by_two = mixer.guess[0] == now
-        by_two &= mixer.two > 0
-        by_one = ~by_two & (mixer.guess[1] == now) & (mixer.one > 0)
-        start = np.where(by_two, 0, mixer.two)
-        width = np.where(by_two, mixer.two, mixer.one)
-        missed = np.flatnonzero(~(by_two | by_one))
-        if len(missed):
-            at, wide = mixer.size_range(size[t][missed], missed)
-            start[missed] = at + (mixer.two + mixer.one)[missed]
-            width[missed] = wide
-            rest_bits[t, missed] = True
-        part = span >> np.uint64(16)
-        low = low + part * start.astype(np.uint64)
-        span = part * width.astype(np.uint64)
-        narrow = np.flatnonzero(span < 2**32)
-        if len(narrow):
-            a, b = low[narrow], span[narrow]
-            b = np.where((a >> half) == ((a + b - np.uint64(1)) >> half), b, np.uint64(2**32) - (a & np.uint64(2**32 - 1)))
+    last = before = np.zeros(lanes, np.int64)
+    for a, b in rounds(steps) if n else ():
+        now = table[a:b]
+        earlier = np.concatenate([[before, last], now])
+        at_one, at_two = earlier[1:-1], models.places(earlier[1:-1], earlier[:-2])
+        before, last = earlier[-2:]
+        shifted, two, one = now << 3, np.empty_like(now), np.empty_like(now)
+        for t in range(b - a):
+            two[t], one[t] = models.after_two[at_two[t]], models.after_one[at_one[t]]
+            remember(models.after_two, at_two[t], two[t], shifted[t])
+            remember(models.after_one, at_one[t], one[t], shifted[t])
+        pairs = pairs_of(two, one)
+        by_two = two >> 3 == now
+        hit = np.where(by_two, 2, one >> 3 == now)
+        start = np.where(by_two, 0, models.two[pairs])
+        width = np.where(by_two, models.two[pairs], models.named[pairs]) - start
+        missed = hit == 0
+        named, value = models.named[pairs[missed]], now[missed]
+        first = models.tops[value] * (ONE - named) >> WHOLE_BITS
+        start[missed] = named + first
+        width[missed] = (models.tops[value + 1] * (ONE - named) >> WHOLE_BITS) - first
+        for t in range(b - a):
+            part = span >> ONE_BITS
+            low += part * start[t]
+            span = part * width[t]
+            narrow = np.flatnonzero(span < 1 << WORD)
+            ready = low[narrow]
             out_lane.append(narrow)
-            out_word.append(a >> half)
-            low[narrow], span[narrow] = a << half, b << half
-        mixer.update(now, size[t], missed)
-    for word in (low >> half, low & np.uint64(2**32 - 1)):
-        out_lane.append(np.arange(lanes))
-        out_word.append(word)
-    lane = np.concatenate(out_lane)
-    words = np.concatenate(out_word).astype("<u4")[np.argsort(lane, kind="stable")]
-    counts = np.bincount(lane, minlength=lanes)
-
-    chosen = rest_bits.T
-    value, bits = table.T[chosen], np.maximum(size.T[chosen] - 1, 0)
-    spread = ((value.astype(">u4").view(np.uint8).reshape(-1, 4)))
-    plain = np.unpackbits(spread, axis=1)[np.arange(32) >= 32 - bits[:, None]]
-    bit_counts = np.bincount(np.nonzero(chosen)[0], bits, lanes).astype(np.int64)
-    blocks, w, b = [], 0, 0
-    for words_here, bits_here in zip(counts.tolist(), bit_counts.tolist()):
-        block = words[w : w + words_here].tobytes() + np.packbits(plain[b : b + bits_here]).tobytes()
-        blocks.append(block)
-        w, b = w + words_here, b + bits_here
-    heads = [HEAD.pack(len(block), words_here, zlib.crc32(block), 0, 0, 0)[:12] for block, words_here in zip(blocks, counts.tolist())]
-    return HEAD.pack(n, lanes, steps, sum(map(len, blocks)), 0, 0) + b"".join(heads) + b"".join(blocks)
-
-
-def group_size(head: bytes) -> int:
-    """Bytes of a group, by its first ``HEAD.size`` bytes."""
-    _, lanes, _, size, _, _ = HEAD.unpack(head)
-    return HEAD.size + 12 * lanes + size
+            out_word.append(ready >> WORD)
+            low[narrow] = (ready & (1 << WORD) - 1) << WORD
+            span[narrow] <<= WORD
+        models.learn(pairs, hit, value)
+
+    times = sum(map(len, out_lane))
+    lane = np.concatenate([*out_lane, np.arange(lanes), np.arange(lanes)]).astype(np.int16)
+    order = np.argsort(lane, kind="stable")
+    words = np.concatenate([*out_word, low >> WORD, low & (1 << WORD) - 1])[order]
+    while len(over := np.flatnonzero(words >> WORD)):  # carry into the word before
+        words[over] -= 1 << WORD
+        words[over - 1] += 1
+    # A decoder starts with two words of each lane and takes the next when one has left the range.
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    firsts = np.searchsorted(lane[order], np.arange(lanes))
+    data = words[np.concatenate([firsts, firsts + 1, place[:times] + 2])].astype("<u4").tobytes()
+    return HEAD.pack(n, lanes, steps, limit, len(data), zlib.crc32(data)) + data
 
 
 def decode_group(data: bytes) -> np.ndarray:
-    """The ids of a group; raises ValueError if a block's checksum is wrong."""
-    n, lanes, steps, _, _, _ = HEAD.unpack_from(data)
-    sizes, n_words, sums = np.frombuffer(data, "<u4", 3 * lanes, HEAD.size).reshape(lanes, 3).T.astype(np.int64)
-    ends = HEAD.size + 12 * lanes + np.cumsum(sizes)
-    starts = ends - sizes
-    for i, (a, b) in enumerate(zip(starts.tolist(), ends.tolist())):
-        if zlib.crc32(data[a:b]) != sums[i]:
-            raise ValueError(f"block {i} is damaged")
-    raw = np.frombuffer(data + bytes(8), np.uint8)
-    word = starts.copy()
-    bit = 8 * (starts + 4 * n_words)
-
-    def take(rows: np.ndarray) -> np.ndarray:
-        at = word[rows]
-        word[rows] = at + 4
-        got = [raw[np.minimum(at + k, len(raw) - 1)].astype(np.uint64) << np.uint64(8 * k) for k in range(4)]
-        return got[0] | got[1] | got[2] | got[3]
-
-    every, half = np.arange(lanes), np.uint64(32)
-    code = take(every) << half
-    code |= take(every)
-    mixer = Mixer(lanes)
-    low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    table = np.zeros((steps, lanes), np.int64)
-    for t in range(steps):
-        mixer.predict()
-        part = span >> np.uint64(16)
-        place = np.minimum((code - low) // part, np.uint64(ONE - 1)).astype(np.int64)
-        by_two = place < mixer.two
-        named = mixer.two + mixer.one
-        missed = np.flatnonzero(place >= named)
-        now = np.where(by_two, mixer.guess[0], mixer.guess[1])
-        start = np.where(by_two, 0, mixer.two)
-        width = np.where(by_two, mixer.two, mixer.one)
-        size = np.zeros(lanes, np.int64)
-        if len(missed):
-            inside = place[missed] - named[missed]
-            tops = mixer.tops[missed] * (mixer.rest[missed, None] - SIZES) // mixer.tops[missed, -1:] + UP_TO
-            found = (tops <= inside[:, None]).sum(1)
-            size[missed] = found
-            at, wide = mixer.size_range(found, missed)
-            start[missed], width[missed] = at + named[missed], wide
-            bits = np.maximum(found - 1, 0)
-            at = bit[missed]
-            bit[missed] = at + bits
-            byte = at >> 3
-            window = (raw[byte].astype(np.int64) << 16) | (raw[byte + 1].astype(np.int64) << 8) | raw[byte + 2]
-            low_bits = (window >> (24 - (at & 7) - bits)) & ((1 << bits) - 1)
-            now[missed] = np.where(found > 0, (1 << bits) | low_bits, 0)
-        low = low + part * start.astype(np.uint64)
-        span = part * width.astype(np.uint64)
-        narrow = np.flatnonzero(span < 2**32)
-        if len(narrow):
-            a, b = low[narrow], span[narrow]
-            b = np.where((a >> half) == ((a + b - np.uint64(1)) >> half), b, np.uint64(2**32) - (a & np.uint64(2**32 - 1)))
-            low[narrow], span[narrow] = a << half, b << half
-            code[narrow] = (code[narrow] << half) | take(narrow)
-        mixer.update(now, size, missed)
-        table[t] = now
+    """The ids of a group; raises ValueError if its checksum is wrong."""
+    n, lanes, steps, limit, size, checksum = HEAD.unpack_from(data)
+    data = memoryview(data)[HEAD.size : HEAD.size + size]
+    if zlib.crc32(data) != checksum:
+        raise ValueError("a group of token ids is damaged")
+    words = np.frombuffer(data, "<u4")
+    models = Models(n, limit)
+    # How far the coded number lies above the range's lower end.
+    above = words[:lanes].astype(np.int64) << WORD | words[lanes : 2 * lanes]
+    span, taken = np.full(lanes, 1 << 2 * WORD, np.int64), 2 * lanes
+    table = np.empty((steps, lanes), np.int32)
+    last = before = np.zeros(lanes, np.int64)
+    for a, b in rounds(steps) if n else ():
+        all_pairs, hit, values = np.empty((b - a, lanes), np.int64), np.empty((b - a, lanes), np.int64), []
+        for t in range(b - a):
+            at_two = models.places(last, before)
+            two, one = models.after_two[at_two], models.after_one[last]
+            all_pairs[t] = pairs = pairs_of(two, one)
+            part = span >> ONE_BITS
+            end_two, end_named = part * models.two[pairs], part * models.named[pairs]
+            by_two = above < end_two
+            now = np.where(by_two, two, one) >> 3
+            start = np.where(by_two, 0, end_two)
+            span = np.where(by_two, end_two, end_named) - start
+            missed = np.flatnonzero(above >= end_named)
+            named, each = models.named[pairs[missed]], part[missed]
+            rest = ONE - named
+            inside = above[missed] // each - named
+            value = np.searchsorted(models.tops, ((inside + 1 << WHOLE_BITS) - 1) // rest, "right") - 1
+            first = models.tops[value] * rest >> WHOLE_BITS
+            now[missed] = value
+            start[missed] = each * (named + first)
+            span[missed] = each * ((models.tops[value + 1] * rest >> WHOLE_BITS) - first)
+            above -= start
+            narrow = np.flatnonzero(span < 1 << WORD)
+            above[narrow] = above[narrow] << WORD | words[taken : taken + len(narrow)]
+            span[narrow] <<= WORD
+            taken += len(narrow)
+            hit[t] = 1 + by_two
+            hit[t, missed] = 0
+            values.append(value)
+            remember(models.after_two, at_two, two, now << 3)
+            remember(models.after_one, last, one, now << 3)
+            table[a + t] = now
+            before, last = last, now.astype(np.int64)
+        models.learn(all_pairs, hit, np.concatenate(values))
     return table.T.reshape(-1)[:n].astype("<u4")

@@ -2,9 +2,9 @@
 
 A file is a row of segments.  A segment holds some whole documents: a zlib-packed
 JSON index (their ids and token counts), then their tokens as one group of
-``range_coder``, whose blocks can be decoded alone and have checksums.  A listing
-names each segment's file, place and the tokens before it, so any of them can be
-read by itself.
+``range_coder``, which has a checksum and needs no other group.  A listing names
+each segment's file, place and the tokens before it, so any of them can be read by
+itself.
 """
 
 from __future__ import annotations

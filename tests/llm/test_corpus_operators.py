@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -87,6 +88,25 @@ def test_range_coder_finds_damage():
         decode_group(bytes(data))
 
 
+@pytest.mark.parametrize("n", [0, 1, 255, 5000, 70_000])
+def test_range_coder_round_trip(n):
+    ids = np.random.default_rng(n).zipf(1.2, n) % 131_072
+    assert decode_group(encode_group(ids)).tolist() == ids.tolist()
+
+
+def test_range_coder_nears_the_entropy_in_little_memory():
+    n = 400_000
+    ids = np.random.default_rng(3).permutation(50_000)[np.random.default_rng(2).geometric(0.003, n)]
+    share = np.unique(ids, return_counts=True)[1] / n
+    tracemalloc.start()
+    data = encode_group(ids)
+    used = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert 8 * len(data) < 1.1 * n * -(share * np.log2(share)).sum()
+    assert used < 60 * n
+    assert (decode_group(data) == ids).all()
+
+
 def test_contaminated_words(spark, docs, texts):
     items = [("b", " ".join(texts[14].split()[45:75])), ("a", "One two"), ("c", ""), ("d", None), ("a", "one TWO")]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
