@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.frames import free_name, stored
+from orderlake.llm.frames import free_name, no_rows, stored
 
 #: What separates words: ASCII characters other than digits and lower-case letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -107,7 +107,7 @@ def with_contamination(
     column = F.col(f"`{text}`")
     digest = F.unhex(F.sha2(F.encode(column, "utf-8"), 256))
     texts = docs.select(digest.alias("digest"), column.alias("text"))
-    found = spark.createDataFrame([], "passage string, digest binary, start int, end int")
+    found = no_rows(spark, "passage string, digest binary, start int, end int")
     for length in sorted(lengths):
         found = found.unionByName(occurrences(texts, passages.where(F.col("length") == length).select("passage"), length))
     found = stored(found, "benchmark-occurrences")

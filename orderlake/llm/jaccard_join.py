@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import components
-from orderlake.llm.frames import free_name, stored
+from orderlake.llm.frames import free_name, no_rows, stored
 
 #: Shingles that one query is compared with in a task, about.
 QUERY_SHINGLES = 100_000
@@ -205,7 +205,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     busy = blocks.groupBy("node").agg(F.count("*").alias("busy"))
     blocks = stored(blocks.join(busy, "node"), "blocks")
     marks = stored(rows.join(busy, "node").groupBy("node").agg(F.first("mark").alias("mark")), "marks")
-    roots = docs.sparkSession.createDataFrame([], "node long, root long")
+    roots = no_rows(docs.sparkSession, "node long, root long")
 
     def open_blocks() -> DataFrame:
         """Rows of blocks whose documents belong to several components so far."""
@@ -307,10 +307,10 @@ def possible_in_parts(parts: DataFrame, percent: int) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one row of each group: that with the smallest key.  Rows that link with nothing stay."""
     groups = near_duplicate_groups(docs, key, text)
-    digest, first = free_name(docs, "digest"), free_name(docs, "first")
-    keep = groups.where("n_shingles > 0").select(F.col("first").alias(first), F.col("first_digest").alias(digest)).distinct()
-    marked = docs.withColumn(digest, text_digest(F.col(f"`{text}`")))
-    same = F.col(f"`{key}`").eqNullSafe(F.col(first)) & (marked[digest] == keep[digest])
-    kept = marked.join(keep, same, "left_semi").dropDuplicates([key, digest])
-    wordless = marked.where(~F.coalesce(F.col(f"`{text}`"), F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
-    return kept.union(wordless).drop(digest)
+    # Key and digest are one column, so that texts are shuffled once for both steps.
+    row, column = free_name(docs, "row"), F.col(f"`{text}`")
+    keep = groups.where("n_shingles > 0").select(F.struct(F.col("first").alias("key"), F.col("first_digest").alias("digest")).alias(row)).distinct()
+    marked = docs.withColumn(row, F.struct(F.col(f"`{key}`").alias("key"), text_digest(column).alias("digest")))
+    kept = marked.join(keep, marked[row] == keep[row], "left_semi").dropDuplicates([row])
+    wordless = marked.where(~F.coalesce(column, F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
+    return kept.union(wordless).drop(row)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import components
-from orderlake.llm.frames import stored
+from orderlake.llm.frames import no_rows, stored
 from orderlake.llm.jaccard_join import complete_parts, different_blocks, shingle_set
 
 #: Two sets of similarity 0.8 share no band with a probability of 4e-7.
@@ -174,7 +174,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     # Only blocked documents need their full sets, which are as large as the texts.
     sets = docs.select(full_set.asNondeterministic()(content).alias("s")).select("s.*")
     sets = stored(sets.join(busy.select("node"), "node").dropDuplicates(["node"]), "blocked-sets")
-    roots = docs.sparkSession.createDataFrame([], "node long, root long")
+    roots = no_rows(docs.sparkSession, "node long, root long")
     least = least_matches(percent)
 
     def open_blocks() -> DataFrame:
